@@ -5,10 +5,10 @@ from __future__ import annotations
 import pytest
 
 from tests.helpers import diff, duck_rows, rows_of
-from weft.plans import baskets, corpus, files, graph, reference_sql, reference_sql_names
+from weft.plans import baskets, corpus, files, graph, reference_sql, reference_sql_names, streams
 
 QUERIES = {}
-for module in (corpus, graph, baskets, files):
+for module in (corpus, graph, baskets, files, streams):
     for name in reference_sql_names():
         if hasattr(module, name) and name not in QUERIES:
             QUERIES[name] = getattr(module, name)
