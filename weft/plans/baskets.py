@@ -94,3 +94,9 @@ def category_itemsets(spark: SparkSession, folder: str, min_support: float = 0.0
     cats = I.category_baskets(baskets(spark, folder), load_table(spark, folder, "item_catalog"))
     return I.frequent_itemsets(cats, min_support).select(
         F.col("itemset").alias("categories"), "freq", "support")
+
+
+def approx_frequent_items(spark: SparkSession, folder: str, min_support: float = 0.01,
+                          epsilon: float = 0.001) -> DataFrame:
+    from weft.operators.sketches import frequent_items
+    return frequent_items(baskets(spark, folder), min_support, epsilon)

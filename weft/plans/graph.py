@@ -75,3 +75,18 @@ def top_triangle_vertices(spark: SparkSession, folder: str, k: int = 20) -> Data
 
 def edge_line_quality(spark: SparkSession, folder: str) -> DataFrame:
     return G.edge_line_quality(_lines(spark, folder))
+
+
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    from weft.operators.graph_iterative import connected_components as components
+    return components(_edges(spark, folder))
+
+
+def truss_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    from weft.operators.graph_iterative import truss_decomposition as truss
+    return truss(_edges(spark, folder))
+
+
+def approx_triangle_count(spark: SparkSession, folder: str, p: float = 0.1) -> DataFrame:
+    from weft.operators.graph_iterative import approx_triangle_count as estimate
+    return estimate(_edges(spark, folder), p)

@@ -8,7 +8,6 @@ UI).  On a cluster, pass the same settings through ``spark-submit --conf``.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,10 +63,13 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str | None:
-    """The local file-system path for ``file:`` URIs and bare paths, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+def materialize(df, name: str):
+    """Write ``df`` as a parquet table under the checkpoint root and read it back.
+
+    Unlike ``checkpoint()``, the re-read table carries fresh size statistics,
+    so a loop that feeds a join's output into the next join does not compound
+    the planner's size estimates from round to round.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
