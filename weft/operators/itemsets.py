@@ -33,10 +33,11 @@ ITEMSET_SCHEMA = "itemset array<string>, size int, freq bigint, support double"
 def read_baskets(txn_lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per distinct ``txn_id`` with its sorted distinct ``items``.
 
-    Re-delivered copies are identical rows, so any copy stands for the basket.
+    Re-delivered copies are identical rows, so a whole-row ``distinct`` over
+    the needed columns de-duplicates by ``txn_id`` as a hash aggregate.
     ``keep`` names extra columns to carry along (``store_id``, ``txn_ts``).
     """
-    return (txn_lines.dropDuplicates(["txn_id"])
+    return (txn_lines.select("txn_id", *keep, "line").distinct()
             .select("txn_id", *keep, basket_items("line").alias("items")))
 
 
@@ -53,7 +54,7 @@ def distinct_items(baskets: DataFrame) -> DataFrame:
 
 def basket_size_histogram(txn_lines: DataFrame) -> DataFrame:
     """Per distinct-item count: baskets having it and their raw piece total."""
-    b = txn_lines.dropDuplicates(["txn_id"]).select(
+    b = txn_lines.select("txn_id", "line").distinct().select(
         F.size(basket_items("line")).alias("size"), raw_item_count("line").alias("raw"))
     return (b.groupBy("size").agg(F.count(F.lit(1)).alias("baskets"),
                                   F.sum("raw").cast("bigint").alias("raw_items"))

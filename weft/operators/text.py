@@ -1,10 +1,10 @@
 """Inverted-index operators over a corpus of ``(doc, text)`` lines.
 
-Plan shape (what ``explain`` shows for ``inverted_index``): one shuffle on
-``line_id`` to drop re-delivered lines, a broadcast join to the (small, size
-checked by the planner) file table, tokenising inside whole-stage codegen, a
-partial + final hash aggregate on ``(term, doc)`` and a second aggregate on
-``term``.  Statistics never collect postings; only the index itself builds the
+Plan shape (what ``explain`` shows for ``inverted_index``): one hash
+aggregate on whole lines to drop re-delivered copies, a join to the file
+table (broadcast when the planner's size check allows, else sort-merge),
+tokenising inside whole-stage codegen, a partial + final hash aggregate on
+``(term, doc)`` and a second aggregate on ``term``.  Statistics never collect postings; only the index itself builds the
 posting array, whose length is the term's document count.
 """
 
@@ -18,23 +18,41 @@ from weft.functions.text import doc_name, mean_text, term_array
 POSTING = "struct<doc:string,tf:bigint>"
 
 
-def corpus_lines(doc_files: DataFrame, doc_lines: DataFrame) -> DataFrame:
-    """One row per distinct ``line_id`` whose file is known, tagged with ``doc``.
+LINE_COLUMNS = ("line_id", "file_id", "line_no", "text", "ingest_ts")
 
-    Re-delivered copies share a ``line_id`` and are identical, so any one of
-    them stands for the line.  Files that share a name form one document.
-    Columns: line_id, file_id, doc, line_no, text, ingest_ts.
+
+def distinct_lines(doc_lines: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
+    """One row per ``line_id``: re-delivered copies are identical rows.
+
+    A whole-row ``distinct`` over the needed columns equals de-duplicating by
+    ``line_id`` under that guarantee, and it plans as a hash aggregate; a
+    ``dropDuplicates`` keyed on the id alone would keep ``first(text)``
+    buffers, which forces a sort of every line before the shuffle.
+    """
+    return doc_lines.select(*columns).distinct()
+
+
+def corpus_lines(doc_files: DataFrame, doc_lines: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
+    """One row per distinct line whose file is known, tagged with ``doc``.
+
+    Files that share a name form one document.  Columns: ``doc`` plus
+    ``columns`` (by default line_id, file_id, line_no, text, ingest_ts).
     """
     files = doc_files.select("file_id", doc_name("file_name").alias("doc"))
-    lines = doc_lines.dropDuplicates(["line_id"])
-    return lines.join(files, "file_id").select(
-        "line_id", "file_id", "doc", "line_no", "text", "ingest_ts")
+    cols = list(dict.fromkeys(["line_id", "file_id", *columns]))
+    lines = distinct_lines(doc_lines, cols)
+    out = ["line_id", "file_id", "doc"] + [c for c in cols if c not in ("line_id", "file_id")]
+    return lines.join(files, "file_id").select(*out)
+
+
+def corpus_text(doc_files: DataFrame, doc_lines: DataFrame) -> DataFrame:
+    """``corpus_lines`` with only what indexing needs: line_id, file_id, doc, text."""
+    return corpus_lines(doc_files, doc_lines, ("line_id", "file_id", "text"))
 
 
 def unknown_file_lines(doc_files: DataFrame, doc_lines: DataFrame) -> DataFrame:
     """Distinct lines whose ``file_id`` is not in the file table (dropped by ingest)."""
-    return (doc_lines.dropDuplicates(["line_id"])
-            .join(doc_files.select("file_id"), "file_id", "left_anti"))
+    return distinct_lines(doc_lines).join(doc_files.select("file_id"), "file_id", "left_anti")
 
 
 def tokenize(corpus: DataFrame) -> DataFrame:

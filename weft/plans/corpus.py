@@ -15,13 +15,13 @@ from weft.sources.tables import load_table
 
 
 def corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct lines of known files, tagged with their document name."""
-    return T.corpus_lines(load_table(spark, folder, "doc_files"), load_table(spark, folder, "doc_lines"))
+    """Distinct lines of known files with their document name (indexing columns)."""
+    return T.corpus_text(load_table(spark, folder, "doc_files"), load_table(spark, folder, "doc_lines"))
 
 
 def ingest_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """The clean line table: one row per distinct line of a known file."""
-    return corpus(spark, folder)
+    return T.corpus_lines(load_table(spark, folder, "doc_files"), load_table(spark, folder, "doc_lines"))
 
 
 def unknown_file_line_count(spark: SparkSession, folder: str) -> int:
@@ -85,7 +85,7 @@ def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.01)
     apart from a null collection.
     """
     files = load_table(spark, folder, "doc_files").select("file_id", "collection")
-    lines = load_table(spark, folder, "doc_lines").dropDuplicates(["line_id"]).join(files, "file_id")
+    lines = T.distinct_lines(load_table(spark, folder, "doc_lines"), ("line_id", "file_id", "text")).join(files, "file_id")
     per_line = lines.select("line_id", "collection", term_array("text").alias("terms"))
     line_counts = (per_line.rollup("collection")
                    .agg(F.count(F.lit(1)).alias("lines"), F.grouping_id().alias("gid")))

@@ -46,7 +46,7 @@ def resume_index_build(doc_files: DataFrame, doc_lines: DataFrame, root: str, fi
         fs.touch(spark, f"{root}/_plan_done")
     plan = spark.read.parquet(plan_path)
     if not fs.exists(spark, f"{root}/_lines_done"):
-        staged = doc_lines.dropDuplicates(["line_id"]).join(plan, "file_id").select("batch", "doc", "text")
+        staged = T.distinct_lines(doc_lines, ("line_id", "file_id", "text")).join(plan, "file_id").select("batch", "doc", "text")
         staged.write.mode("overwrite").partitionBy("batch").parquet(lines_path)
         fs.touch(spark, f"{root}/_lines_done")
     batches = [r["batch"] for r in plan.select("batch").distinct().orderBy("batch").collect()]
