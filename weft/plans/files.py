@@ -102,3 +102,9 @@ def count_triangles_job(spark: SparkSession, folder: str) -> DataFrame:
 def mine_largest_itemsets_job(spark: SparkSession, folder: str, min_support: float = 0.02) -> DataFrame:
     return jobs.mine_largest_itemsets(load_table(spark, folder, "txn_lines"), run_folder(spark, "itemsets"),
                                       min_support)
+
+
+def unknown_file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct corpus lines whose file is not in ``doc_files`` (dropped by ingest)."""
+    return T.unknown_file_lines(load_table(spark, folder, "doc_files"), load_table(spark, folder, "doc_lines")) \
+        .select("line_id", "file_id", "line_no", "text", "ingest_ts")
