@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.functions.baskets import basket_items, exact_min_count, exact_min_count_col, raw_item_count
+from weft.session import checkpoint_root
 
 ITEMSET_SCHEMA = "itemset array<string>, size int, freq bigint, support double"
 
@@ -100,14 +101,23 @@ def frequent_itemsets_at(items: DataFrame, min_count: int, n: int,
     if n == 0 or min_count > n:
         return spark.createDataFrame([], ITEMSET_SCHEMA)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    if items.rdd.getNumPartitions() < cores:
+        # Small inputs arrive coalesced into few partitions; spread them so
+        # the conditional-transaction pass runs on every core.
+        items = items.repartition(cores)
     fp = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n,
                   minConfidence=1.0, numPartitions=parts)
     model = fp.fit(items)
+    # The mined sets come from a lazily computed RDD; materialise them once so
+    # consumers that read them several times (largest, maximal, closed, rules)
+    # do not mine again.
+    checkpoint_root(spark)
     return model.freqItemsets.select(
         F.array_sort("items").alias("itemset"),
         F.size("items").cast("int").alias("size"),
         F.col("freq").cast("bigint").alias("freq"),
-        (F.col("freq") / F.lit(n)).alias("support"))
+        (F.col("freq") / F.lit(n)).alias("support")).checkpoint(eager=True)
 
 
 def largest_itemsets(itemsets: DataFrame) -> DataFrame:
