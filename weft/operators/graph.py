@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.edges import edge_parts, is_valid_edge_line
+from weft.session import checkpoint_root
 
 
 # ---------------------------------------------------------------- parsing
@@ -80,6 +81,12 @@ def simple_edges(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
+def stored_simple_edges(edges: DataFrame) -> DataFrame:
+    """``simple_edges`` checkpointed: one de-duplicating shuffle for every later use."""
+    checkpoint_root(edges.sparkSession)
+    return simple_edges(edges).checkpoint(eager=True)
+
+
 def adjacency_lists(edges: DataFrame) -> DataFrame:
     """Every vertex with its distinct undirected neighbours, sorted.
 
@@ -142,8 +149,14 @@ def out_lists(oriented: DataFrame) -> DataFrame:
 
 
 def _wedge_rows(simple: DataFrame) -> DataFrame:
-    """``(src, dst, common)``: per oriented edge, the shared out-neighbours."""
-    lists = out_lists(oriented_edges(simple))
+    """``(src, dst, common)``: per oriented edge, the shared out-neighbours.
+
+    The out-lists feed both sides of the intersection join, so they are
+    checkpointed once instead of being rebuilt (dedup, degrees, orientation)
+    for each side.
+    """
+    checkpoint_root(simple.sparkSession)
+    lists = out_lists(oriented_edges(simple)).checkpoint(eager=True)
     rows = lists.select("src", F.explode("out").alias("dst"), F.col("out").alias("out_src"))
     other = lists.select(F.col("src").alias("dst"), F.col("out").alias("out_dst"))
     return rows.join(other, "dst").select(
@@ -178,9 +191,9 @@ def count_edge_triangles(rows: DataFrame) -> DataFrame:
     return rows.agg(F.expr("cast(count(1) div 3 as bigint)").alias("triangles"))
 
 
-def vertex_triangle_counts(edges: DataFrame) -> DataFrame:
+def vertex_triangle_counts(edges: DataFrame, simple: DataFrame | None = None) -> DataFrame:
     """Triangles per vertex of any valid line (0 for vertices in none)."""
-    t = triangles(simple_edges(edges))
+    t = triangles(simple if simple is not None else stored_simple_edges(edges))
     per = (t.select(F.explode(F.array("a", "b", "c")).alias("vertex"))
            .groupBy("vertex").agg(F.count(F.lit(1)).alias("triangles")))
     return (graph_vertices(edges).join(per, "vertex", "left")
@@ -197,7 +210,7 @@ def edge_triangle_support(simple: DataFrame) -> DataFrame:
 
 def local_clustering(edges: DataFrame) -> DataFrame:
     """Per vertex: degree, triangles and 2t / (d(d-1)) (null when d < 2)."""
-    simple = simple_edges(edges)
+    simple = stored_simple_edges(edges)
     t = triangles(simple)
     per = (t.select(F.explode(F.array("a", "b", "c")).alias("vertex"))
            .groupBy("vertex").agg(F.count(F.lit(1)).alias("triangles")))
@@ -232,8 +245,8 @@ def global_transitivity(simple: DataFrame) -> DataFrame:
 def top_triangle_vertices(edges: DataFrame, k: int = 20) -> DataFrame:
     """The k vertices in the most triangles, ties by degree desc then id."""
     from pyspark.sql import Window
-    simple = simple_edges(edges)
-    per = vertex_triangle_counts(edges)
+    simple = stored_simple_edges(edges)
+    per = vertex_triangle_counts(edges, simple)
     deg = vertex_degree(simple)
     order = [F.desc("triangles"), F.desc("degree"), F.asc("vertex")]
     top = (per.join(deg, "vertex", "left")

@@ -38,11 +38,11 @@ def canonical_edges(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edge_triangles(spark: SparkSession, folder: str) -> DataFrame:
-    return G.edge_triangles(G.simple_edges(_edges(spark, folder)))
+    return G.edge_triangles(G.stored_simple_edges(_edges(spark, folder)))
 
 
 def triangle_count(spark: SparkSession, folder: str) -> DataFrame:
-    return G.triangle_count(G.simple_edges(_edges(spark, folder)))
+    return G.triangle_count(G.stored_simple_edges(_edges(spark, folder)))
 
 
 def vertex_degrees(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +58,7 @@ def vertex_triangle_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def edge_triangle_support(spark: SparkSession, folder: str) -> DataFrame:
-    return G.edge_triangle_support(G.simple_edges(_edges(spark, folder)))
+    return G.edge_triangle_support(G.stored_simple_edges(_edges(spark, folder)))
 
 
 def local_clustering(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +66,7 @@ def local_clustering(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def global_transitivity(spark: SparkSession, folder: str) -> DataFrame:
-    return G.global_transitivity(G.simple_edges(_edges(spark, folder)))
+    return G.global_transitivity(G.stored_simple_edges(_edges(spark, folder)))
 
 
 def top_triangle_vertices(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
