@@ -96,3 +96,41 @@ def test_read_corpus_names(spark, scratch):
             f.write(body)
     got = sorted(tuple(r) for r in sources.read_corpus(spark, root).collect())
     assert got == sorted([("a b+c%20d", "x y"), ("a b+c%20d", "z"), ("江湖", "w"), ("plain", "p")])
+
+
+def test_path_readers(spark, scratch):
+    edges = os.path.join(scratch, "edges")
+    os.makedirs(edges)
+    with open(os.path.join(edges, "part-0"), "w") as f:
+        f.write("a b \nb c\nc a\n")
+    assert sorted(tuple(r) for r in sources.read_edges(spark, edges).collect()) == [("a", "b"), ("b", "c"), ("c", "a")]
+    with open(os.path.join(edges, "part-1"), "w") as f:
+        f.write("a\tb\n")
+    with pytest.raises(Exception, match="malformed edge line"):
+        sources.read_edges(spark, edges).count()
+    assert sources.read_edges(spark, edges, on_bad="skip").count() == 3
+    baskets = os.path.join(scratch, "baskets")
+    os.makedirs(baskets)
+    with open(os.path.join(baskets, "part-0"), "w") as f:
+        f.write("b a a\n\n c  d\n")
+    assert sorted(tuple(r["items"]) for r in sources.read_baskets(spark, baskets).collect()) == [(), ("a", "b"), ("c", "d")]
+    index = os.path.join(scratch, "index")
+    os.makedirs(index)
+    with open(os.path.join(index, "part-0"), "w") as f:
+        f.write("x\t\t1.50,a:2;b:1\ny\t2.00,a:2\nbad line\n")
+    got = sorted((r["term"], r["total_tf"], r["doc_freq"]) for r in sources.read_index(spark, index).collect())
+    assert got == [("x", 3, 2), ("y", 2, 1)]
+
+
+def test_triangles_from_adjacency_and_sort_orders(spark):
+    from weft.operators import text as T
+
+    adj = spark.createDataFrame([("a", ["b", "c"]), ("b", ["a", "c", "d"]), ("c", ["a", "b", "d"]),
+                                 ("d", ["b", "c", "d", "e"]), ("e", ["d"])], "vertex string, neighbors array<string>")
+    rows = sorted(tuple(r) for r in G.edge_triangles_from_adjacency(adj).collect())
+    assert rows == [("b", "a", "c"), ("c", "a", "b"), ("c", "b", "a"), ("c", "b", "d"), ("d", "b", "c"), ("d", "c", "b")]
+    stats = spark.createDataFrame([("w", 2, 1, 2.0), ("e", 10, 1, 10.0), ("s", 3, 2, 1.5)],
+                                  "term string, total_tf bigint, doc_freq bigint, avg_tf double")
+    num = [r["term"] for r in T.sort_index(stats, "numeric").orderBy("position").collect()]
+    txt = [r["term"] for r in T.sort_index(stats, "text").orderBy("position").collect()]
+    assert num == ["s", "w", "e"] and txt == ["s", "e", "w"]

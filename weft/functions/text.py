@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,13 +24,16 @@ def term_array(text: Column | str) -> Column:
     return F.regexp_extract_all(_col(text), F.lit(TERM_PATTERN), 0)
 
 
-def doc_name(file_name: Column | str) -> Column:
-    """File name minus a final ``.txt.segmented`` matched ignoring case.
+def doc_name(file_name: Column | str, suffix: str = CORPUS_SUFFIX) -> Column:
+    """File name minus a final ``suffix`` (default ``.txt.segmented``), ignoring case.
 
     Names without the suffix are kept whole.  ``\\z`` anchors at the very end,
     so a name ending in a line break is not mistaken for one with the suffix.
     """
-    return F.regexp_replace(_col(file_name), _SUFFIX_PATTERN, "")
+    if suffix == CORPUS_SUFFIX:
+        return F.regexp_replace(_col(file_name), _SUFFIX_PATTERN, "")
+    pattern = "(?i)" + re.escape(suffix) + "\\z"
+    return F.regexp_replace(_col(file_name), pattern, "")
 
 
 def mean_text(value: Column | str) -> Column:

@@ -186,6 +186,21 @@ def edge_triangles(simple: DataFrame) -> DataFrame:
     return t.select(F.inline(F.array(row(a, b, c), row(a, c, b), row(b, c, a))))
 
 
+def simple_edges_from_adjacency(adjacency: DataFrame) -> DataFrame:
+    """``(lo, hi)`` simple edges recovered from ``(vertex, neighbors)`` lists."""
+    pairs = adjacency.select("vertex", F.explode("neighbors").alias("nb")).filter(F.col("vertex") != F.col("nb"))
+    return pairs.select(F.least("vertex", "nb").alias("lo"), F.greatest("vertex", "nb").alias("hi")).distinct()
+
+
+def edge_triangles_from_adjacency(adjacency: DataFrame) -> DataFrame:
+    """Per-edge triangle rows from stored neighbour lists.
+
+    The lists are turned back into simple edges and listed with degree
+    ordering, so a hub's long list is never intersected edge by edge.
+    """
+    return edge_triangles(simple_edges_from_adjacency(adjacency))
+
+
 def count_edge_triangles(rows: DataFrame) -> DataFrame:
     """Row count of per-edge triangle rows divided by three, rounded down."""
     return rows.agg(F.expr("cast(count(1) div 3 as bigint)").alias("triangles"))

@@ -163,3 +163,20 @@ def conjunctive_search(tf: DataFrame, terms: list[str]) -> DataFrame:
 def with_mean_text(stats: DataFrame) -> DataFrame:
     """Adds ``mean_text``: avg_tf printed as the indexer prints it."""
     return stats.withColumn("mean_text", mean_text("avg_tf"))
+
+
+def sort_index(stats: DataFrame, order: str = "numeric") -> DataFrame:
+    """Term statistics with a gap-free global ``position``.
+
+    ``order="numeric"`` ranks by avg_tf as a number; ``order="text"`` by the
+    printed mean compared as text (``10.00`` before ``2.00``), the order of a
+    stored sorted index.  Ties break by term.
+    """
+    from weft.operators.ordering import with_global_position
+
+    if order == "numeric":
+        return with_global_position(stats, [F.col("avg_tf").asc(), F.col("term").asc()])
+    if order == "text":
+        printed = with_mean_text(stats)
+        return with_global_position(printed, [F.col("mean_text").asc(), F.col("term").asc()])
+    raise ValueError(f"order must be 'numeric' or 'text', got {order!r}")

@@ -8,8 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.functions.text import mean_text, term_array
-from weft.operators import ordering
+from weft.functions.text import term_array
 from weft.operators import text as T
 from weft.sources.tables import load_table
 
@@ -48,15 +47,13 @@ def inverted_index(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_index(spark: SparkSession, folder: str) -> DataFrame:
     """Term statistics numbered 1..n by avg_tf ascending, ties by term."""
-    stats = term_stats(spark, folder)
-    ranked = ordering.with_global_position(stats, [F.col("avg_tf").asc(), F.col("term").asc()])
+    ranked = T.sort_index(term_stats(spark, folder), "numeric")
     return ranked.select("position", "term", "total_tf", "doc_freq", "avg_tf")
 
 
 def sort_index_text_order(spark: SparkSession, folder: str) -> DataFrame:
     """Numbered by the printed mean compared as text ('10.00' < '2.00'), then term."""
-    stats = term_stats(spark, folder).withColumn("mean_text", mean_text("avg_tf"))
-    ranked = ordering.with_global_position(stats, [F.col("mean_text").asc(), F.col("term").asc()])
+    ranked = T.sort_index(term_stats(spark, folder), "text")
     return ranked.select("position", "term", "mean_text", "avg_tf")
 
 

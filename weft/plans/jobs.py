@@ -86,9 +86,7 @@ def list_edge_triangles(spark: SparkSession, adjacency_path: str, out: str, shar
     the lists and triangles are listed with degree ordering.
     """
     adjacency = sources.read_adjacency(spark, adjacency_path, on_bad="fail")
-    pairs = adjacency.select("vertex", F.explode("neighbors").alias("nb")).filter(F.col("vertex") != F.col("nb"))
-    simple = pairs.select(F.least("vertex", "nb").alias("lo"), F.greatest("vertex", "nb").alias("hi")).distinct()
-    rows = G.edge_triangles(simple)
+    rows = G.edge_triangles_from_adjacency(adjacency)
     sinks.write_edge_triangles(rows, out, shards=shards, mode="overwrite")
     return sources.read_edge_triangles(spark, out)
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from weft.functions.baskets import basket_items
 from weft.functions.edges import edge_parts, is_valid_edge_line
-from weft.functions.text import doc_name
+from weft.functions.text import CORPUS_SUFFIX, doc_name
 
 TAB = "\t"
 
@@ -36,14 +36,14 @@ def decoded_file_name() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
 
 
-def read_corpus(spark: SparkSession, path: str) -> DataFrame:
+def read_corpus(spark: SparkSession, path: str, suffix: str = CORPUS_SUFFIX) -> DataFrame:
     """``(doc, text)`` for every line of every file below ``path``.
 
-    ``doc`` is the file name minus a final ``.txt.segmented`` (ignoring case);
-    other names are kept whole.  Lines keep their blanks.
+    ``doc`` is the file name minus a final ``suffix`` (ignoring case, only
+    when present); other names are kept whole.  Lines keep their blanks.
     """
     raw = _text(spark, path, recursive=True)
-    return raw.select(doc_name(decoded_file_name()).alias("doc"), F.col("value").alias("text"))
+    return raw.select(doc_name(decoded_file_name(), suffix).alias("doc"), F.col("value").alias("text"))
 
 
 def _fail_unless(ok: Column, message: Column) -> Column:
@@ -78,7 +78,7 @@ def read_edge_triangles(spark: SparkSession, path: str) -> DataFrame:
     return parse_edge_triangles(_text(spark, path))
 
 
-def read_edge_text(spark: SparkSession, path: str, on_bad: str = "fail") -> DataFrame:
+def read_edges(spark: SparkSession, path: str, on_bad: str = "fail") -> DataFrame:
     """``u v`` text lines to ``(src, dst)``; see ``weft.functions.edges``."""
     lines = _text(spark, path)
     valid = is_valid_edge_line("value")
@@ -91,7 +91,7 @@ def read_edge_text(spark: SparkSession, path: str, on_bad: str = "fail") -> Data
     return lines.select(src.alias("src"), dst.alias("dst"))
 
 
-def read_basket_text(spark: SparkSession, path: str) -> DataFrame:
+def read_baskets(spark: SparkSession, path: str) -> DataFrame:
     """One basket per line: ``items`` sorted and distinct (blank lines are empty baskets)."""
     return _text(spark, path).select(basket_items("value").alias("items"))
 
@@ -153,7 +153,7 @@ def bad_index_lines(parsed: DataFrame, id_col: str = "entry_id", line_col: str =
     return parsed.filter(~F.col("good")).select(id_col, line_col)
 
 
-def read_index_text(spark: SparkSession, path: str) -> DataFrame:
+def read_index(spark: SparkSession, path: str) -> DataFrame:
     """Stored index text files to typed entries; ``entry_id`` numbers lines by file position."""
     lines = (_text(spark, path)
              .select(F.col("value").alias("line"),
