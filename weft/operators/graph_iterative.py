@@ -127,8 +127,8 @@ def approx_triangle_count(edges: DataFrame, p: float = 0.1, seed: int = 42) -> D
     frac = Fraction(str(p))
     if not (0 < frac <= 1):
         raise ValueError("p must lie in (0, 1]")
-    simple = G.simple_edges(edges)
-    oriented = G.oriented_edges(simple)
+    simple = G.stored_simple_edges(edges)
+    oriented = G.oriented_edges(simple).checkpoint(eager=True)
     lists = G.out_lists(oriented)
     bucket = F.pmod(F.xxhash64(F.col("src"), F.col("dst"), F.lit(seed)), F.lit(frac.denominator))
     sampled = oriented.filter(bucket < frac.numerator)
