@@ -170,3 +170,19 @@ def test_approx_triangles_full_sample_is_exact(spark):
     exact = G.triangle_count(G.simple_edges(e)).first()[0]
     r = GI.approx_triangle_count(e, p=1.0).first()
     assert r["triangles_est"] == exact and r["sampled_edges"] == r["edges"]
+
+
+def test_new_triangles_add_up(spark):
+    """Adding edges in three batches: the per-batch new-triangle counts sum to the total."""
+    lines = [f"v{i} v{j}" for i in range(25) for j in range(i + 1, 25) if (i * 7 + j * 3) % 4 == 0]
+    lines += [f"hub v{i}" for i in range(25)]
+    pairs = [tuple(x.split()) for x in lines]
+    total = len(brute_triangles(pairs))
+    stored, seen = [], 0
+    for part in (lines[0::3], lines[1::3], lines[2::3]):
+        stored += part
+        simple = G.simple_edges(edges_of(spark, stored))
+        before = G.simple_edges(edges_of(spark, [x for x in stored if x not in part]))
+        fresh = simple.join(before, ["lo", "hi"], "left_anti")
+        seen += G.new_triangle_count(simple, fresh)
+    assert seen == total > 0

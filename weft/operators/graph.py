@@ -201,6 +201,36 @@ def edge_triangles_from_adjacency(adjacency: DataFrame) -> DataFrame:
     return edge_triangles(simple_edges_from_adjacency(adjacency))
 
 
+def new_triangle_count(simple: DataFrame, fresh: DataFrame) -> int:
+    """Triangles of ``simple`` that contain at least one edge of ``fresh``.
+
+    ``fresh`` is a subset of ``simple`` (both ``(lo, hi)``).  Each triangle is
+    found once, on its lowest oriented edge, and a triangle with a fresh edge
+    has two fresh endpoints, one of which lies on that lowest edge.  So only
+    oriented edges touching a fresh endpoint are intersected; the rest of the
+    graph contributes degrees and out-lists but no listing work.
+    """
+    spark = simple.sparkSession
+    checkpoint_root(spark)
+    oriented = oriented_edges(simple).checkpoint(eager=True)
+    lists = out_lists(oriented).checkpoint(eager=True)
+    touched = fresh.select(F.explode(F.array("lo", "hi")).alias("v")).distinct()
+    near = (oriented.join(touched.withColumnRenamed("v", "src"), "src", "left_semi")
+            .unionByName(oriented.join(touched.withColumnRenamed("v", "dst"), "dst", "left_semi"))
+            .distinct())
+    found = (near.join(lists.select("src", F.col("out").alias("out_src")), "src")
+             .join(lists.select(F.col("src").alias("dst"), F.col("out").alias("out_dst")), "dst")
+             .select("src", "dst", F.explode(F.array_intersect("out_src", "out_dst")).alias("w")))
+
+    def edge(x, y):
+        return F.struct(F.least(x, y).alias("lo"), F.greatest(x, y).alias("hi"))
+
+    s, d, w = F.col("src"), F.col("dst"), F.col("w")
+    sides = found.select("src", "dst", "w", F.inline(F.array(edge(s, d), edge(s, w), edge(d, w))))
+    hit = sides.join(fresh.select("lo", "hi"), ["lo", "hi"], "left_semi").select("src", "dst", "w").distinct()
+    return int(hit.count())
+
+
 def count_edge_triangles(rows: DataFrame) -> DataFrame:
     """Row count of per-edge triangle rows divided by three, rounded down."""
     return rows.agg(F.expr("cast(count(1) div 3 as bigint)").alias("triangles"))

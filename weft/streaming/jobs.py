@@ -125,8 +125,9 @@ def start_triangle_count(edge_lines: DataFrame, root: str, checkpoint: str,
     """Keep the graph's triangle count current as edge lines stream in.
 
     Malformed lines go to a quarantine log; new distinct edges (not already
-    stored) go to an edge log; the count is then taken over all stored edges
-    with the degree-ordered listing.  Batch ids make every log exactly-once.
+    stored) go to an edge log; the count grows by the triangles that contain
+    a new edge (``weft.operators.graph.new_triangle_count``), so listing work
+    stays near the new edges.  Batch ids make every log exactly-once.
     """
     spark = edge_lines.sparkSession
     edges = BatchLog(spark, f"{root}/edges", EDGE_SCHEMA)
@@ -139,13 +140,13 @@ def start_triangle_count(edge_lines: DataFrame, root: str, checkpoint: str,
         batch = batch.persist()
         quarantine.append(G.malformed_edges(batch), batch_id)
         simple = G.simple_edges(G.valid_edges(batch))
-        stored = edges.read()
-        edges.append(simple.join(stored, ["lo", "hi"], "left_anti"), batch_id)
+        edges.append(simple.join(edges.read(), ["lo", "hi"], "left_anti"), batch_id)
+        fresh = edges.read_batch(batch_id)
+        before = state.read().first()
+        tri0, lines0 = (before["triangles"], before["lines"]) if before else (0, 0)
         all_edges = edges.read()
-        lines_before = state.read().agg(F.coalesce(F.sum("lines"), F.lit(0))).first()[0]
-        n_lines = batch.count()
-        tri = G.triangle_count(all_edges).first()["triangles"]
-        row = [(int(tri), int(all_edges.count()), int(lines_before + n_lines))]
+        added = G.new_triangle_count(all_edges, fresh) if fresh.take(1) else 0
+        row = [(int(tri0 + added), int(all_edges.count()), int(lines0 + batch.count()))]
         state.commit(spark.createDataFrame(row, TRIANGLE_STATE_SCHEMA), batch_id)
         batch.unpersist()
 

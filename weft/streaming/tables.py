@@ -90,6 +90,12 @@ class BatchLog:
         fs.touch(self.spark, f"{self.root}/{_COMMITS}/{_name(batch)}")
         return True
 
+    def read_batch(self, batch: int) -> DataFrame:
+        """One committed batch's part (empty when not committed)."""
+        if not self.is_committed(batch):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/batch-{_name(batch)}")
+
     def read(self) -> DataFrame:
         paths = [f"{self.root}/batch-{_name(b)}" for b in self.batches()]
         if not paths:
