@@ -97,7 +97,7 @@ def test_tf_idf_and_search(spark):
     files, lines = small_corpus(spark)
     corpus = T.corpus_lines(files, lines)
     tf = T.term_frequencies(corpus)
-    rows = {(r["term"], r["doc"]): r["tf_idf"] for r in T.tf_idf(tf, corpus).collect()}
+    rows = {(r["term"], r["doc"]): r["tf_idf"] for r in T.tf_idf(tf, T.documents_with_lines(files, lines)).collect()}
     import math
     assert abs(rows[("sword", "alpha")] - 2 * math.log(3 / 2)) < 1e-12
     hits = {r["doc"]: (list(r["tfs"]), r["score"]) for r in T.conjunctive_search(tf, ["sword", "江湖", "sword"]).collect()}

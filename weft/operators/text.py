@@ -98,14 +98,28 @@ def index_from_postings(postings: DataFrame) -> DataFrame:
              (F.col("total_tf") / F.col("doc_freq")).alias("avg_tf"), "postings")
 
 
-def tf_idf(tf: DataFrame, corpus: DataFrame) -> DataFrame:
-    """``tf * ln(N / doc_freq)`` per (term, doc); N = documents with a kept line.
+def documents_with_lines(doc_files: DataFrame, doc_lines: DataFrame) -> DataFrame:
+    """Distinct document names of files that have at least one line.
 
+    Reads only ``file_id`` from the lines: a document has a kept line exactly
+    when one of its files appears there (blank lines included).
+    """
+    files = doc_files.select("file_id", doc_name("file_name").alias("doc"))
+    return doc_lines.select("file_id").distinct().join(files, "file_id").select("doc").distinct()
+
+
+def tf_idf(tf: DataFrame, documents: DataFrame) -> DataFrame:
+    """``tf * ln(N / doc_freq)`` per (term, doc); N = rows of ``documents``.
+
+    doc_freq is a count over a window partitioned by term, so the term
+    frequencies are computed once (a self-join would aggregate them twice).
     N is a scalar subquery (one value computed once), not a join.
     """
-    n_docs = corpus.select(F.countDistinct("doc")).scalar()
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
-    return (tf.join(df, "term")
+    from pyspark.sql import Window
+
+    n_docs = documents.select(F.count(F.lit(1))).scalar()
+    doc_freq = F.count(F.lit(1)).over(Window.partitionBy("term"))
+    return (tf.select("term", "doc", "tf", doc_freq.alias("doc_freq"))
             .select("term", "doc", "tf", "doc_freq",
                     (F.col("tf") * F.log(n_docs / F.col("doc_freq"))).alias("tf_idf")))
 

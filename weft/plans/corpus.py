@@ -58,8 +58,8 @@ def sort_index_text_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tf_idf(spark: SparkSession, folder: str) -> DataFrame:
-    c = corpus(spark, folder)
-    return T.tf_idf(T.term_frequencies(c), c)
+    files, lines = load_table(spark, folder, "doc_files"), load_table(spark, folder, "doc_lines")
+    return T.tf_idf(T.term_frequencies(T.corpus_text(files, lines)), T.documents_with_lines(files, lines))
 
 
 def top_terms_by_doc_freq(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
