@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from weft.operators import graph as G
 from weft.operators import graph_iterative as GI

@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from weft.functions.text import doc_name, mean_text, term_array
 
-POSTING = "struct<doc:string,tf:bigint>"
-
-
 LINE_COLUMNS = ("line_id", "file_id", "line_no", "text", "ingest_ts")
 
 
@@ -87,17 +84,6 @@ def inverted_index(tf: DataFrame) -> DataFrame:
                     (F.col("total_tf") / F.col("doc_freq")).alias("avg_tf"), "postings"))
 
 
-def index_from_postings(postings: DataFrame) -> DataFrame:
-    """Rebuild statistics from ``(term, postings)`` rows (postings already merged)."""
-    return postings.select(
-        "term",
-        F.aggregate("postings", F.lit(0).cast("bigint"), lambda acc, p: acc + p["tf"]).alias("total_tf"),
-        F.size("postings").cast("bigint").alias("doc_freq"),
-        "postings",
-    ).select("term", "total_tf", "doc_freq",
-             (F.col("total_tf") / F.col("doc_freq")).alias("avg_tf"), "postings")
-
-
 def documents_with_lines(doc_files: DataFrame, doc_lines: DataFrame) -> DataFrame:
     """Distinct document names of files that have at least one line.
 
@@ -144,15 +130,12 @@ def top_terms_by_doc_freq(stats: DataFrame, k: int = 100) -> DataFrame:
     ``orderBy().limit()`` plans as a distributed top-k (TakeOrderedAndProject),
     so only k rows per partition reach the final merge.
     """
-    top = stats.orderBy(F.desc("doc_freq"), F.desc("total_tf"), F.asc("term")).limit(k)
-    w = _rank_window()
-    return top.select(F.row_number().over(w).alias("rank"), "term", "doc_freq", "total_tf")
-
-
-def _rank_window():
     from pyspark.sql import Window
-    # Only ever applied to an already limited top-k (at most k rows).
-    return Window.orderBy(F.desc("doc_freq"), F.desc("total_tf"), F.asc("term"))
+
+    order = [F.desc("doc_freq"), F.desc("total_tf"), F.asc("term")]
+    top = stats.orderBy(*order).limit(k)
+    # The window only ranks the k rows kept by the distributed top-k.
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "term", "doc_freq", "total_tf")
 
 
 def conjunctive_search(tf: DataFrame, terms: list[str]) -> DataFrame:
