@@ -102,11 +102,13 @@ def truss_decomposition(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         h = (vals.groupBy("lo", "hi").agg(F.sort_array(F.collect_list("v"), asc=False).alias("vs"))
              .select("lo", "hi", F.size(F.filter(F.transform("vs", lambda x, i: x >= i + 1), lambda ok: ok))
                      .cast("bigint").alias("h")))
+        # The previous value rides along, so spotting a change is a scan of
+        # the round's own table rather than another join.
         nxt = materialize(tau.join(h, ["lo", "hi"], "left")
-                          .select("lo", "hi", F.coalesce("h", F.lit(0)).cast("bigint").alias("tau")), "truss")
-        changed = (nxt.join(tau.withColumnRenamed("tau", "old"), ["lo", "hi"])
-                   .filter(F.col("tau") != F.col("old")).limit(1).count())
-        tau = nxt
+                          .select("lo", "hi", F.coalesce("h", F.lit(0)).cast("bigint").alias("tau"),
+                                  F.col("tau").alias("old")), "truss")
+        changed = nxt.filter(F.col("tau") != F.col("old")).limit(1).count()
+        tau = nxt.select("lo", "hi", "tau")
         if changed == 0:
             break
     else:
