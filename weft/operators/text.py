@@ -111,13 +111,19 @@ def tf_idf(tf: DataFrame, documents: DataFrame) -> DataFrame:
 
 
 def doc_lengths(doc_files: DataFrame, corpus: DataFrame) -> DataFrame:
-    """Per document of the file table: lines, tokens and distinct terms (0 when empty)."""
+    """Per document of the file table: lines, tokens and distinct terms (0 when empty).
+
+    One pass over the lines: each line explodes into its terms (a blank line
+    into one null row) and its first row marks the line, so lines, tokens and
+    distinct terms all come out of the same (doc, term) aggregate.
+    """
     docs = doc_files.select(doc_name("file_name").alias("doc")).distinct()
-    lines = corpus.groupBy("doc").agg(F.count(F.lit(1)).alias("lines"))
-    per_term = tokenize(corpus).groupBy("doc", "term").agg(F.count(F.lit(1)).alias("n"))
-    terms = per_term.groupBy("doc").agg(F.sum("n").alias("tokens"),
-                                        F.count(F.lit(1)).alias("distinct_terms"))
-    return (docs.join(lines, "doc", "left").join(terms, "doc", "left")
+    rows = corpus.select("doc", F.posexplode_outer(term_array("text")).alias("pos", "term"))
+    starts = (F.col("pos").isNull() | (F.col("pos") == 0)).cast("long")
+    per_term = rows.groupBy("doc", "term").agg(F.count("term").alias("n"), F.sum(starts).alias("starts"))
+    per_doc = per_term.groupBy("doc").agg(F.sum("starts").alias("lines"), F.sum("n").alias("tokens"),
+                                          F.count("term").alias("distinct_terms"))
+    return (docs.join(per_doc, "doc", "left")
             .select("doc",
                     F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"),
                     F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
