@@ -37,9 +37,15 @@ def test_vocabulary_size_within_five_percent(spark, folder):
              t AS (SELECT collection, unnest(regexp_extract_all(text, '[^ \t\n\r\f]+')) AS term FROM l)
         SELECT coalesce(collection, '<null>'), count(DISTINCT term) FROM t GROUP BY 1
         UNION ALL SELECT '*', count(DISTINCT term) FROM t""").fetchall())
-    got = {(r["collection"] if r["collection"] is not None else "<null>"): r["distinct_terms"]
-           for r in corpus.approx_vocabulary_size(spark, folder).collect()}
-    assert set(got) >= set(exact)
+    lines = dict(con.execute("""
+        WITH l AS (SELECT DISTINCT ON (line_id) l.line_id, f.collection
+                   FROM doc_lines l JOIN doc_files f USING (file_id))
+        SELECT coalesce(collection, '<null>'), count(*) FROM l GROUP BY 1
+        UNION ALL SELECT '*', count(*) FROM l""").fetchall())
+    rows = corpus.approx_vocabulary_size(spark, folder).collect()
+    got = {(r["collection"] if r["collection"] is not None else "<null>"): r["distinct_terms"] for r in rows}
+    got_lines = {(r["collection"] if r["collection"] is not None else "<null>"): r["lines"] for r in rows}
+    assert got_lines == lines
     for key, value in exact.items():
         assert abs(got[key] - value) <= 0.05 * value, key
 

@@ -77,25 +77,20 @@ def conjunctive_term_search(spark: SparkSession, folder: str, terms: list[str] |
 def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct-term estimate per collection and for '*' (all).
 
-    Lines are counted exactly.  One grouping-sets aggregate covers both the
-    per-collection rows and the total, and ``grouping_id`` tells the total
-    apart from a null collection.
+    One pass: each line explodes into its terms (a blank line into one null
+    row, which the estimate ignores) and its first row counts the line, so one
+    rollup yields exact line counts and the estimates; ``grouping_id`` tells
+    the total apart from a null collection.
     """
     files = load_table(spark, folder, "doc_files").select("file_id", "collection")
     lines = T.distinct_lines(load_table(spark, folder, "doc_lines"), ("line_id", "file_id", "text")).join(files, "file_id")
-    per_line = lines.select("line_id", "collection", term_array("text").alias("terms"))
-    line_counts = (per_line.rollup("collection")
-                   .agg(F.count(F.lit(1)).alias("lines"), F.grouping_id().alias("gid")))
-    term_counts = (per_line.select("collection", F.explode("terms").alias("term"))
-                   .rollup("collection")
-                   .agg(F.approx_count_distinct("term", rsd).alias("distinct_terms"),
-                        F.grouping_id().alias("gid")))
-    key = F.when(F.col("gid") == 1, F.lit("*")).otherwise(F.col("collection"))
-    a = line_counts.select(key.alias("collection"), "gid", "lines")
-    b = term_counts.select(key.alias("collection"), "gid", "distinct_terms")
-    return (a.join(b, [a.collection.eqNullSafe(b.collection), a.gid == b.gid], "left")
-            .select(a.collection, F.coalesce(b.distinct_terms, F.lit(0)).cast("bigint").alias("distinct_terms"),
-                    a.lines.cast("bigint").alias("lines")))
+    rows = lines.select("collection", F.posexplode_outer(term_array("text")).alias("pos", "term"))
+    starts = (F.col("pos").isNull() | (F.col("pos") == 0)).cast("long")
+    agg = rows.rollup("collection").agg(F.sum(starts).alias("lines"),
+                                        F.approx_count_distinct("term", rsd).alias("distinct_terms"),
+                                        F.grouping_id().alias("gid"))
+    return agg.select(F.when(F.col("gid") == 1, F.lit("*")).otherwise(F.col("collection")).alias("collection"),
+                      F.col("distinct_terms").cast("bigint"), F.col("lines").cast("bigint"))
 
 
 def approx_term_frequency_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
