@@ -27,7 +27,7 @@ def build_inverted_index(doc_files: DataFrame, doc_lines: DataFrame, out: str, s
     Fails if ``out`` exists.  Returns the typed index.
     """
     checkpoint_root(doc_lines.sparkSession)
-    index = T.inverted_index(T.term_frequencies(T.corpus_lines(doc_files, doc_lines))).checkpoint(eager=True)
+    index = T.inverted_index(T.term_frequencies(T.corpus_text(doc_files, doc_lines))).checkpoint(eager=True)
     sinks.write_index(index, out, shards=shards, mode="errorifexists")
     return index
 
