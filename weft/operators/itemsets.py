@@ -284,11 +284,12 @@ def level_wise(baskets: DataFrame, min_support: float, group_cols: Sequence[str]
     receives ``(level, candidates, frequent, max_freq)`` per level tried.
     """
     g = list(group_cols)
-    spark = baskets.sparkSession
-    thresholds = group_thresholds(baskets, min_support, g, floor).checkpoint(eager=True)
+    checkpoint_root(baskets.sparkSession)
+    # Every level scans the baskets: de-duplicate and parse them once.
+    basket_rows = baskets.select(*g, "items").checkpoint(eager=True)
+    thresholds = group_thresholds(basket_rows, min_support, g, floor).checkpoint(eager=True)
     # One row per group (shops, months): small and bounded by the group count.
     thr = F.broadcast(thresholds)
-    basket_rows = baskets.select(*g, "items")
 
     if g:
         def attach(df: DataFrame) -> DataFrame:
