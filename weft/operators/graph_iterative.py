@@ -14,51 +14,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.operators import graph as G
-from weft.session import checkpoint_root, materialize
+from weft.session import Scratch
 
 
 # ---------------------------------------------------------------- components
 
-def _large_star(e: DataFrame) -> DataFrame:
+def _fingerprint(e: DataFrame):
+    """Order-free digest of a pair table: equal for equal sets of pairs."""
+    h = F.xxhash64("a", "b")
+    return e.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(h % F.lit(2 ** 31))).first()
+
+
+def _large_star(e: DataFrame, scratch: Scratch) -> DataFrame:
     """Connect every larger neighbour of u to the smallest of u and its neighbours."""
     sym = e.select("a", "b").unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    m = sym.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    # Stored, so that both join sides are plain shuffles and a hub's rows can be split.
+    m = scratch.store(sym.groupBy("a").agg(F.min("b").alias("m"))
+                      .select("a", F.least("a", "m").alias("m")))
     return (sym.join(m, "a").filter(F.col("b") > F.col("a"))
             .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
 
 
-def _small_star(e: DataFrame) -> DataFrame:
+def _small_star(e: DataFrame, scratch: Scratch) -> DataFrame:
     """Connect u and its smaller neighbours to the smallest of them."""
     down = e.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    m = down.groupBy("a").agg(F.min("b").alias("m"))
-    linked = down.join(m, "a")
-    pairs = linked.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
+    m = scratch.store(down.groupBy("a").agg(F.min("b").alias("m")))
+    pairs = down.join(m, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
         m.select("a", F.col("m").alias("b")))
     return pairs.filter(F.col("a") != F.col("b")).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Per vertex of a valid line: the smallest id of its component and its size.
+def star_components(pairs: DataFrame) -> DataFrame:
+    """Components of the graph whose links are the rows (a, b): node, component.
 
-    Alternates large-star and small-star (Kiveris et al., SoCC 2014) until the
-    edge set stops changing; it converges in O(log^2 n) rounds and ends as one
-    star per component, every vertex pointing at the component's minimum.
+    ``component`` is the smallest node reachable.  Nodes without a link to
+    another node are absent, as are rows with a null end.  Alternates
+    large-star and small-star (Kiveris et al., SoCC 2014) until the pair set
+    stops changing; it ends as one star per component.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    current = materialize(G.simple_edges(edges).select(F.col("hi").alias("a"), F.col("lo").alias("b")),
-                          "components")
-    for _ in range(max_rounds):
-        nxt = materialize(_small_star(_large_star(current)), "components")
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+    scratch = Scratch(pairs.sparkSession, "components")
+    links = pairs.filter(F.col("a") != F.col("b"))
+    current = scratch.store(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    seen = _fingerprint(current)
+    while seen[0]:
+        large = scratch.store(_large_star(current, scratch))
+        current = scratch.store(_small_star(large, scratch))
+        scratch.drop_all_but(current)
+        before, seen = seen, _fingerprint(current)
+        if seen == before:
             break
-    else:
-        raise RuntimeError("connected components did not converge")
-    roots = current.select(F.col("a").alias("vertex"), F.col("b").alias("component"))
-    vertices = G.graph_vertices(edges)
-    labelled = (vertices.join(roots, "vertex", "left")
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Per vertex of a valid line: the smallest id of its component and its size."""
+    roots = star_components(G.simple_edges(edges).select(F.col("hi").alias("a"), F.col("lo").alias("b")))
+    labelled = (G.graph_vertices(edges).join(roots.withColumnRenamed("node", "vertex"), "vertex", "left")
                 .select("vertex", F.coalesce("component", "vertex").alias("component")))
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labelled.join(sizes, "component").select("vertex", "component", "size")
@@ -80,7 +92,7 @@ def _triangle_edges(simple: DataFrame) -> DataFrame:
     return t.select(F.inline(F.array(row(a, b, c), row(a, c, b), row(b, c, a))))
 
 
-def truss_decomposition(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def truss_decomposition(edges: DataFrame) -> DataFrame:
     """Trussness of every simple edge (2 for edges in no triangle).
 
     Starts from each edge's triangle support and repeatedly replaces it by the
@@ -88,13 +100,15 @@ def truss_decomposition(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     the fixed point is trussness - 2 (Sariyuce, Seshadhri and Pinar, 2018).
     Values only decrease, so the loop ends when no edge changes.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    simple = G.simple_edges(edges)
-    te = materialize(_triangle_edges(simple), "truss-triangles")
-    tau = materialize(G.edge_triangle_support(simple)
-                      .select(F.col("lo"), F.col("hi"), F.col("support").alias("tau")), "truss")
-    for _ in range(max_rounds):
+    scratch = Scratch(edges.sparkSession, "truss")
+    simple = scratch.store(G.simple_edges(edges))
+    te = scratch.store(_triangle_edges(simple))
+    support = te.groupBy(F.col("e_lo").alias("lo"), F.col("e_hi").alias("hi")).agg(F.count(F.lit(1)).alias("n"))
+    tau = scratch.store(simple.join(support, ["lo", "hi"], "left")
+                        .select("lo", "hi", F.coalesce("n", F.lit(0)).cast("bigint").alias("tau"),
+                                F.lit(None).cast("bigint").alias("old")))
+    changed = True
+    while changed:
         tf = tau.select(F.col("lo").alias("f_lo"), F.col("hi").alias("f_hi"), F.col("tau").alias("tf"))
         tg = tau.select(F.col("lo").alias("g_lo"), F.col("hi").alias("g_hi"), F.col("tau").alias("tg"))
         vals = (te.join(tf, ["f_lo", "f_hi"]).join(tg, ["g_lo", "g_hi"])
@@ -104,15 +118,12 @@ def truss_decomposition(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
                      .cast("bigint").alias("h")))
         # The previous value rides along, so spotting a change is a scan of
         # the round's own table rather than another join.
-        nxt = materialize(tau.join(h, ["lo", "hi"], "left")
-                          .select("lo", "hi", F.coalesce("h", F.lit(0)).cast("bigint").alias("tau"),
-                                  F.col("tau").alias("old")), "truss")
-        changed = nxt.filter(F.col("tau") != F.col("old")).limit(1).count()
-        tau = nxt.select("lo", "hi", "tau")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("truss decomposition did not converge")
+        tau = scratch.store(tau.join(h, ["lo", "hi"], "left")
+                            .select("lo", "hi", F.coalesce("h", F.lit(0)).cast("bigint").alias("tau"),
+                                    F.col("tau").alias("old")))
+        changed = not tau.filter(F.col("tau") != F.col("old")).isEmpty()
+        scratch.drop_all_but(te, tau)
+    scratch.drop_all_but(tau)
     return tau.select("hi", "lo", (F.col("tau") + 2).cast("int").alias("trussness"))
 
 

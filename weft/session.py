@@ -11,7 +11,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from weft.sinks import fs
 
 # Settings the jobs rely on for skew handling and small-partition coalescing.
 RECOMMENDED_CONF = {
@@ -45,17 +47,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int | None = Non
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only
-    when neither is set - a local session in a test or a notebook - a private
-    folder is created and registered as the checkpoint folder.
+    Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  A
+    local session without either gets a private temporary folder; on a
+    cluster, where such a folder would not be shared, it is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = sc.getCheckpointDir()
-    if not root:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="weft-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
@@ -66,7 +67,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df, name: str):
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a parquet table under the checkpoint root and read it back.
 
     Unlike ``checkpoint()``, the re-read table carries fresh size statistics,
@@ -75,4 +76,33 @@ def materialize(df, name: str):
     """
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class Scratch:
+    """Intermediate tables of one run, deleted as soon as no later step reads them.
+
+    ``store`` writes a table and reads it back; ``drop_all_but`` deletes every
+    table this object wrote except the ones given.  It never touches a folder
+    that it did not create itself.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark, self.name = spark, name
+        self._tables: list[tuple[DataFrame, str]] = []
+
+    def store(self, df: DataFrame) -> DataFrame:
+        path = run_folder(self.spark, self.name)
+        df.write.parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self._tables.append((table, path))
+        return table
+
+    def drop_all_but(self, *kept: DataFrame) -> None:
+        left = []
+        for table, path in self._tables:
+            if any(table is k for k in kept):
+                left.append((table, path))
+            else:
+                fs.delete(self.spark, path)
+        self._tables = left

@@ -28,3 +28,9 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file (parents included), replacing any old one."""
     fs, jpath = _fs(spark, path)
     fs.create(jpath, True).close()
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller created during this run."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
