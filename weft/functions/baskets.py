@@ -51,3 +51,8 @@ def exact_min_count_col(min_support: float | str, n_column: str) -> Column:
         raise ValueError(f"min_support must lie in (0, 1], got {min_support!r}")
     p, q = frac.numerator, frac.denominator
     return F.expr(f"cast(({p} * `{n_column}` + {q - 1}) div {q} as bigint)")
+
+
+def utc_date(moment: str) -> Column:
+    """The UTC calendar date of a timestamp column, whatever the session's time zone."""
+    return F.to_date(F.to_utc_timestamp(moment, F.current_timezone()))

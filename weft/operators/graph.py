@@ -94,9 +94,9 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
     never reach the grouping.  A self-loop makes a vertex its own neighbour.
     """
     pairs = canonical_edges(edges)
-    both = pairs.select(F.inline(F.array(
-        F.struct(F.col("hi").alias("vertex"), F.col("lo").alias("nb")),
-        F.struct(F.col("lo").alias("vertex"), F.col("hi").alias("nb"))))).distinct()
+    down = F.struct(F.col("hi").alias("vertex"), F.col("lo").alias("nb"))
+    up = F.struct(F.col("lo").alias("vertex"), F.col("hi").alias("nb"))
+    both = pairs.select(F.inline(F.when(F.col("hi") == F.col("lo"), F.array(down)).otherwise(F.array(down, up))))
     return both.groupBy("vertex").agg(F.array_sort(F.collect_list("nb")).alias("neighbors"))
 
 
@@ -274,7 +274,7 @@ def global_transitivity(simple: DataFrame) -> DataFrame:
     """One row: vertices, edges, triangles, wedges and 3 * triangles / wedges."""
     deg = vertex_degree(simple).agg(
         F.count(F.lit(1)).alias("vertices"),
-        F.coalesce(F.sum(F.col("degree") * (F.col("degree") - 1) / 2), F.lit(0)).cast("bigint").alias("wedges"))
+        F.coalesce(F.sum(F.expr("degree * (degree - 1) div 2")), F.lit(0)).cast("bigint").alias("wedges"))
     edges = simple.agg(F.count(F.lit(1)).alias("edges"))
     tri = triangle_count(simple)
     # Three one-row aggregates side by side: scalar subqueries, not a join.

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.text import doc_name, mean_text, term_array
+from weft.session import materialize
 
 LINE_COLUMNS = ("line_id", "file_id", "line_no", "text", "ingest_ts")
 
@@ -97,15 +98,13 @@ def documents_with_lines(doc_files: DataFrame, doc_lines: DataFrame) -> DataFram
 def tf_idf(tf: DataFrame, documents: DataFrame) -> DataFrame:
     """``tf * ln(N / doc_freq)`` per (term, doc); N = rows of ``documents``.
 
-    doc_freq is a count over a window partitioned by term, so the term
-    frequencies are computed once (a self-join would aggregate them twice).
-    N is a scalar subquery (one value computed once), not a join.
+    The term frequencies are stored once and their counts per term joined
+    back: unlike a window over the term, adaptive execution can split that join
+    where a term occurs in very many documents.
     """
-    from pyspark.sql import Window
-
     n_docs = documents.select(F.count(F.lit(1))).scalar()
-    doc_freq = F.count(F.lit(1)).over(Window.partitionBy("term"))
-    return (tf.select("term", "doc", "tf", doc_freq.alias("doc_freq"))
+    tf = materialize(tf.select("term", "doc", "tf"), "term-frequencies")
+    return (tf.join(tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")), "term")
             .select("term", "doc", "tf", "doc_freq",
                     (F.col("tf") * F.log(n_docs / F.col("doc_freq"))).alias("tf_idf")))
 

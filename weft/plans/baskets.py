@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from weft.functions.baskets import basket_items, utc_date
 from weft.operators import itemsets as I
 from weft.sources.tables import load_table
 
@@ -20,11 +21,13 @@ def read_baskets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def basket_count(spark: SparkSession, folder: str) -> DataFrame:
-    return I.basket_count(baskets(spark, folder))
+    """The number of baskets, told by their keys alone."""
+    return load_table(spark, folder, "txn_lines").agg(F.count_distinct("txn_id").alias("baskets"))
 
 
 def distinct_items(spark: SparkSession, folder: str) -> DataFrame:
-    return I.distinct_items(baskets(spark, folder))
+    """Every item of any basket; repeated lines need no removal for this."""
+    return I.distinct_items(load_table(spark, folder, "txn_lines").select(basket_items("line").alias("items")))
 
 
 def basket_size_histogram(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,7 +77,7 @@ def monthly_frequent_itemsets(spark: SparkSession, folder: str,
                               min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
     """Per calendar month (UTC) of till time: itemsets frequent within the month."""
     b = baskets(spark, folder, keep=("txn_ts",)).select(
-        "txn_id", F.trunc(F.to_date("txn_ts"), "month").alias("month"), "items")
+        "txn_id", F.trunc(utc_date("txn_ts"), "month").alias("month"), "items")
     out = I.level_wise(b, min_support, group_cols=["month"])
     return out.select("month", "itemset", "freq", "support")
 

@@ -71,7 +71,11 @@ def doc_lengths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conjunctive_term_search(spark: SparkSession, folder: str, terms: list[str] | None = None) -> DataFrame:
-    return T.conjunctive_search(term_frequencies(spark, folder), terms or ["的", "是"])
+    """Documents that hold every one of ``terms``; an empty list is an error."""
+    terms = ["的", "是"] if terms is None else terms
+    if not terms:
+        raise ValueError("terms must not be empty")
+    return T.conjunctive_search(term_frequencies(spark, folder), terms)
 
 
 def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:

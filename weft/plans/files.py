@@ -25,9 +25,14 @@ def _edges(spark: SparkSession, folder: str) -> DataFrame:
     return G.valid_edges(load_table(spark, folder, "edge_lines"))
 
 
-def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The archived index lines as typed entries (bad lines give no row)."""
+def read_index(spark: SparkSession, folder: str, bad_out: str | None = None) -> DataFrame:
+    """The archived index lines as typed entries.
+
+    Bad lines give no row; they are set aside with entry_id and line in a new
+    table at ``bad_out``, by default a folder of this run.
+    """
     parsed = sources.parse_index_lines(load_table(spark, folder, "index_lines"))
+    sources.bad_index_lines(parsed).write.parquet(bad_out or run_folder(spark, "bad-index-lines"))
     return sources.index_entries(parsed)
 
 

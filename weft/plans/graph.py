@@ -16,9 +16,9 @@ def _edges(spark: SparkSession, folder: str) -> DataFrame:
     return G.valid_edges(_lines(spark, folder), on_bad="skip")
 
 
-def read_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid edge lines as ``(edge_id, src, dst)``; malformed lines skipped."""
-    return _edges(spark, folder)
+def read_edges(spark: SparkSession, folder: str, on_bad: str = "skip") -> DataFrame:
+    """Valid edge lines as ``(edge_id, src, dst)``; ``on_bad`` says what malformed lines do."""
+    return G.valid_edges(_lines(spark, folder), on_bad=on_bad)
 
 
 def quarantine_edge_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weft.functions.baskets import basket_items
+from weft.functions.baskets import basket_items, utc_date
 from weft.functions.text import doc_name, term_array
 from weft.operators import graph as G
 from weft.operators import text as T
@@ -205,7 +205,7 @@ def start_daily_basket_stats(txn_lines: DataFrame, table_root: str, checkpoint:
     """
     table = VersionedTable(txn_lines.sparkSession, table_root, DAILY_SCHEMA, ["store_id", "day"])
     per = _baskets(txn_lines).select(
-        "store_id", F.to_date("txn_ts").alias("day"), F.size("items").alias("n"))
+        "store_id", utc_date("txn_ts").alias("day"), F.size("items").alias("n"))
     stats = per.groupBy("store_id", "day").agg(
         F.count(F.lit(1)).alias("baskets"),
         F.sum(F.when(F.col("n") == 0, 1).otherwise(0)).cast("bigint").alias("empty_baskets"),

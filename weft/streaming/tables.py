@@ -26,6 +26,15 @@ def _name(n: int) -> str:
     return f"{n:012d}"
 
 
+def _run_through(batch: DataFrame) -> None:
+    """Compute a replayed micro-batch without storing it.
+
+    A stream that stopped between the table's commit and its own replays the
+    batch; its stateful operators must run again to commit their state.
+    """
+    batch.write.format("noop").mode("overwrite").save()
+
+
 class VersionedTable:
     """A keyed parquet table replaced version by version (see module notes)."""
 
@@ -63,6 +72,7 @@ class VersionedTable:
         Without ``combine`` the update rows replace the old ones.
         """
         if self.is_committed(version):
+            _run_through(updates)
             return False
         old = self.read()
         touched = updates.select(*self.keys).distinct()
@@ -85,6 +95,7 @@ class BatchLog:
 
     def append(self, df: DataFrame, batch: int) -> bool:
         if self.is_committed(batch):
+            _run_through(df)
             return False
         df.write.mode("overwrite").parquet(f"{self.root}/batch-{_name(batch)}")
         fs.touch(self.spark, f"{self.root}/{_COMMITS}/{_name(batch)}")
