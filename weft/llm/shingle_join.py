@@ -98,7 +98,7 @@ def _profile(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "id": batch["id"], "n": [len(s) for s in sets],
             "s1": [int(np.bitwise_xor.reduce(s).view(np.int64)) if len(s) else 0 for s in sets],
             "s2": [int(_mixed(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets],
-            "sketch": [short_sketch(s).tobytes() for s in sets],
+            "sketch": [short_sketch(s).view(np.int64) for s in sets],
             "keys": [block_keys(s).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]})
 
 
@@ -131,7 +131,7 @@ class _Roots:
 
 def _sketch_links(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
     """Stars that connect all documents of the tile which their sketches allow to link."""
-    sketches = np.frombuffer(b"".join(tile["sketch"]), np.uint64).reshape(len(tile), -1)
+    sketches = np.array(tile["sketch"].tolist(), dtype=np.int64).view(np.uint64)
     roots = _Roots(len(tile))
     for i, near, _ in _near_pairs(tile, sketches):
         for j in near.tolist():
@@ -139,6 +139,15 @@ def _sketch_links(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
     return roots.stars(tile["id"].to_numpy())
 
 
+def _sketch_pairs(members: DataFrame) -> DataFrame:
+    """The same for groups of two, by far the most frequent ones, without a task-side function."""
+    pairs = members.groupBy("group").agg(
+        F.max("id").alias("a"), F.min("id").alias("b"), F.sum("n").alias("n"),
+        F.max_by("sketch", "id").alias("x"), F.min_by("sketch", "id").alias("y"))
+    apart = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, d: t + d)
+    return pairs.filter(apart * 37 <= F.col("n") * 3).select("a", "b")
+
+
 def _set_links(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
     """Stars that connect all linked documents of the tile; pairs already connected aren't compared."""
     sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"]]
@@ -181,7 +190,7 @@ def join_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     scratch = Scratch(docs.sparkSession, "shingles")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
     profiles = scratch.store(texts.select("id", _word_hashes(F.col("body")).alias("words")).mapInPandas(
-        _profile, "id long, n long, s1 long, s2 long, sketch binary, keys array<long>"))
+        _profile, "id long, n long, s1 long, s2 long, sketch array<long>, keys array<long>"))
     # Equal sets are one member from here on.
     sets = scratch.store(profiles.filter("n > 0 and id is not null").groupBy("n", "s1", "s2")
                          .agg(F.min("id").alias("first")))
@@ -192,9 +201,10 @@ def join_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         distinct.select("id", F.explode("keys").alias("key"))
         .select("id", F.count(F.lit(1)).over(by_key).alias("size"), F.bit_xor(F.xxhash64("id")).over(by_key).alias("group"))
         .filter("size > 1").distinct())
-    near = (_tiles(groups, F.ceil(F.col("size") / TILE_MEMBERS).cast("int"))
-            .join(distinct.select("id", "n", "sketch"), "id")
-            .groupBy("group", "size", "i", "j").applyInPandas(_sketch_links, "a long, b long").distinct())
+    sketched = distinct.select("id", "n", "sketch")
+    near = (_tiles(groups.filter("size > 2"), F.ceil(F.col("size") / TILE_MEMBERS).cast("int")).join(sketched, "id")
+            .groupBy("group", "size", "i", "j").applyInPandas(_sketch_links, "a long, b long")
+            .unionByName(_sketch_pairs(groups.filter("size = 2").join(sketched, "id"))).distinct())
     members = scratch.store(star_components(near).withColumnRenamed("node", "id"))
 
     def hashed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
