@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from weft.functions.baskets import utc_date
 from weft.operators.graph_iterative import star_components
+from weft.operators.search import ranked_search
 from weft.plans import corpus, files
+from weft.sinks.text import write_adjacency
 from weft.streaming.tables import VersionedTable
 
 
@@ -54,3 +56,20 @@ def test_bad_index_lines_are_set_aside(spark, sf0001, scratch):
     files.read_index(spark, sf0001, f"{scratch}/bad")
     aside = spark.read.parquet(f"{scratch}/bad")
     assert aside.columns == ["entry_id", "line"] and aside.count() == files.bad_index_lines(spark, sf0001).count() > 0
+
+
+@pytest.mark.parametrize("name", ["a,b", "a\tb", "a\nb"])
+def test_writers_refuse_ids_that_would_not_read_back(spark, scratch, name):
+    lists = spark.createDataFrame([("u", ["v", name])], "vertex string, neighbors array<string>")
+    with pytest.raises(Exception, match="cannot hold this vertex name"):
+        write_adjacency(lists, f"{scratch}/lists")
+
+
+def test_ranked_search_on_small_and_empty_corpora(spark):
+    names = spark.createDataFrame([(1, "a.txt.segmented"), (2, "b.txt.segmented")], "file_id long, file_name string")
+    rows = [(1, 1, "x y"), (1, 1, "x y"), (2, 2, "y y z"), (3, 2, None), (4, 9, "x")]
+    lines = spark.createDataFrame(rows, "line_id long, file_id long, text string")
+    assert [(r["rank"], r.doc) for r in ranked_search(names, lines, "x x", 5).collect()] == [(1, "a")]
+    assert ranked_search(names, lines.limit(0), "x", 5).collect() == []
+    with pytest.raises(ValueError):
+        ranked_search(names, lines, " ")

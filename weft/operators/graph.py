@@ -17,9 +17,10 @@ other side holds a single short row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from weft.functions.baskets import utc_date
 from weft.functions.edges import edge_parts, is_valid_edge_line
 from weft.session import checkpoint_root
 
@@ -289,7 +290,6 @@ def global_transitivity(simple: DataFrame) -> DataFrame:
 
 def top_triangle_vertices(edges: DataFrame, k: int = 20) -> DataFrame:
     """The k vertices in the most triangles, ties by degree desc then id."""
-    from pyspark.sql import Window
     simple = stored_simple_edges(edges)
     per = vertex_triangle_counts(edges, simple)
     deg = vertex_degree(simple)
@@ -331,3 +331,27 @@ def edge_line_quality(edge_lines: DataFrame) -> DataFrame:
                     F.col("loops").cast("bigint").alias("loops"),
                     F.coalesce("repeats", F.lit(0)).cast("bigint").alias("repeats"),
                     F.coalesce("reversed", F.lit(0)).cast("bigint").alias("reversed")))
+
+
+def edge_line_quality_by_day(edge_lines: DataFrame) -> DataFrame:
+    """Per UTC day of arrival: lines, valid, malformed, loops, repeats and reversed repeats.
+
+    A repeat is a valid non-loop line whose unordered pair arrived before, on
+    any day; it is reversed when the pair first arrived the other way round.
+    Later lines never change an earlier day.  Lines without a time are left out.
+    Lines are counted per pair, direction and day before pairs are compared, so
+    a window holds two rows a day at most, however often a pair repeats.
+    """
+    p = parse_edge_lines(edge_lines.filter("ingest_ts IS NOT NULL")).withColumn("day", utc_date("ingest_ts"))
+    by_day = p.groupBy("day").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if("valid").alias("valid"), F.count_if(~F.col("valid")).alias("malformed"),
+        F.count_if(F.col("valid") & (F.col("src") == F.col("dst"))).alias("loops"))
+    seen = (p.filter("valid AND src != dst").groupBy("src", "dst", "day")
+            .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("ingest_ts", "edge_id", "src")).alias("earliest")))
+    first = F.min("earliest").over(Window.partitionBy(F.least("src", "dst"), F.greatest("src", "dst")))
+    repeats = seen.withColumn("first", first).groupBy("day").agg(
+        F.sum(F.col("n") - F.when(F.col("earliest") == F.col("first"), 1).otherwise(0)).alias("repeats"),
+        F.sum(F.when(F.col("src") != F.col("first.src"), F.col("n")).otherwise(0)).alias("reversed"))
+    return by_day.join(repeats, "day", "left").select(
+        "day", "lines", "valid", "malformed", "loops",
+        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("repeats", "reversed")])

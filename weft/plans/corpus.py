@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.text import term_array
+from weft.operators import search
 from weft.operators import text as T
 from weft.sources.tables import load_table
 
@@ -78,6 +79,16 @@ def conjunctive_term_search(spark: SparkSession, folder: str, terms: list[str] |
     return T.conjunctive_search(term_frequencies(spark, folder), terms)
 
 
+def ranked_document_search(spark: SparkSession, folder: str, query: str = "的 c# 1024", k: int = 10) -> DataFrame:
+    """The k documents that match a free-text query best."""
+    return search.ranked_search(load_table(spark, folder, "doc_files"), load_table(spark, folder, "doc_lines"), query, k)
+
+
+def collocations(spark: SparkSession, folder: str, min_freq: int = 5) -> DataFrame:
+    """Neighbouring terms that meet more often than by chance."""
+    return search.collocations(corpus(spark, folder), min_freq)
+
+
 def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct-term estimate per collection and for '*' (all).
 

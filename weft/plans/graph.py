@@ -77,6 +77,10 @@ def edge_line_quality(spark: SparkSession, folder: str) -> DataFrame:
     return G.edge_line_quality(_lines(spark, folder))
 
 
+def edge_line_quality_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return G.edge_line_quality_by_day(_lines(spark, folder))
+
+
 def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     from weft.operators.graph_iterative import connected_components as components
     return components(_edges(spark, folder))

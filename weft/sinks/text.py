@@ -7,7 +7,8 @@ skips empty partitions, so a sharded writer tops the folder up with empty
 part files until it holds exactly ``shards`` of them.
 
 Each ``write_*`` returns the lines read back from what it wrote, so a reader
-can never mask a writer fault.
+can never mask a writer fault.  Names that would not read back unchanged, such
+as an id with a comma, are refused with an error that quotes them.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from weft.functions.formats import fit
 from weft.functions.text import mean_text
 from weft.operators.ordering import with_global_position
 from weft.session import checkpoint_root
@@ -29,20 +31,22 @@ _PART = re.compile(r"part-(\d{5})")
 
 def index_line(term: Column, mean: Column, postings: Column, tabs: int) -> Column:
     """``term`` + tabs + ``mean,doc:tf;doc:tf``."""
-    joined = F.array_join(F.transform(postings, lambda p: F.concat(p["doc"], F.lit(":"), p["tf"].cast("string"))), ";")
+    joined = F.array_join(F.transform(postings, lambda p: F.concat(fit(p["doc"], "document"), F.lit(":"), p["tf"].cast("string"))), ";")
     return F.concat(term, F.lit(TAB * tabs), mean, F.lit(","), joined)
 
 
 def adjacency_line(vertex: Column, neighbors: Column) -> Column:
-    return F.concat(vertex, F.lit(TAB), F.array_join(neighbors, ","))
+    return F.concat(fit(vertex, "vertex"), F.lit(TAB),
+                    F.array_join(F.transform(neighbors, lambda v: fit(v, "vertex")), ","))
 
 
 def edge_triangle_line(hi: Column, lo: Column, apex: Column) -> Column:
-    return F.concat(hi, F.lit(","), lo, F.lit(","), apex, F.lit(TAB + "1"))
+    ids = [fit(v, "vertex") for v in (hi, lo, apex)]
+    return F.concat(ids[0], F.lit(","), ids[1], F.lit(","), ids[2], F.lit(TAB + "1"))
 
 
 def itemset_line(itemset: Column, support: Column) -> Column:
-    return F.concat(F.lit("["), F.array_join(itemset, ","), F.lit("]: "), mean_text(support))
+    return F.concat(F.lit("["), F.array_join(F.transform(itemset, lambda x: fit(x, "item")), ","), F.lit("]: "), mean_text(support))
 
 
 # ---------------------------------------------------------------- helpers
