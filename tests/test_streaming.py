@@ -72,6 +72,35 @@ def test_versioned_table_replay_is_a_no_op(spark, scratch):
     assert sorted(tuple(r) for r in t.read().collect()) == [("a", 5), ("b", 2)]
 
 
+def test_upserts_rewrite_only_the_buckets_they_touch(spark, scratch):
+    schema = "k string, part long, v long"
+    t = VersionedTable(spark, f"{scratch}/t", schema, ["k", "part"])
+    t.commit(spark.createDataFrame([(str(i), 0, i) for i in range(100)] + [("none", None, 1)], schema), 0)
+    first = t.parts()
+    for version in (1, 2, 3):
+        t.upsert(spark.createDataFrame([("7", 0, -version), ("none", None, version)], schema), version)
+    last = t.parts()
+    assert len(first) == 16 and sum(first[b] != last[b] for b in first) in (1, 2)
+    assert {r.k: r.v for r in t.read().collect()} == {str(i): i for i in range(100)} | {"7": -3, "none": 3}
+    assert t.read().count() == 101
+    # The version before the last stays readable, older ones are gone.
+    left = [f for f in os.listdir(f"{scratch}/t") if any(n.startswith("bucket=") for n in os.listdir(f"{scratch}/t/{f}"))]
+    assert sorted(f.split("-")[1] for f in left) == ["000000000000", "000000000002", "000000000003"]
+
+
+def test_term_stats_stay_current_across_restarts(spark, scratch):
+    src = write_parts(spark, f"{scratch}/lines", LINE_PARTS[:2], LINE_SCHEMA)
+    table, cp = f"{scratch}/stats", f"{scratch}/cp"
+    for q in S.start_term_stats(stream(spark, src, LINE_SCHEMA), doc_files(spark), table, cp):
+        q.awaitTermination()
+    write_parts(spark, f"{scratch}/lines_more", [LINE_PARTS[2]], LINE_SCHEMA)
+    os.rename(f"{scratch}/lines_more/part0", f"{src}/part2")
+    for q in S.start_term_stats(stream(spark, src, LINE_SCHEMA), doc_files(spark), table, cp):
+        q.awaitTermination()
+    got = {r.term: (r.total_tf, r.doc_freq) for r in S.read_term_stats(spark, table).collect()}
+    assert got == {term: (total, len(docs)) for term, (total, docs) in batch_index(spark).items()}
+
+
 def test_item_counts_and_daily_stats(spark, scratch):
     parts = [
         [(1, 100, "a b", ts(1, 5)), (2, 100, "", ts(1, 6))],
@@ -131,8 +160,8 @@ def test_resume_index_build_after_stop(spark, scratch):
     lines = spark.createDataFrame([(i * 10 + j, i, j, f"w{j} w{i} w{j}", ts(i)) for i in range(1, 8) for j in range(3)],
                                   LINE_SCHEMA)
     root = f"{scratch}/resume"
-    assert R.resume_index_build(files, lines, root, files_per_batch=2, stop_after=2) is None
-    done = R.resume_index_build(files, lines, root, files_per_batch=2)
+    assert R.resume_index_build(files, lines, root, batch_chars=48, stop_after=2) is None
+    done = R.resume_index_build(files, lines, root, batch_chars=48)
     want = T.inverted_index(T.term_frequencies(T.corpus_lines(files, lines)))
     assert sorted(map(tuple, done.collect())) == sorted(map(tuple, want.collect()))
 

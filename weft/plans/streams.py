@@ -26,6 +26,14 @@ def streaming_inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     return VersionedTable(spark, f"{root}/index", S.INDEX_SCHEMA, ["term"]).read()
 
 
+def streaming_term_stats(spark: SparkSession, folder: str) -> DataFrame:
+    root = run_folder(spark, "stream-term-stats")
+    for q in S.start_term_stats(stream_of_table(spark, folder, "doc_lines"), load_table(spark, folder, "doc_files"),
+                                f"{root}/stats", f"{root}/checkpoint"):
+        q.awaitTermination()
+    return S.read_term_stats(spark, f"{root}/stats")
+
+
 def watermarked_term_trends(spark: SparkSession, folder: str, delay: str = "1 day") -> DataFrame:
     root = run_folder(spark, "term-trends")
     q = S.start_term_trends(stream_of_table(spark, folder, "doc_lines"), load_table(spark, folder, "doc_files"),
@@ -72,9 +80,9 @@ def streaming_daily_basket_stats(spark: SparkSession, folder: str) -> DataFrame:
     return VersionedTable(spark, f"{root}/table", S.DAILY_SCHEMA, ["store_id", "day"]).read()
 
 
-def resume_index_build(spark: SparkSession, folder: str, files_per_batch: int = 4) -> DataFrame:
+def resume_index_build(spark: SparkSession, folder: str, batch_chars: int = 1 << 36) -> DataFrame:
     return R.resume_index_build(load_table(spark, folder, "doc_files"), load_table(spark, folder, "doc_lines"),
-                                run_folder(spark, "resumable-index"), files_per_batch)
+                                run_folder(spark, "resumable-index"), batch_chars)
 
 
 def resumable_frequent_itemsets(spark: SparkSession, folder: str, min_support: float = 0.02) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +32,26 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(jpath, True).close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears only with its whole content."""
+    fs, jpath = _fs(spark, path)
+    partial = jpath.suffix(f".{uuid.uuid4().hex[:8]}.partial")
+    out = fs.create(partial, False)
+    out.write(bytearray(text.encode()))
+    out.close()
+    if not fs.rename(partial, jpath):
+        raise OSError(f"cannot create {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    fs, jpath = _fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller created during this run."""
     fs, jpath = _fs(spark, path)

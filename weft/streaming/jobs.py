@@ -26,6 +26,8 @@ from weft.streaming.tables import BatchLog, VersionedTable
 
 INDEX_SCHEMA = ("term string, total_tf bigint, doc_freq bigint, avg_tf double, "
                 "postings array<struct<doc:string,tf:bigint>>")
+TERM_TOTAL_SCHEMA = "term string, total_tf bigint"
+TERM_DOCUMENT_SCHEMA = "term string, doc_freq bigint"
 ADJACENCY_SCHEMA = "vertex string, neighbors array<string>, degree bigint, last_ts timestamp"
 ITEM_COUNT_SCHEMA = "item string, baskets bigint, first_ts timestamp, last_ts timestamp"
 DAILY_SCHEMA = "store_id int, day date, baskets bigint, empty_baskets bigint, items bigint"
@@ -68,6 +70,35 @@ def start_inverted_index(lines: DataFrame, doc_files: DataFrame, table_root: str
     return _start(fresh, handle, checkpoint, trigger)
 
 
+def start_term_stats(lines: DataFrame, doc_files: DataFrame, table_root: str, checkpoint: str,
+                     trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Keep per-term totals and document counts current without posting lists.
+
+    Two queries with their own checkpoints.  One counts the terms of lines not
+    seen before, the other the (term, document) pairs not seen before; each
+    upserts the terms it changed.  ``read_term_stats`` joins both tables.
+    """
+    spark = lines.sparkSession
+    files = doc_files.select("file_id", doc_name("file_name").alias("doc"))
+    totals = VersionedTable(spark, f"{table_root}/totals", TERM_TOTAL_SCHEMA, ["term"])
+    documents = VersionedTable(spark, f"{table_root}/documents", TERM_DOCUMENT_SCHEMA, ["term"])
+    occurrences = (lines.dropDuplicates(["line_id"]).join(files, "file_id")
+                   .select(F.explode(term_array("text")).alias("term"))
+                   .groupBy("term").agg(F.count(F.lit(1)).alias("total_tf")))
+    pairs = (lines.join(files, "file_id").select("doc", F.explode(F.array_distinct(term_array("text"))).alias("term"))
+             .dropDuplicates(["term", "doc"]).groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")))
+    return (_start(occurrences, totals.upsert, f"{checkpoint}/totals", trigger, "update"),
+            _start(pairs, documents.upsert, f"{checkpoint}/documents", trigger, "update"))
+
+
+def read_term_stats(spark: SparkSession, table_root: str) -> DataFrame:
+    """Per term: total_tf, doc_freq and avg_tf of the lines that both queries of ``start_term_stats`` have taken in."""
+    totals = VersionedTable(spark, f"{table_root}/totals", TERM_TOTAL_SCHEMA, ["term"]).read()
+    documents = VersionedTable(spark, f"{table_root}/documents", TERM_DOCUMENT_SCHEMA, ["term"]).read()
+    return totals.join(documents, "term").select("term", "total_tf", "doc_freq",
+                                                 (F.col("total_tf") / F.col("doc_freq")).alias("avg_tf"))
+
+
 def start_term_trends(lines: DataFrame, doc_files: DataFrame, out: str, checkpoint: str,
                       window: str = "1 hour", delay: str = "1 day", trigger: dict | None = None) -> StreamingQuery:
     """Hourly term counts closed by a watermark on ``ingest_ts``.

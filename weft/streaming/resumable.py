@@ -14,6 +14,7 @@ from weft.functions.text import doc_name
 from weft.operators import itemsets as I
 from weft.operators import text as T
 from weft.operators.ordering import with_global_position
+from weft.session import Scratch
 from weft.sinks import fs
 from weft.sources import text as sources
 from weft.streaming.jobs import INDEX_SCHEMA
@@ -26,10 +27,13 @@ class Stopped(Exception):
     """Raised inside a run to stop it after a saved step (used by ``stop_after``)."""
 
 
-def resume_index_build(doc_files: DataFrame, doc_lines: DataFrame, root: str, files_per_batch: int = 4,
+def resume_index_build(doc_files: DataFrame, doc_lines: DataFrame, root: str, batch_chars: int = 1 << 36,
                        stop_after: int | None = None) -> DataFrame | None:
     """Build the inverted index in batches of files ordered by (added_at, file_id).
 
+    A batch takes as many files as hold ``batch_chars`` characters on average,
+    so the number of batches follows the text's volume, not the file count.
+
     Steps, each saved under ``root``: the batch plan, the lines staged by batch
     (one pass, partitioned so a batch reads only its own files), one term-count
     part per batch, and the published index.  Returns the index, or None when
@@ -40,6 +44,8 @@ def resume_index_build(doc_files: DataFrame, doc_lines: DataFrame, root: str, fi
     if not fs.exists(spark, f"{root}/_plan_done"):
         files = doc_files.select("file_id", "added_at", "file_name")
         numbered = with_global_position(files, [F.col("added_at"), F.col("file_id")], "position")
+        chars = doc_lines.agg(F.sum(F.length("text"))).first()[0] or 0
+        files_per_batch = max(1, round(numbered.count() * batch_chars / max(chars, 1)))
         plan = numbered.select("file_id", doc_name("file_name").alias("doc"), ((F.col("position") - 1) / files_per_batch)
                                .cast("long").alias("batch"))
         plan.write.mode("overwrite").parquet(plan_path)
@@ -116,17 +122,19 @@ def archived_index(index_lines: DataFrame) -> DataFrame:
     return T.inverted_index(tf)
 
 
-def upsert_index_postings(table: VersionedTable, fresh_tf: DataFrame, docs_broadcast_rows: int = 1_000_000) -> int:
+def upsert_index_postings(table: VersionedTable, fresh_tf: DataFrame) -> int:
     """Replace every re-indexed document's postings with its fresh counts.
 
     ``fresh_tf`` holds ``(term, doc, tf)`` for the re-indexed documents.  The
     merge is a new version of ``table``; applying the same source twice
     yields the same index.  Returns the committed version.
     """
+    scratch = Scratch(fresh_tf.sparkSession, "fresh-counts")
+    fresh_tf = scratch.store(fresh_tf.select("term", "doc", "tf"))
     old = table.read().select("term", F.inline("postings"))
-    docs = I.broadcast_if_small(fresh_tf.select("doc").distinct(), docs_broadcast_rows)
-    kept = old.join(docs, "doc", "left_anti")
-    merged = T.inverted_index(kept.unionByName(fresh_tf.select("term", "doc", "tf")))
+    kept = old.join(fresh_tf.select("doc").distinct(), "doc", "left_anti")
+    merged = T.inverted_index(kept.unionByName(fresh_tf))
     version = (table.latest() or 0) + 1
     table.commit(merged.select("term", "total_tf", "doc_freq", "avg_tf", "postings"), version)
+    scratch.drop_all_but()
     return version

@@ -1,11 +1,12 @@
 """Durable tables for incremental jobs, built from plain parquet folders.
 
-``VersionedTable`` is a keyed table updated in place: each update writes a
-whole new version folder and then a commit marker, and readers see only the
-newest committed version.  Writing a version again (a replayed micro-batch)
-overwrites the uncommitted attempt or is skipped once committed, so updates
-are exactly-once per version number.  Each update rewrites the table; where
-Delta Lake or Iceberg is available, a ``MERGE`` on the same keys replaces it.
+``VersionedTable`` is a keyed table updated in place.  Its rows are dealt to
+buckets by a hash of the key; an update writes the buckets it touches to a new
+folder and then a commit file that lists the folder of every bucket.  Readers
+see only the newest committed version, and a version that is already committed
+(a replayed micro-batch) is skipped, so updates are exactly-once per version
+number.  Buckets that two later versions no longer use are deleted by the run
+that wrote them.
 
 ``BatchLog`` is an append-only table of per-batch parts with one commit
 marker each: a batch is either wholly present or absent.
@@ -13,9 +14,12 @@ marker each: a batch is either wholly present or absent.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from weft.sinks import fs
 
@@ -36,10 +40,17 @@ def _run_through(batch: DataFrame) -> None:
 
 
 class VersionedTable:
-    """A keyed parquet table replaced version by version (see module notes)."""
+    """A keyed parquet table replaced bucket by bucket (see module notes).
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str]):
+    ``buckets`` must stay the same for the life of a table; choose it so that
+    one bucket of the finished table is a comfortable unit to rewrite.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], buckets: int = 16):
         self.spark, self.root, self.schema, self.keys = spark, root.rstrip("/"), schema, list(keys)
+        self.buckets = buckets
+        self._written: set[str] = set()
+        self._outdated: list[str] = []
 
     def versions(self) -> list[int]:
         return [int(n) for n in fs.list_names(self.spark, f"{self.root}/{_COMMITS}") if n.isdigit()]
@@ -51,34 +62,75 @@ class VersionedTable:
     def is_committed(self, version: int) -> bool:
         return fs.exists(self.spark, f"{self.root}/{_COMMITS}/{_name(version)}")
 
-    def read(self, version: int | None = None) -> DataFrame:
-        version = self.latest() if version is None else version
+    def parts(self) -> dict[int, str]:
+        """Folder of each bucket in the newest committed version, relative to the table."""
+        version = self.latest()
         if version is None:
+            return {}
+        listed = json.loads(fs.read_text(self.spark, f"{self.root}/{_COMMITS}/{_name(version)}"))
+        return {int(bucket): part for bucket, part in listed.items()}
+
+    def _load(self, parts: Iterable[str]) -> DataFrame:
+        paths = [f"{self.root}/{part}" for part in parts]
+        if not paths:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/version-{_name(version)}")
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def read(self) -> DataFrame:
+        """The newest committed version; readable until two more versions are committed."""
+        return self._load(self.parts().values())
+
+    def _bucket(self) -> Column:
+        key = F.xxhash64(*self.keys) if self.keys else F.lit(0)
+        return F.pmod(key, F.lit(self.buckets)).cast("int").alias("bucket")
+
+    def _publish(self, rows: DataFrame, version: int, unchanged: dict[int, str]) -> None:
+        before = self.parts()
+        # A fresh folder per attempt: what a stopped attempt left is never read.
+        folder = f"version-{_name(version)}-{uuid.uuid4().hex[:8]}"
+        (rows.select("*", self._bucket()).hint("rebalance", F.col("bucket"))
+         .write.partitionBy("bucket").parquet(f"{self.root}/{folder}"))
+        fresh = {int(n.split("=")[1]): f"{folder}/{n}" for n in fs.list_names(self.spark, f"{self.root}/{folder}")
+                 if n.startswith("bucket=")}
+        self._written.update(fresh.values())
+        after = unchanged | fresh
+        fs.write_text(self.spark, f"{self.root}/{_COMMITS}/{_name(version)}", json.dumps(after))
+        for part in self._outdated:
+            fs.delete(self.spark, f"{self.root}/{part}")
+        self._outdated = [part for bucket, part in before.items() if after.get(bucket) != part and part in self._written]
 
     def commit(self, df: DataFrame, version: int) -> bool:
-        """Write ``df`` as ``version``; False (and no write) when already committed."""
+        """Make ``df`` the whole table as of ``version``; False (and no write) when already committed."""
         if self.is_committed(version):
             return False
-        df.write.mode("overwrite").parquet(f"{self.root}/version-{_name(version)}")
-        fs.touch(self.spark, f"{self.root}/{_COMMITS}/{_name(version)}")
+        self._publish(df, version, {})
         return True
 
     def upsert(self, updates: DataFrame, version: int,
                combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> bool:
         """New version = old rows whose key is not updated + ``combine(old, updates)``.
 
-        Without ``combine`` the update rows replace the old ones.
+        Without ``combine`` the update rows replace the old ones.  Only the
+        buckets that hold an updated key are read and written.
         """
         if self.is_committed(version):
             _run_through(updates)
             return False
-        old = self.read()
-        touched = updates.select(*self.keys).distinct()
-        kept = old.join(touched, self.keys, "left_anti")
-        fresh = combine(old.join(touched, self.keys, "left_semi"), updates) if combine else updates
-        return self.commit(kept.unionByName(fresh.select(*old.columns)), version)
+        updates = updates.persist()
+        try:
+            touched = {r.bucket for r in updates.select(self._bucket()).distinct().collect()}
+            parts = self.parts()
+            old = self._load(part for bucket, part in parts.items() if bucket in touched)
+            # As a struct, so that a key with a null part matches too.
+            key = F.struct(*self.keys).alias("key")
+            changed, keyed = updates.select(key).distinct(), old.select("*", key)
+            kept = keyed.join(changed, "key", "left_anti").drop("key")
+            fresh = combine(keyed.join(changed, "key", "left_semi").drop("key"), updates) if combine else updates
+            self._publish(kept.unionByName(fresh.select(*old.columns)), version,
+                          {bucket: part for bucket, part in parts.items() if bucket not in touched})
+        finally:
+            updates.unpersist()
+        return True
 
 
 class BatchLog:
