@@ -1,4 +1,4 @@
-"""Iterative graph operators: connected components, truss numbers, sampled counts.
+"""Iterative graph operators: components, distances, core and truss numbers, sampled counts.
 
 Every iteration is a few joins and aggregates over edge tables, written as a
 parquet table under the session's checkpoint folder and read back, so
@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weft.operators import graph as G
-from weft.session import Scratch
+from weft.session import Scratch, run_folder
 
 
 # ---------------------------------------------------------------- components
@@ -76,6 +76,74 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labelled.join(sizes, "component").select("vertex", "component", "size")
 
 
+# ---------------------------------------------------------------- distances and cores
+
+def _both_ways(simple: DataFrame) -> DataFrame:
+    """Each simple edge as (vertex, neighbor) from either end."""
+    return simple.select(F.inline(F.array(
+        F.struct(F.col("lo").alias("vertex"), F.col("hi").alias("neighbor")),
+        F.struct(F.col("hi").alias("vertex"), F.col("lo").alias("neighbor")))))
+
+
+def hop_distances(edges: DataFrame, source: str | None = None) -> DataFrame:
+    """Per vertex: the fewest edges on a path from ``source``, null where there is no path.
+
+    By default the search starts at the vertex with the most neighbours, the
+    smallest id among equals.  Each round adds the vertices one step further
+    out; a neighbour of the outermost layer that is new can only be missing
+    from that layer and the one before it, so older layers aren't read again.
+    """
+    spark = edges.sparkSession
+    scratch, layers = Scratch(spark, "hop-edges"), run_folder(spark, "hops")
+    links = _both_ways(scratch.store(G.simple_edges(edges)))
+    vertices = G.graph_vertices(edges)
+    if source is None:
+        degrees = links.groupBy("vertex").agg(F.count(F.lit(1)).alias("degree"))
+        first = degrees.orderBy(F.desc("degree"), "vertex").first() or vertices.orderBy("vertex").first()
+        source = first and first.vertex
+    layer, before, hops = vertices.filter(F.col("vertex") == F.lit(source)), None, 0
+    while True:
+        path = f"{layers}/hops={hops}"
+        layer.write.parquet(path)
+        reached = spark.read.schema("vertex string").parquet(path)
+        if reached.isEmpty():
+            break
+        seen = reached if before is None else reached.unionByName(before)
+        layer = (links.join(reached, "vertex").select(F.col("neighbor").alias("vertex")).distinct()
+                 .join(seen, "vertex", "left_anti"))
+        before, hops = reached, hops + 1
+    scratch.drop_all_but()
+    found = spark.read.schema("vertex string, hops int").parquet(layers)
+    return vertices.join(found, "vertex", "left").select("vertex", "hops")
+
+
+def core_numbers(edges: DataFrame) -> DataFrame:
+    """Per vertex: the largest k whose k-core holds it; 0 for vertices without a neighbour.
+
+    Starts from the degrees and repeatedly replaces each vertex's value by the
+    h-index of its neighbours' values until none changes (Lu et al., 2016).
+    Neighbours are counted by value before they are ranked, so a hub brings as
+    many rows to its ranking as there are different values, not neighbours.
+    """
+    scratch = Scratch(edges.sparkSession, "cores")
+    simple = scratch.store(G.simple_edges(edges))
+    links = _both_ways(simple)
+    core = scratch.store(links.groupBy("vertex").agg(F.count(F.lit(1)).alias("core")))
+    at_least = F.sum("n").over(Window.partitionBy("vertex").orderBy(F.desc("value")))
+    changed = True
+    while changed:
+        values = (links.join(core.select(F.col("vertex").alias("neighbor"), F.col("core").alias("value")), "neighbor")
+                  .groupBy("vertex", "value").agg(F.count(F.lit(1)).alias("n")))
+        h = (values.select("vertex", F.least("value", at_least).alias("h"))
+             .groupBy("vertex").agg(F.max("h").alias("h")))
+        core = scratch.store(core.join(h, "vertex").select("vertex", F.col("h").alias("core"), F.col("core").alias("old")))
+        changed = not core.filter("core != old").isEmpty()
+        scratch.drop_all_but(simple, core)
+    scratch.drop_all_but(core)
+    return (G.graph_vertices(edges).join(core, "vertex", "left")
+            .select("vertex", F.coalesce("core", F.lit(0)).cast("int").alias("core")))
+
+
 # ---------------------------------------------------------------- truss
 
 def _triangle_edges(simple: DataFrame) -> DataFrame:

@@ -86,6 +86,18 @@ def connected_components(spark: SparkSession, folder: str) -> DataFrame:
     return components(_edges(spark, folder))
 
 
+def hop_distances(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
+    """Degrees of separation of every vertex from ``source`` (default: the best connected one)."""
+    from weft.operators.graph_iterative import hop_distances as distances
+    return distances(_edges(spark, folder), source)
+
+
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep in the densely connected part of the graph each vertex sits."""
+    from weft.operators.graph_iterative import core_numbers as cores
+    return cores(_edges(spark, folder))
+
+
 def truss_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     from weft.operators.graph_iterative import truss_decomposition as truss
     return truss(_edges(spark, folder))
