@@ -231,19 +231,23 @@ def itemset_support(baskets: DataFrame, candidates: DataFrame, group_cols: Seque
                     keep_zero: bool = True) -> DataFrame:
     """freq = baskets (of the same group) containing every item of a candidate.
 
-    Candidates are keyed by their first item and equi-joined to baskets
-    exploded by item; the containment test runs on the joined rows.  With
+    Candidates are keyed by their rarest item and equi-joined to baskets
+    exploded by item, so a popular item brings baskets together only with
+    candidates of equally popular ones; the containment test runs on the joined rows.  With
     ``keep_zero`` candidates never seen get freq 0.
     """
     g = list(group_cols)
-    cands = candidates.select(*g, "itemset").distinct().withColumn("first", F.col("itemset")[0])
-    exploded = baskets.select(*g, F.explode("items").alias("first"), "items")
-    hits = (exploded.join(cands, g + ["first"])
+    cands = candidates.select(*g, "itemset").distinct()
+    counts = baskets.select(*g, F.explode("items").alias("x")).groupBy(*g, "x").agg(F.count(F.lit(1)).alias("n"))
+    keyed = (cands.select(*g, "itemset", F.explode("itemset").alias("x")).join(counts, g + ["x"], "left")
+             .groupBy(*g, "itemset").agg(F.min_by("x", F.struct(F.coalesce("n", F.lit(0)), "x")).alias("rarest")))
+    exploded = baskets.select(*g, F.explode("items").alias("rarest"), "items")
+    hits = (exploded.join(keyed, g + ["rarest"])
             .filter(F.forall("itemset", lambda x: F.array_contains(F.col("items"), x)))
             .groupBy(*g, "itemset").agg(F.count(F.lit(1)).alias("freq")))
     if not keep_zero:
         return hits
-    return (cands.drop("first").join(hits, g + ["itemset"], "left")
+    return (cands.join(hits, g + ["itemset"], "left")
             .select(*g, "itemset", F.coalesce("freq", F.lit(0)).cast("bigint").alias("freq")))
 
 
