@@ -29,8 +29,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    copies = shingle_join.join_documents(docs).filter("doc_id != component_id").select("doc_id").distinct()
+    """Keep the document with the smallest id of every group of near copies: texts that share 80% of their 5-grams."""
+    copies = shingle_join.join_documents(docs, length=5, similarity=0.8).filter("doc_id != component_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 

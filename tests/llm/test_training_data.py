@@ -113,6 +113,27 @@ def test_linked_sets_share_a_block_key():
                 assert np.intersect1d(shingle_join.block_keys(np.unique(a)), shingle_join.block_keys(np.unique(b))).size
 
 
+def test_linked_sets_share_a_block_key_at_any_similarity():
+    rng = np.random.default_rng(15)
+    for similarity in [0.3, 0.5, 0.8, 0.95]:
+        for size in [1, 2, 3, 5, 9, 14, 40, 150, 900]:
+            for _ in range(20):
+                b = rng.integers(0, 2 ** 63, size, dtype=np.uint64)
+                a = b[:max(1, int(np.ceil(size * similarity)))]   # as small as a linked set can be
+                assert np.intersect1d(shingle_join.block_keys(np.unique(a), similarity),
+                                      shingle_join.block_keys(np.unique(b), similarity)).size
+
+
+def test_the_pipeline_drops_copies_with_one_passage_replaced(spark):
+    import corpus_pipeline
+    text = [f"word{i}" for i in range(200)]
+    copy = text[:90] + [f"new{i}" for i in range(16)] + text[106:]
+    docs = spark.createDataFrame([(1, " ".join(text), "x"), (2, " ".join(copy), "x"), (3, prose(3), "x")], DOC)
+    # 176 of 216 shingles of five words are shared (0.81), and 178 of 216 of four words (0.82).
+    assert [r.component_id for r in shingle_join.join_documents(docs).orderBy("doc_id").collect()] == [1, 2, 3]
+    assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     centres = rng.standard_normal((40, 16))

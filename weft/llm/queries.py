@@ -57,7 +57,7 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the size of its shingle set and the group of near copies it belongs to."""
-    return shingle_join.join_documents(load_table(spark, folder, "documents"))
+    return shingle_join.join_documents(load_table(spark, folder, "documents"), length=4, similarity=0.85)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

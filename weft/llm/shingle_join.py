@@ -1,6 +1,6 @@
 """Exact Jaccard join of documents by parity sketches.
 
-A text's set of word 4-grams is XOR-hashed into a sketch of parity bits: two
+A text's set of word n-grams is XOR-hashed into a sketch of parity bits: two
 sketches differ in at most as many bits as the sets differ in members.  Linked
 sets of similar size differ in at most D members, so of more than D blocks of
 the sketch at least one agrees.  Documents are joined on such blocks, compared
@@ -11,6 +11,7 @@ compared tile by tile, and only the links that join components are passed on.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,8 @@ from weft.llm.words import ascii_lower
 from weft.operators.graph_iterative import star_components
 from weft.session import Scratch
 
-WORDS = 4                # words of a shingle
+WORDS = 4                # words of a shingle, unless told otherwise
+SIMILAR = 0.85           # Jaccard similarity from which documents link, unless told otherwise
 SHORT_BITS = 1024        # bits of the short sketch
 TILE_MEMBERS = 1024      # documents of a group compared with as many others in one task
 TILE_SHINGLES = 1 << 20  # shingles of a group in half a tile of the exact comparison
@@ -34,21 +36,30 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_set(words: np.ndarray) -> np.ndarray:
-    """Sorted distinct hashes of all runs of four words, or of the whole text if it is shorter."""
+def shingle_set(words: np.ndarray, length: int = WORDS) -> np.ndarray:
+    """Sorted distinct hashes of all runs of ``length`` words, or of the whole text if it is shorter."""
     h = words.astype(np.int64).view(np.uint64)
     if not len(h):
         return h
-    n = min(WORDS, len(h))
+    n = min(length, len(h))
     runs = np.full(len(h) - n + 1, n, np.uint64)
     for i in range(n):
         runs = _mixed(runs + h[i:len(h) - n + 1 + i])
     return np.unique(runs)
 
 
-def may_differ(a, b):
-    """Most members in which linked sets of sizes a and b differ: 100 |A & B| >= 85 |A | B|."""
-    return 3 * (a + b) // 37
+def _exact(similarity: float) -> Fraction:
+    """The similarity as it is written, so 0.8 is four fifths and not the nearest binary number."""
+    least = Fraction(str(similarity)).limit_denominator(1_000_000)
+    if not 0 < least <= 1:
+        raise ValueError(f"the least similarity is {similarity}, not above 0 and at most 1")
+    return least
+
+
+def may_differ(a, b, least: Fraction):
+    """Most members in which linked sets of sizes a and b differ: |A & B| >= least |A | B|."""
+    part, whole = least.as_integer_ratio()
+    return (whole - part) * (a + b) // (whole + part)
 
 
 def _band(size: int) -> tuple[int, int]:
@@ -59,19 +70,19 @@ def _band(size: int) -> tuple[int, int]:
     return start, end
 
 
-def block_keys(shingles: np.ndarray) -> np.ndarray:
+def block_keys(shingles: np.ndarray, similarity: float = SIMILAR) -> np.ndarray:
     """Keys of which any two linked documents share at least one.
 
-    A pair is looked for in the band of its smaller set, so a set near the
-    start of its band also takes part in the band below.
+    A pair is looked for in the band of its smaller set, so a set also takes
+    part in every band below its own that holds sets it can link with.
     """
-    size, keys = len(shingles), []
-    start, end = _band(size)
-    bands = [(start, end)]
-    if start > 1 and 85 * size <= 100 * (start - 1):
+    size, keys, least = len(shingles), [], _exact(similarity)
+    part, whole = least.as_integer_ratio()
+    bands = [_band(size)]
+    while (start := bands[-1][0]) > 1 and part * size <= whole * (start - 1):
         bands.append(_band(start - 1))
     for low, high in bands:
-        most = may_differ(high - 1, (high - 1) * 100 // 85)
+        most = may_differ(high - 1, (high - 1) * whole // part, least)
         blocks = most + 2 + most // 30
         block = (shingles % np.uint64(blocks)).astype(np.int64)
         order = np.argsort(block, kind="stable")
@@ -91,23 +102,23 @@ def short_sketch(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.uint64)
 
 
-def _profile(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _profile(batches: Iterable[pd.DataFrame], length: int, similarity: float) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        sets = [shingle_set(np.asarray(words)) for words in batch["words"]]
+        sets = [shingle_set(np.asarray(words), length) for words in batch["words"]]
         yield pd.DataFrame({
             "id": batch["id"], "n": [len(s) for s in sets],
             "s1": [int(np.bitwise_xor.reduce(s).view(np.int64)) if len(s) else 0 for s in sets],
             "s2": [int(_mixed(s).sum(dtype=np.uint64).view(np.int64)) if len(s) else 0 for s in sets],
             "sketch": [short_sketch(s).view(np.int64) for s in sets],
-            "keys": [block_keys(s).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]})
+            "keys": [block_keys(s, similarity).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]})
 
 
-def _near_pairs(tile: pd.DataFrame, sketches: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _near_pairs(tile: pd.DataFrame, sketches: np.ndarray, least: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Per row i, the later rows whose sketches allow a link, and in how many bits they differ."""
     sizes = tile["n"].to_numpy()
     for i in range(len(tile) - 1):
         apart = np.bitwise_count(sketches[i + 1:] ^ sketches[i]).sum(axis=1, dtype=np.int64)
-        near = np.flatnonzero(apart <= may_differ(sizes[i], sizes[i + 1:]))
+        near = np.flatnonzero(apart <= may_differ(sizes[i], sizes[i + 1:], least))
         if len(near):
             yield i, near + i + 1, apart[near]
 
@@ -129,31 +140,32 @@ class _Roots:
         return pd.DataFrame({"a": ids[linked], "b": ids[[roots[i] for i in linked]]}, dtype="int64")
 
 
-def _sketch_links(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
+def _sketch_links(tile: pd.DataFrame, least: Fraction) -> pd.DataFrame:
     """Stars that connect all documents of the tile which their sketches allow to link."""
     sketches = np.array(tile["sketch"].tolist(), dtype=np.int64).view(np.uint64)
     roots = _Roots(len(tile))
-    for i, near, _ in _near_pairs(tile, sketches):
+    for i, near, _ in _near_pairs(tile, sketches, least):
         for j in near.tolist():
             roots.parent[roots.of(j)] = roots.of(i)
     return roots.stars(tile["id"].to_numpy())
 
 
-def _sketch_pairs(members: DataFrame) -> DataFrame:
+def _sketch_pairs(members: DataFrame, least: Fraction) -> DataFrame:
     """The same for groups of two, by far the most frequent ones, without a task-side function."""
     pairs = members.groupBy("group").agg(
         F.max("id").alias("a"), F.min("id").alias("b"), F.sum("n").alias("n"),
         F.max_by("sketch", "id").alias("x"), F.min_by("sketch", "id").alias("y"))
     apart = F.aggregate(F.zip_with("x", "y", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda t, d: t + d)
-    return pairs.filter(apart * 37 <= F.col("n") * 3).select("a", "b")
+    part, whole = least.as_integer_ratio()
+    return pairs.filter(apart * (whole + part) <= F.col("n") * (whole - part)).select("a", "b")
 
 
-def _set_links(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
+def _set_links(tile: pd.DataFrame, least: Fraction) -> pd.DataFrame:
     """Stars that connect all linked documents of the tile; pairs already connected aren't compared."""
     sets = [np.frombuffer(s, np.uint64) for s in tile["shingles"]]
     sketches = np.array([short_sketch(s) for s in sets])
-    found = [(np.full(len(near), i), near, apart) for i, near, apart in _near_pairs(tile, sketches)]
-    roots = _Roots(len(tile))
+    found = [(np.full(len(near), i), near, apart) for i, near, apart in _near_pairs(tile, sketches, least)]
+    roots, (part, whole) = _Roots(len(tile)), least.as_integer_ratio()
     if found:
         left, right, apart = (np.concatenate(x) for x in zip(*found))
         for k in np.argsort(apart, kind="stable").tolist():
@@ -161,7 +173,7 @@ def _set_links(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
             a, b = roots.of(i), roots.of(j)
             if a != b:
                 both = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * both >= 85 * (len(sets[i]) + len(sets[j]) - both):
+                if whole * both >= part * (len(sets[i]) + len(sets[j]) - both):
                     roots.parent[b] = a
     return roots.stars(tile["id"].to_numpy())
 
@@ -178,19 +190,21 @@ def _word_hashes(text: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
-def join_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def join_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = WORDS,
+                   similarity: float = SIMILAR) -> DataFrame:
     """Per row: id, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
 
-    Words are what stands between white space, with A-Z lower-cased.  Two
-    documents link when their shingle sets have a Jaccard similarity of at
-    least 0.85.  Texts without a word have no shingles and link with nothing.
+    Words are what stands between white space, with A-Z lower-cased, and
+    ``length`` words in a row are a shingle.  Two documents link when their
+    shingle sets have a Jaccard similarity of at least ``similarity``.  Texts without a word have no shingles and link with nothing.
     Ids are integers; rows that repeat an id are linked by it, and rows
     without an id link with nothing.
     """
+    least = _exact(similarity)
     scratch = Scratch(docs.sparkSession, "shingles")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body"))
     profiles = scratch.store(texts.select("id", _word_hashes(F.col("body")).alias("words")).mapInPandas(
-        _profile, "id long, n long, s1 long, s2 long, sketch array<long>, keys array<long>"))
+        lambda batches: _profile(batches, length, similarity), "id long, n long, s1 long, s2 long, sketch array<long>, keys array<long>"))
     # Equal sets are one member from here on.
     sets = scratch.store(profiles.filter("n > 0 and id is not null").groupBy("n", "s1", "s2")
                          .agg(F.min("id").alias("first")))
@@ -203,13 +217,13 @@ def join_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .filter("size > 1").distinct())
     sketched = distinct.select("id", "n", "sketch")
     near = (_tiles(groups.filter("size > 2"), F.ceil(F.col("size") / TILE_MEMBERS).cast("int")).join(sketched, "id")
-            .groupBy("group", "size", "i", "j").applyInPandas(_sketch_links, "a long, b long")
-            .unionByName(_sketch_pairs(groups.filter("size = 2").join(sketched, "id"))).distinct())
+            .groupBy("group", "size", "i", "j").applyInPandas(lambda tile: _sketch_links(tile, least), "a long, b long")
+            .unionByName(_sketch_pairs(groups.filter("size = 2").join(sketched, "id"), least)).distinct())
     members = scratch.store(star_components(near).withColumnRenamed("node", "id"))
 
     def hashed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shingle_set(np.asarray(words)) for words in batch["words"]]
+            found = [shingle_set(np.asarray(words), length) for words in batch["words"]]
             yield pd.DataFrame({"id": batch["id"], "component": batch["component"], "blocks": batch["blocks"],
                                 "n": [len(s) for s in found], "shingles": [s.tobytes() for s in found]})
 
@@ -219,7 +233,7 @@ def join_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
               .select("id", "component", "blocks", _word_hashes(F.col("body")).alias("words"))
               .mapInPandas(hashed, "id long, component long, blocks int, n long, shingles binary"))
     links = (_tiles(loaded, F.col("blocks")).groupBy("component", "i", "j")
-             .applyInPandas(_set_links, "a long, b long").distinct())
+             .applyInPandas(lambda tile: _set_links(tile, least), "a long, b long").distinct())
     found = star_components(links).withColumnRenamed("node", "first")
     labelled = scratch.store(sets.join(found, "first", "left")
                              .select("n", "s1", "s2", F.coalesce("component", "first").alias("component")))
