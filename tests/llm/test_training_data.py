@@ -78,6 +78,31 @@ def test_licenses_and_enclosed_findings(spark):
                      3: (0, 0, None, None, "", ""), 4: (8, 1, 3, 3, "apache", "apache"), 5: (2, 0, None, None, "", "")}
 
 
+def test_common_license_wordings(spark):
+    wordings = [
+        ("SPDX-License-Identifier: MIT", "mit"), ("// SPDX-License-Identifier: Apache-2.0 OR MIT", "apache,mit"),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", "gpl"), ("SPDX-License-Identifier: BSD-3-Clause", "bsd-3"),
+        ("SPDX-License-Identifier: (LGPL-2.1-only OR ISC) AND Zlib", "isc,lgpl,zlib"), ("SPDX-License-Identifier: MIT-0", "mit-0"),
+        ("This code is released under the MIT.", "mit"), ("It is licensed under the GPL", "gpl"),
+        ("dual licensed under the MIT and GPL licenses", "gpl,mit"), ("Distributed under BSD terms", "bsd"),
+        ("available under the terms of the MPL", "mpl"), ("Licensed under the BSD 3-Clause", "bsd-3"),
+        ("The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+         "the Software.", "mit"),
+        ("Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+         "products derived from this software without specific prior written permission.", "bsd-3"),
+        ("If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.", "mpl"),
+        ("The origin of this software must not be misrepresented; you must not claim that you wrote it", "zlib"),
+        ("Permission is hereby granted, free of charge, to any person or organization obtaining a copy", "boost"),
+        ("Unless required by applicable law or agreed to in writing, software distributed under the License is distributed "
+         'on an "AS IS" BASIS', "apache"),
+        ("This library is free software; you can redistribute it and/or modify it", "lgpl"),
+        ("Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software", "unlicense"),
+        ("Der Film wurde mit Ton released und available, mit or without isc", ""), ("He was released under bail with MIT staff", "")]
+    rows = licenses.scan_licenses(spark.createDataFrame([(i, t, "x") for i, (t, _) in enumerate(wordings)], DOC)).collect()
+    assert {wordings[r.doc_id][0]: r.labels for r in rows} == dict(wordings)
+    assert all((r.score > 0) == bool(r.labels) for r in rows)
+
+
 def test_shingle_components_equal_a_pairwise_comparison(spark):
     rng, texts = random.Random(4), [None, "", "one two", "ONE  two", "one"]
     for base in range(6):
