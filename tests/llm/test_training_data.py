@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import os
 import random
 import re
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from weft.llm import decontamination, embeddings, licenses, line_dedup, quality, sentencepiece, shingle_join, toxicity
-from weft.llm import url_rules, warc
+from weft.llm import queries, url_rules, warc
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 DOC = "doc_id long, text string, lang string"
@@ -201,6 +203,27 @@ def test_unwanted_payloads_are_not_decompressed(monkeypatch, spark, scratch):
     assert sum(b.num_rows for p in reader.partitions() for b in reader.read(p)) == 0
 
 
+def test_archived_pages_reports_the_payload_that_was_read(monkeypatch, spark):
+    def cut(pages, folder):
+        # A made-up damaged archive: the stored payload is shorter than its header says.
+        row = dict.fromkeys(warc._FIELDS) | {"payload_digest": "sha256:of-the-full-page", "payload_length": 500}
+        first = row | {"record_id": "<urn:page:1>", "record_type": "response", "payload": b"cut"}
+        second = row | {"record_id": "<urn:page:2>", "record_type": "revisit", "refers_to": "<urn:page:1>", "payload": None}
+        Path(folder).mkdir(parents=True)
+        (Path(folder) / "a.warc").write_bytes(warc._record(first, "") + warc._record(second, ""))
+        warc.register_warc(spark)
+
+    pages = spark.createDataFrame([(1, "u", "é" * 60), (2, "v", "é" * 60), (3, "w", None)], "page_id long, url string, html string")
+    monkeypatch.setattr(queries, "load_table", lambda *_: pages)
+    whole, empty = hashlib.sha256(("é" * 60).encode()).hexdigest(), hashlib.sha256(b"").hexdigest()
+    assert sorted(map(tuple, queries.archived_pages(spark, "").collect())) == [
+        (1, 120, whole, "response", None), (2, 120, whole, "revisit", 1), (3, 0, empty, "response", None)]
+    monkeypatch.setattr(warc, "archive_pages", cut)
+    found = hashlib.sha256(b"cut").hexdigest()
+    assert sorted(map(tuple, queries.archived_pages(spark, "").collect())) == [
+        (1, 3, found, "response", None), (2, 3, found, "revisit", 1)]
+
+
 def test_url_parts_and_longest_rule(spark):
     urls = ["https://WWW.Example.net/en/1?x=/#y", "http://a.net?q", "http://a.net/", "x.org/fr/", None, "http://b.org/fr/2", "ftp://anet/"]
     rows = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from weft.llm import decontamination, embeddings, licenses, line_dedup, quality, sentencepiece, shingle_join, toxicity
 from weft.llm import url_rules, warc
-from weft.session import run_folder
+from weft.session import materialize, run_folder
 from weft.sources.tables import load_table
 
 
@@ -61,17 +61,24 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all pages and report what the archive's record headers say about each."""
+    """Archive all pages and report each page's payload as it reads back; a revisit has that of the record it refers to."""
     archive = run_folder(spark, "pages")
     warc.archive_pages(load_table(spark, folder, "pages"), archive)
-    records = warc.read_archive(spark, archive, payloads=False)
+    # Length and digest come from the decoded bytes; the digest in the header only tells apart records of one id.
+    records = materialize(warc.read_archive(spark, archive).select(
+        "record_id", "record_type", "refers_to", F.col("payload_digest").alias("declared"),
+        F.when(F.col("payload").isNotNull(), F.struct(F.octet_length("payload").cast("long").alias("bytes"),
+                                                      F.sha2("payload", 256).alias("digest"))).alias("payload")), "page-records")
+    originals = (records.filter("record_type = 'response'").groupBy(F.col("record_id").alias("refers_to"), "declared")
+                 .agg(F.min("payload").alias("original")))
 
     def page(urn: str) -> Column:
         return F.regexp_extract(urn, "<urn:page:(-?[0-9]+)>", 1).cast("long")
 
-    return records.select(page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"),
-                          F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
-                          page("refers_to").alias("refers_to"))
+    payload = F.coalesce("payload", "original")
+    return records.join(originals, ["refers_to", "declared"], "left").select(
+        page("record_id").alias("page_id"), payload["bytes"].alias("payload_bytes"),
+        payload["digest"].alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"))
 
 
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
