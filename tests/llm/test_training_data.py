@@ -161,7 +161,8 @@ def test_the_pipeline_drops_copies_with_one_passage_replaced(spark):
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 3]
 
 
-def test_embedding_links_equal_brute_force(spark):
+@pytest.mark.parametrize("leaf_size", [embeddings.LEAF, 32])   # 400 vectors a label: no split, and five levels of them
+def test_embedding_links_equal_brute_force(spark, leaf_size):
     rng = np.random.default_rng(6)
     centres = rng.standard_normal((40, 16))
     x = np.repeat(centres, 20, axis=0) + 0.12 * rng.standard_normal((800, 16))
@@ -169,7 +170,7 @@ def test_embedding_links_equal_brute_force(spark):
     rows = [(i, [float(v) for v in r], i % 2) for i, r in enumerate(x.astype(np.float32))]
     odd = [(900, None, 1), (901, [0.0] * 16, 1), (902, [float("nan")] * 16, 1), (903, [1.0, None], 1), (904, rows[0][1], None)]
     found = {r.vec_id: r for r in embeddings.link_embeddings(
-        spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int")).collect()}
+        spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int"), leaf_size=leaf_size).collect()}
     y = np.array([r[1] for r in rows])
     y /= np.linalg.norm(y, axis=1, keepdims=True)
     label = np.array([r[2] for r in rows])

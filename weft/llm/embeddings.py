@@ -18,7 +18,7 @@ from weft.operators.graph_iterative import star_components
 from weft.session import Scratch
 
 TREES = 6
-LEAF = 512          # vectors up to which a node isn't split
+LEAF = 512          # vectors up to which a node isn't split, unless told otherwise
 OVERLAP = 0.05      # share of a node on either side of the middle that goes to both halves
 LEVELS = 32         # directions per tree, enough to split billions of vectors
 BLOCK = 1024        # vectors of a component that are compared with as many others in one task
@@ -31,7 +31,7 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _leaves(vectors: DataFrame, scratch: Scratch) -> DataFrame:
+def _leaves(vectors: DataFrame, scratch: Scratch, leaf_size: int) -> DataFrame:
     """The leaf (tree, node) of every vector in every tree; several where it lies near a cut."""
     def project(batches):
         for batch in batches:
@@ -50,7 +50,7 @@ def _leaves(vectors: DataFrame, scratch: Scratch) -> DataFrame:
         cuts = scratch.store(
             state.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(
                 here, F.array(F.lit(0.5 - OVERLAP), F.lit(0.5 + OVERLAP)), F.lit(1000)).alias("cut"))
-            .filter(F.col("n") > LEAF).select(*key, F.col("cut")[0].alias("low"), F.col("cut")[1].alias("high")))
+            .filter(F.col("n") > leaf_size).select(*key, F.col("cut")[0].alias("low"), F.col("cut")[1].alias("high")))
         if cuts.isEmpty():
             break
         left, right = F.col("node") * 2, F.col("node") * 2 + 1
@@ -81,7 +81,7 @@ def _stars(similar: np.ndarray, ids: np.ndarray) -> pd.DataFrame:
 
 
 def link_embeddings(rows: DataFrame, min_cosine: float = 0.93, id_col: str = "vec_id", vector_col: str = "embedding",
-                    label_col: str = "label") -> DataFrame:
+                    label_col: str = "label", leaf_size: int = LEAF) -> DataFrame:
     """Per row: id, ``n_links`` (other vectors linked directly) and ``component_id`` (smallest id reachable).
 
     Only vectors of equal label and length are compared, by cosine in double
@@ -89,6 +89,7 @@ def link_embeddings(rows: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
     components, and rows without a label link with nothing.  Equal vectors
     link with each other and count one by one.  ``n_links`` covers all pairs of
     a component; a component itself rests on the pairs that the forest finds.
+    Trees split nodes of more than ``leaf_size`` vectors.
     """
     scratch = Scratch(rows.sparkSession, "embeddings")
     base = rows.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label"),
@@ -101,7 +102,7 @@ def link_embeddings(rows: DataFrame, min_cosine: float = 0.93, id_col: str = "ve
     vectors = scratch.store(keyed.groupBy(*copy).agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"),
                                                      F.any_value("vector").alias("vector"))
                             .withColumnRenamed("first", "id"))
-    leaves = _leaves(vectors, scratch)
+    leaves = _leaves(vectors, scratch, leaf_size)
 
     def compare(key: tuple, leaf: pd.DataFrame) -> pd.DataFrame:
         x = _unit(leaf["vector"])
