@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weft.llm import decontamination, embeddings, licenses, line_dedup, quality, sentencepiece, shingle_join, toxicity
-from weft.llm import url_rules, warc
+from weft.llm import decontamination, embeddings, languages, licenses, line_dedup, quality, sentencepiece, shingle_join
+from weft.llm import toxicity, url_rules, warc
 from weft.session import materialize, run_folder
 from weft.sources.tables import load_table
 
@@ -98,3 +98,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.learn_toxicity(docs, labels.filter(fold() != 0))
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (fold() == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language, learned from the documents that aren't held out."""
+    docs = load_table(spark, folder, "documents")
+    profiles = languages.learn_languages(docs.filter(fold() != 0))
+    return languages.identify_languages(docs, profiles).withColumn("held_out", fold() == 0)
