@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
 from weft.operators import graph as G
+from weft.plans import jobs
 from weft.sinks import text as sinks
 from weft.sources import text as sources
 
@@ -134,3 +136,45 @@ def test_triangles_from_adjacency_and_sort_orders(spark):
     num = [r["term"] for r in T.sort_index(stats, "numeric").orderBy("position").collect()]
     txt = [r["term"] for r in T.sort_index(stats, "text").orderBy("position").collect()]
     assert num == ["s", "w", "e"] and txt == ["s", "e", "w"]
+
+
+TXNS = [(1, "a b c"), (2, "a b"), (3, "a b c"), (4, "a b  d"), (5, None), (6, "c"), (7, "a d a")]
+
+
+def test_recommendations_equal_a_rule_by_rule_search(spark, scratch):
+    """Rules are found here by trying every antecedent of up to three items."""
+    baskets = {i: set((line or "").split()) for i, line in TXNS}
+
+    def freq(items):
+        return sum(set(items) <= b for b in baskets.values())
+
+    rules = [(x, y, freq([*x, y]) / freq(x)) for n in (1, 2, 3) for x in combinations("abcd", n) for y in "abcd"
+             if y not in x and freq([*x, y]) >= 2 and freq([*x, y]) / freq(x) >= 0.5]
+    expected = set()
+    for i, b in baskets.items():
+        sure = {}
+        for x, y, confidence in rules:
+            if set(x) <= b and y not in b:
+                sure[y] = max(confidence, sure.get(y, 0))
+        expected |= {(i, rank, y, sure[y]) for rank, y in enumerate(sorted(sure, key=lambda y: (-sure[y], y))[:1], 1)}
+    lines = spark.createDataFrame([*TXNS, TXNS[0]], "txn_id long, line string")
+    got = jobs.recommend_items(lines, f"{scratch}/rules", f"{scratch}/out", 0.2, 0.5, k=1)
+    assert {tuple(r) for r in got.collect()} == expected and len(expected) == got.count() > 3
+    assert spark.read.parquet(f"{scratch}/rules").count() == len(rules)
+    for support, confidence in ((0, 0.5), (1.1, 0.5), (0.1, 0), (0.1, 1.5)):
+        with pytest.raises(ValueError):
+            jobs.recommend_items(lines, f"{scratch}/x", f"{scratch}/y", support, confidence)
+
+
+def test_export_check_lists_what_the_writers_refuse(spark, scratch):
+    edges = spark.createDataFrame([("a b",), ("c,d b ",), ("e\tf b",), ("too many ids",), (None,)], "line string")
+    files = spark.createDataFrame([(".txt.segmented",), ("a;b.TXT.segmented",), ("c,d:e",)], "file_name string")
+    txns = spark.createDataFrame([(1, "x y,z"), (2, None)], "txn_id long, line string")
+    found = {r.kind: tuple(r)[1:] for r in jobs.check_text_export(edges, files, txns, f"{scratch}/unfit").collect()}
+    assert found == {"vertex": (4, 2, "c,d"), "document": (3, 2, ""), "item": (2, 1, "y,z")}
+    unfit = sorted(map(tuple, spark.read.parquet(f"{scratch}/unfit").collect()))
+    assert unfit == [("document", ""), ("document", "a;b"), ("item", "y,z"), ("vertex", "c,d"), ("vertex", "e\tf")]
+    with pytest.raises(Exception, match="y,z"):
+        sinks.write_itemsets(spark.createDataFrame([(["x", "y,z"], 0.5)], "itemset array<string>, support double"), f"{scratch}/sets")
+    none = jobs.check_text_export(edges.limit(0), files.limit(0), txns.limit(0), f"{scratch}/unfit")
+    assert sorted(map(tuple, none.collect())) == [("document", 0, 0, None), ("item", 0, 0, None), ("vertex", 0, 0, None)]

@@ -78,7 +78,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- distances and cores
 
-def _both_ways(simple: DataFrame) -> DataFrame:
+def both_ways(simple: DataFrame) -> DataFrame:
     """Each simple edge as (vertex, neighbor) from either end."""
     return simple.select(F.inline(F.array(
         F.struct(F.col("lo").alias("vertex"), F.col("hi").alias("neighbor")),
@@ -95,7 +95,7 @@ def hop_distances(edges: DataFrame, source: str | None = None) -> DataFrame:
     """
     spark = edges.sparkSession
     scratch, layers = Scratch(spark, "hop-edges"), run_folder(spark, "hops")
-    links = _both_ways(scratch.store(G.simple_edges(edges)))
+    links = both_ways(scratch.store(G.simple_edges(edges)))
     vertices = G.graph_vertices(edges)
     if source is None:
         degrees = links.groupBy("vertex").agg(F.count(F.lit(1)).alias("degree"))
@@ -127,7 +127,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """
     scratch = Scratch(edges.sparkSession, "cores")
     simple = scratch.store(G.simple_edges(edges))
-    links = _both_ways(simple)
+    links = both_ways(simple)
     core = scratch.store(links.groupBy("vertex").agg(F.count(F.lit(1)).alias("core")))
     at_least = F.sum("n").over(Window.partitionBy("vertex").orderBy(F.desc("value")))
     changed = True

@@ -5,12 +5,16 @@ Each function takes ``(spark, folder)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.text import term_array
+from weft.operators import phrases as P
 from weft.operators import search
 from weft.operators import text as T
+from weft.session import run_folder
 from weft.sources.tables import load_table
 
 
@@ -89,6 +93,13 @@ def collocations(spark: SparkSession, folder: str, min_freq: int = 5) -> DataFra
     return search.collocations(corpus(spark, folder), min_freq)
 
 
+def phrase_search(spark: SparkSession, folder: str, phrases: Sequence[str] = ("， 的", "， ，", "， 。 的")) -> DataFrame:
+    """Documents that contain exact phrases, found in a positional index stored for this and later searches."""
+    path = run_folder(spark, "positions")
+    P.write_positional_index(corpus(spark, folder), path)
+    return P.search_phrases(P.read_positional_index(spark, path), phrases)
+
+
 def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct-term estimate per collection and for '*' (all).
 

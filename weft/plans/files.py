@@ -109,6 +109,20 @@ def mine_largest_itemsets_job(spark: SparkSession, folder: str, min_support: flo
                                       min_support)
 
 
+def recommend_items_job(spark: SparkSession, folder: str, min_support: float = 0.02, min_confidence: float = 0.5,
+                        k: int = 5) -> DataFrame:
+    """The best items that each till basket lacks, by association rules mined from all baskets."""
+    root = run_folder(spark, "recommendations")
+    return jobs.recommend_items(load_table(spark, folder, "txn_lines"), f"{root}/rules", f"{root}/items",
+                                min_support, min_confidence, k)
+
+
+def text_export_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per kind of name, how many the stored text formats cannot hold."""
+    return jobs.check_text_export(load_table(spark, folder, "edge_lines"), load_table(spark, folder, "doc_files"),
+                                  load_table(spark, folder, "txn_lines"), run_folder(spark, "unfit-names"))
+
+
 def unknown_file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct corpus lines whose file is not in ``doc_files`` (dropped by ingest)."""
     return T.unknown_file_lines(load_table(spark, folder, "doc_files"), load_table(spark, folder, "doc_lines")) \

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from weft.operators import communities
 from weft.operators import graph as G
 from weft.sources.tables import load_table
 
@@ -98,6 +99,16 @@ def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     return cores(_edges(spark, folder))
 
 
+def common_neighbor_suggestions(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """People you may know: per vertex, the non-neighbours with most common neighbours."""
+    return communities.common_neighbor_suggestions(_edges(spark, folder), k)
+
+
+def triangle_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlapping groups of vertices held together by triangles that share edges."""
+    return communities.triangle_communities(_edges(spark, folder))
+
+
 def truss_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     from weft.operators.graph_iterative import truss_decomposition as truss
     return truss(_edges(spark, folder))

@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.baskets import exact_min_count
+from weft.functions.edges import edge_parts, is_valid_edge_line
+from weft.functions.formats import is_unfit
+from weft.functions.text import doc_name
 from weft.operators import graph as G
 from weft.operators import itemsets as I
 from weft.operators import text as T
+from weft.operators import recommend
 from weft.operators.ordering import with_global_position
 from weft.session import checkpoint_root
 from weft.sinks import text as sinks
@@ -111,3 +115,48 @@ def mine_largest_itemsets(txn_lines: DataFrame, out: str, min_support: float = 0
     largest = I.largest_itemsets(I.frequent_itemsets(baskets, min_support)).checkpoint(eager=True)
     sinks.write_itemsets(largest, out, mode="errorifexists")
     return largest
+
+
+def recommend_items(txn_lines: DataFrame, rules_out: str, out: str, min_support: float = 0.02,
+                    min_confidence: float = 0.5, k: int = 5) -> DataFrame:
+    """Mine association rules and name the k best items that each basket lacks.
+
+    The rules go to ``rules_out`` and the recommendations to ``out`` (parquet,
+    neither may exist).  ``min_support`` and ``min_confidence`` outside (0, 1]
+    are rejected before any work.
+    """
+    spark = txn_lines.sparkSession
+    exact_min_count(min_support, 0)
+    if not 0 < min_confidence <= 1:
+        raise ValueError(f"min_confidence must lie in (0, 1], got {min_confidence!r}")
+    checkpoint_root(spark)
+    baskets = I.read_baskets(txn_lines).checkpoint(eager=True)
+    itemsets = I.frequent_itemsets(baskets, min_support)
+    I.association_rules(itemsets, baskets.count(), min_confidence).write.mode("errorifexists").parquet(rules_out)
+    index = recommend.rule_index(spark.read.parquet(rules_out), itemsets)
+    recommend.recommend_items(baskets, index, k).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def check_text_export(edge_lines: DataFrame, doc_files: DataFrame, txn_lines: DataFrame, unfit_out: str) -> DataFrame:
+    """``(kind, names, unfit, first_unfit)``: whether the text formats can hold every vertex, document and item name.
+
+    Every name that a format would not read back unchanged goes to
+    ``unfit_out`` (parquet, ``kind, name``, overwriting).  The text writers
+    refuse the same names.
+    """
+    def named(kind: str, name: F.Column, rows: DataFrame) -> DataFrame:
+        return rows.select(F.lit(kind).alias("kind"), name.alias("name")).distinct().withColumn("bad", is_unfit(F.col("name"), kind))
+
+    spark = edge_lines.sparkSession
+    checkpoint_root(spark)
+    names = (named("vertex", F.explode(F.array(*edge_parts("line"))), edge_lines.filter(is_valid_edge_line("line")))
+             .unionByName(named("document", doc_name("file_name"), doc_files))
+             .unionByName(named("item", F.explode("items"), I.read_baskets(txn_lines))))
+    names.filter("bad").select("kind", "name").write.mode("overwrite").parquet(unfit_out)
+    counts = names.groupBy("kind").agg(F.count(F.lit(1)).alias("names"))
+    unfit = (spark.read.schema("kind string, name string").parquet(unfit_out)
+             .groupBy("kind").agg(F.count(F.lit(1)).alias("unfit"), F.min("name").alias("first_unfit")))
+    kinds = spark.createDataFrame([("vertex",), ("document",), ("item",)], "kind string")
+    return kinds.join(counts, "kind", "left").join(unfit, "kind", "left").select(
+        "kind", F.coalesce("names", F.lit(0)).alias("names"), F.coalesce("unfit", F.lit(0)).alias("unfit"), "first_unfit")
