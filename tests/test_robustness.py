@@ -12,7 +12,7 @@ from weft.operators.graph_iterative import star_components
 from weft.operators.search import ranked_search
 from weft.plans import corpus, files
 from weft.sinks.text import write_adjacency
-from weft.streaming.tables import VersionedTable
+from weft.streaming.tables import KeyedTable
 
 
 def test_components_of_a_long_path(spark):
@@ -32,7 +32,7 @@ def test_utc_date_ignores_the_session_time_zone(spark):
 
 
 def test_a_replayed_batch_is_computed_again_but_not_stored(spark, scratch):
-    table = VersionedTable(spark, scratch, "k long, v long", ["k"])
+    table = KeyedTable(spark, scratch, "k long, v long", ["k"])
     seen = spark.sparkContext.accumulator(0)
 
     def count(batches):
@@ -41,9 +41,9 @@ def test_a_replayed_batch_is_computed_again_but_not_stored(spark, scratch):
             yield batch
 
     batch = spark.createDataFrame([(1, 1)], "k long, v long").mapInPandas(count, "k long, v long")
-    assert table.upsert(batch, 0)
+    assert table.append(batch, 0)
     before = seen.value
-    assert not table.upsert(batch, 0)
+    assert not table.append(batch, 0)
     assert seen.value > before and table.read().count() == 1
 
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from weft.operators import itemsets as I
 from weft.operators import text as T
 from weft.streaming import jobs as S
 from weft.streaming import resumable as R
-from weft.streaming.tables import VersionedTable
+from weft.streaming.tables import KeyedTable
 
 LINE_SCHEMA = "line_id bigint, file_id bigint, line_no int, text string, ingest_ts timestamp"
 FILE_SCHEMA = "file_id bigint, file_name string, collection string, added_at timestamp"
@@ -60,32 +61,78 @@ def test_streaming_index_counts_copies_once_and_resumes(spark, scratch):
     # A new query on the same checkpoint resumes with the third file only.
     S.start_inverted_index(stream(spark, src, LINE_SCHEMA), doc_files(spark), table, cp).awaitTermination()
     got = {r["term"]: (r["total_tf"], [(p["doc"], p["tf"]) for p in r["postings"]])
-           for r in VersionedTable(spark, table, S.INDEX_SCHEMA, ["term"]).read().collect()}
+           for r in S.read_streamed_index(spark, table).collect()}
     assert got == batch_index(spark)
 
 
-def test_versioned_table_replay_is_a_no_op(spark, scratch):
-    t = VersionedTable(spark, f"{scratch}/t", "k string, v bigint", ["k"])
-    t.commit(spark.createDataFrame([("a", 1)], "k string, v bigint"), 0)
-    assert t.upsert(spark.createDataFrame([("a", 5), ("b", 2)], "k string, v bigint"), 1)
-    assert not t.upsert(spark.createDataFrame([("a", 99)], "k string, v bigint"), 1)
-    assert sorted(tuple(r) for r in t.read().collect()) == [("a", 5), ("b", 2)]
+KV = "k string, part long, v long"
 
 
-def test_upserts_rewrite_only_the_buckets_they_touch(spark, scratch):
-    schema = "k string, part long, v long"
-    t = VersionedTable(spark, f"{scratch}/t", schema, ["k", "part"])
-    t.commit(spark.createDataFrame([(str(i), 0, i) for i in range(100)] + [("none", None, 1)], schema), 0)
-    first = t.parts()
-    for version in (1, 2, 3):
-        t.upsert(spark.createDataFrame([("7", 0, -version), ("none", None, version)], schema), version)
-    last = t.parts()
-    assert len(first) == 16 and sum(first[b] != last[b] for b in first) in (1, 2)
-    assert {r.k: r.v for r in t.read().collect()} == {str(i): i for i in range(100)} | {"7": -3, "none": 3}
-    assert t.read().count() == 101
-    # The version before the last stays readable, older ones are gone.
-    left = [f for f in os.listdir(f"{scratch}/t") if any(n.startswith("bucket=") for n in os.listdir(f"{scratch}/t/{f}"))]
-    assert sorted(f.split("-")[1] for f in left) == ["000000000000", "000000000002", "000000000003"]
+def kv(spark, *rows):
+    return spark.createDataFrame(rows, KV)
+
+
+def test_newer_rows_replace_those_of_their_key(spark, scratch):
+    t = KeyedTable(spark, f"{scratch}/t", KV, ["k"], fan=3)
+    assert t.read().count() == 0 and t.latest() is None
+    assert t.append(kv(spark, ("a", 1, 1), ("a", 2, 2), ("b", 1, 1), (None, 1, 1)), 0)
+    assert t.append(kv(spark, ("a", 3, 5)), 4) and not t.append(kv(spark, ("a", 3, 99)), 4)
+    assert sorted(map(str, t.read().collect())) == sorted(map(str, kv(spark, ("a", 3, 5), ("b", 1, 1), (None, 1, 1)).collect()))
+    t.append(kv(spark, (None, 7, 7), (None, 8, 8)), 5)      # the third part merges all
+    assert len(t.parts()) == 1
+    # Another run goes on where this one stopped.
+    again = KeyedTable(spark, f"{scratch}/t", KV, ["k"], fan=3)
+    again.append(kv(spark, ("b", 2, 2)), 6)
+    assert sorted(map(str, again.read().collect())) == sorted(map(str, kv(
+        spark, ("a", 3, 5), ("b", 2, 2), (None, 7, 7), (None, 8, 8)).collect()))
+
+
+def test_combined_rows_add_up_whatever_the_batches(spark, scratch):
+    rows = [(f"k{i % 7}", i % 3, i) for i in range(60)]
+    want = sorted((k, p, sum(v for k2, p2, v in rows if (k, p) == (k2, p2))) for k, p in {r[:2] for r in rows})
+    for size in (1, 9, 60):
+        t = KeyedTable(spark, f"{scratch}/t{size}", KV, ["k", "part"], {"v": F.sum}, fan=2)
+        for version, start in enumerate(range(0, 60 if size > 1 else 11, size)):
+            t.append(kv(spark, *(rows[start:start + size] if size > 1 or version < 10 else rows[10:])), version)
+        assert sorted(map(tuple, t.read().collect())) == want
+
+
+def test_an_update_writes_in_proportion_to_its_own_size(spark, scratch):
+    """Also when its rows are spread over the keys of the whole table."""
+    t = KeyedTable(spark, f"{scratch}/t", KV, ["k"])
+    t.append(spark.range(200_000).selectExpr("cast(id as string) k", "0L part", "id v"), 0)
+
+    def written():
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, names in os.walk(f"{scratch}/t") for f in names)
+
+    before = written()
+    for version in range(1, 6):
+        t.append(spark.range(0, 200_000, 10_000).selectExpr("cast(id as string) k", "1L part", "-id v"), version)
+    assert written() - before < before / 20
+    assert t.read().filter("part = 1").count() == 20 and t.read().count() == 200_000
+
+
+def test_a_stop_between_the_commit_of_the_table_and_of_the_stream(spark, scratch):
+    """The stream dies after its table has taken in a batch, and replays that batch when it starts again."""
+    src = write_parts(spark, f"{scratch}/lines", LINE_PARTS, LINE_SCHEMA)
+    table, cp = f"{scratch}/index", f"{scratch}/cp"
+    inner = S.postings_table(spark, table)
+    files = doc_files(spark).selectExpr("file_id", "replace(file_name, '.txt.segmented') doc")
+
+    def fail_after_second(batch, batch_id):
+        inner.append(T.term_frequencies(batch), batch_id)
+        if batch_id == 1:
+            raise RuntimeError("stopped here by the test")
+
+    broken = (stream(spark, src, LINE_SCHEMA).dropDuplicates(["line_id"]).join(files, "file_id").writeStream
+              .foreachBatch(fail_after_second).option("checkpointLocation", cp).trigger(availableNow=True).start())
+    with pytest.raises(Exception, match="stopped here"):
+        broken.awaitTermination()
+    assert inner.latest() == 1
+    S.start_inverted_index(stream(spark, src, LINE_SCHEMA), doc_files(spark), table, cp).awaitTermination()
+    got = {r["term"]: (r["total_tf"], [(p["doc"], p["tf"]) for p in r["postings"]])
+           for r in S.read_streamed_index(spark, table).collect()}
+    assert got == batch_index(spark)
 
 
 def test_term_stats_stay_current_across_restarts(spark, scratch):
@@ -110,11 +157,11 @@ def test_item_counts_and_daily_stats(spark, scratch):
     src = write_parts(spark, f"{scratch}/txn", parts, TXN_SCHEMA)
     S.start_item_counts(stream(spark, src, TXN_SCHEMA), f"{scratch}/items", f"{scratch}/cp1").awaitTermination()
     items = {r["item"]: (r["baskets"], r["first_ts"], r["last_ts"])
-             for r in VersionedTable(spark, f"{scratch}/items", S.ITEM_COUNT_SCHEMA, ["item"]).read().collect()}
+             for r in KeyedTable(spark, f"{scratch}/items", S.ITEM_COUNT_SCHEMA, ["item"]).read().collect()}
     assert items == {"a": (2, ts(1, 1), ts(1, 5)), "b": (2, ts(1, 5), ts(2)), "c": (1, ts(2), ts(2))}
     S.start_daily_basket_stats(stream(spark, src, TXN_SCHEMA), f"{scratch}/daily", f"{scratch}/cp2").awaitTermination()
     daily = {(r["store_id"], r["day"]): (r["baskets"], r["empty_baskets"], r["items"])
-             for r in VersionedTable(spark, f"{scratch}/daily", S.DAILY_SCHEMA, ["store_id", "day"]).read().collect()}
+             for r in KeyedTable(spark, f"{scratch}/daily", S.DAILY_SCHEMA, ["store_id", "day"]).read().collect()}
     assert daily == {(100, dt.date(2025, 1, 1)): (3, 1, 3), (101, dt.date(2025, 1, 2)): (1, 0, 2)}
 
 
@@ -128,11 +175,11 @@ EDGE_PARTS = [
 def test_triangle_adjacency_and_quarantine_streams(spark, scratch):
     src = write_parts(spark, f"{scratch}/edges", EDGE_PARTS, EDGE_SCHEMA)
     S.start_triangle_count(stream(spark, src, EDGE_SCHEMA), f"{scratch}/tri", f"{scratch}/cp1").awaitTermination()
-    state = VersionedTable(spark, f"{scratch}/tri/count", S.TRIANGLE_STATE_SCHEMA, []).read().first()
+    state = KeyedTable(spark, f"{scratch}/tri/count", S.TRIANGLE_STATE_SCHEMA, []).read().first()
     assert (state["triangles"], state["edges"], state["lines"]) == (2, 5, 9)
     S.start_adjacency_upsert(stream(spark, src, EDGE_SCHEMA), f"{scratch}/adj", f"{scratch}/cp2").awaitTermination()
     adj = {r["vertex"]: (list(r["neighbors"]), r["degree"], r["last_ts"])
-           for r in VersionedTable(spark, f"{scratch}/adj", S.ADJACENCY_SCHEMA, ["vertex"]).read().collect()}
+           for r in S.read_streamed_adjacency(spark, f"{scratch}/adj").collect()}
     assert adj["d"] == (["b", "c", "d"], 3, ts(3)) and adj["a"] == (["b", "c"], 2, ts(2))
     clean, bad = S.start_edge_quarantine(stream(spark, src, EDGE_SCHEMA), f"{scratch}/clean",
                                          f"{scratch}/quarantine", f"{scratch}/cp3")
@@ -179,16 +226,13 @@ def test_resumable_itemsets_after_stop(spark, scratch):
     assert sorted(map(key, done.collect())) == sorted(map(key, full.collect()))
 
 
-def test_upsert_postings_twice_is_stable(spark, scratch):
-    idx = spark.createDataFrame([(1, "x\t\t1.00,a:1;old:2"), (2, "y\t1.00,old:5"), (3, "x\t1.00,a:4")],
+def test_documents_indexed_again_lose_their_old_postings(spark, scratch):
+    idx = spark.createDataFrame([(1, "x\t\t1.00,a:1;old:2"), (2, "y\t1.00,old:5;a:3"), (3, "x\t1.00,a:4")],
                                 "entry_id bigint, line string")
-    table = VersionedTable(spark, f"{scratch}/idx", S.INDEX_SCHEMA, ["term"])
-    table.commit(R.archived_index(idx), 0)
+    table = R.document_table(spark, f"{scratch}/idx")
+    R.replace_documents(table, R.archived_postings(idx))
     fresh = spark.createDataFrame([("x", "a", 7), ("z", "a", 1)], "term string, doc string, tf bigint")
-    R.upsert_index_postings(table, fresh)
-    first = sorted(map(tuple, table.read().collect()))
-    R.upsert_index_postings(table, fresh)
-    assert sorted(map(tuple, table.read().collect())) == first
-    got = {r[0]: [(p["doc"], p["tf"]) for p in r[4]] for r in first}
-    assert got == {"x": [("a", 7), ("old", 2)], "y": [("old", 5)], "z": [("a", 1)]}
-    assert table.read().filter(F.col("term") == "x").first()["total_tf"] == 9
+    for _ in range(2):      # the second time changes nothing
+        R.replace_documents(table, fresh)
+        got = {r.term: (r.total_tf, [(p.doc, p.tf) for p in r.postings]) for r in T.inverted_index(table.read()).collect()}
+        assert got == {"x": (9, [("a", 7), ("old", 2)]), "y": (5, [("old", 5)]), "z": (1, [("a", 1)])}

@@ -15,7 +15,7 @@ from weft.session import run_folder
 from weft.sources.tables import load_table
 from weft.streaming import jobs as S
 from weft.streaming import resumable as R
-from weft.streaming.tables import VersionedTable, stream_of_table
+from weft.streaming.tables import KeyedTable, stream_of_table
 
 
 def streaming_inverted_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +23,7 @@ def streaming_inverted_index(spark: SparkSession, folder: str) -> DataFrame:
     q = S.start_inverted_index(stream_of_table(spark, folder, "doc_lines"), load_table(spark, folder, "doc_files"),
                                f"{root}/index", f"{root}/checkpoint")
     q.awaitTermination()
-    return VersionedTable(spark, f"{root}/index", S.INDEX_SCHEMA, ["term"]).read()
+    return S.read_streamed_index(spark, f"{root}/index")
 
 
 def streaming_term_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,14 +46,14 @@ def streaming_adjacency_upsert(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream-adjacency")
     q = S.start_adjacency_upsert(stream_of_table(spark, folder, "edge_lines"), f"{root}/table", f"{root}/checkpoint")
     q.awaitTermination()
-    return VersionedTable(spark, f"{root}/table", S.ADJACENCY_SCHEMA, ["vertex"]).read()
+    return S.read_streamed_adjacency(spark, f"{root}/table")
 
 
 def streaming_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream-triangles")
     q = S.start_triangle_count(stream_of_table(spark, folder, "edge_lines"), f"{root}/state", f"{root}/checkpoint")
     q.awaitTermination()
-    return VersionedTable(spark, f"{root}/state/count", S.TRIANGLE_STATE_SCHEMA, []).read()
+    return KeyedTable(spark, f"{root}/state/count", S.TRIANGLE_STATE_SCHEMA, []).read()
 
 
 def streaming_edge_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def streaming_item_counts(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "stream-items")
     q = S.start_item_counts(stream_of_table(spark, folder, "txn_lines"), f"{root}/table", f"{root}/checkpoint")
     q.awaitTermination()
-    return VersionedTable(spark, f"{root}/table", S.ITEM_COUNT_SCHEMA, ["item"]).read()
+    return KeyedTable(spark, f"{root}/table", S.ITEM_COUNT_SCHEMA, ["item"]).read()
 
 
 def streaming_daily_basket_stats(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,7 @@ def streaming_daily_basket_stats(spark: SparkSession, folder: str) -> DataFrame:
     q = S.start_daily_basket_stats(stream_of_table(spark, folder, "txn_lines"), f"{root}/table",
                                    f"{root}/checkpoint")
     q.awaitTermination()
-    return VersionedTable(spark, f"{root}/table", S.DAILY_SCHEMA, ["store_id", "day"]).read()
+    return KeyedTable(spark, f"{root}/table", S.DAILY_SCHEMA, ["store_id", "day"]).read()
 
 
 def resume_index_build(spark: SparkSession, folder: str, batch_chars: int = 1 << 36) -> DataFrame:
@@ -92,9 +92,8 @@ def resumable_frequent_itemsets(spark: SparkSession, folder: str, min_support: f
 
 def upsert_index_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Archived index updated with the corpus' fresh per-document counts."""
-    table = VersionedTable(spark, run_folder(spark, "index-table"), S.INDEX_SCHEMA, ["term"])
-    table.commit(R.archived_index(load_table(spark, folder, "index_lines")), 0)
-    fresh = T.term_frequencies(T.corpus_lines(load_table(spark, folder, "doc_files"),
-                                              load_table(spark, folder, "doc_lines")))
-    R.upsert_index_postings(table, fresh)
-    return table.read()
+    table = R.document_table(spark, run_folder(spark, "index-table"))
+    R.replace_documents(table, R.archived_postings(load_table(spark, folder, "index_lines")))
+    R.replace_documents(table, T.term_frequencies(T.corpus_lines(load_table(spark, folder, "doc_files"),
+                                                                 load_table(spark, folder, "doc_lines"))))
+    return T.inverted_index(table.read())

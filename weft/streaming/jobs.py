@@ -4,7 +4,7 @@ Common pattern: re-delivered rows are dropped by a streaming
 ``dropDuplicates`` on their key (seen keys live in the state store, which a
 checkpoint makes durable; the RocksDB provider keeps large key sets off the
 heap), running aggregates are Spark's own streaming state in ``update`` mode,
-and every micro-batch is merged into a durable table under its batch id so a
+and every micro-batch is appended to a durable table under its batch id so a
 replayed batch changes nothing.
 
 Each ``start_*`` function takes a streaming DataFrame (file, Kafka or any
@@ -14,7 +14,7 @@ returns the started ``StreamingQuery``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,13 +22,14 @@ from weft.functions.baskets import basket_items, utc_date
 from weft.functions.text import doc_name, term_array
 from weft.operators import graph as G
 from weft.operators import text as T
-from weft.streaming.tables import BatchLog, VersionedTable
+from weft.streaming.tables import BatchLog, KeyedTable
 
 INDEX_SCHEMA = ("term string, total_tf bigint, doc_freq bigint, avg_tf double, "
                 "postings array<struct<doc:string,tf:bigint>>")
+POSTING_SCHEMA = "term string, doc string, tf bigint"
 TERM_TOTAL_SCHEMA = "term string, total_tf bigint"
 TERM_DOCUMENT_SCHEMA = "term string, doc_freq bigint"
-ADJACENCY_SCHEMA = "vertex string, neighbors array<string>, degree bigint, last_ts timestamp"
+NEIGHBOR_SCHEMA = "vertex string, neighbor string, last_ts timestamp"
 ITEM_COUNT_SCHEMA = "item string, baskets bigint, first_ts timestamp, last_ts timestamp"
 DAILY_SCHEMA = "store_id int, day date, baskets bigint, empty_baskets bigint, items bigint"
 TRIANGLE_STATE_SCHEMA = "triangles bigint, edges bigint, lines bigint"
@@ -43,31 +44,27 @@ def _start(df: DataFrame, handler, checkpoint: str, trigger: dict | None, mode:
 
 # ---------------------------------------------------------------- corpus
 
-def merge_postings(old_rows: DataFrame, increments: DataFrame) -> DataFrame:
-    """Index rows for the touched terms: old postings plus ``(term, doc, tf)`` increments."""
-    old_tf = old_rows.select("term", F.inline("postings"))
-    merged = old_tf.unionByName(increments).groupBy("term", "doc").agg(F.sum("tf").alias("tf"))
-    return T.inverted_index(merged)
+def postings_table(spark: SparkSession, root: str) -> KeyedTable:
+    """Counts per term and document; a batch adds to them."""
+    return KeyedTable(spark, root, POSTING_SCHEMA, ["term", "doc"], {"tf": F.sum})
 
 
 def start_inverted_index(lines: DataFrame, doc_files: DataFrame, table_root: str, checkpoint: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Keep a term-keyed index table current over a stream of corpus lines.
+    """Keep the postings of an index current over a stream of corpus lines.
 
-    A line id seen in an earlier batch adds nothing.  Each batch's term counts
-    are folded into the touched terms' postings; other terms are untouched.
+    A line id seen in an earlier batch adds nothing.  Each batch appends its
+    own term counts; ``read_streamed_index`` adds them up.
     """
-    table = VersionedTable(lines.sparkSession, table_root, INDEX_SCHEMA, ["term"])
+    table = postings_table(lines.sparkSession, table_root)
     files = doc_files.select("file_id", doc_name("file_name").alias("doc"))
     fresh = lines.dropDuplicates(["line_id"]).join(files, "file_id")
+    return _start(fresh, lambda batch, batch_id: table.append(T.term_frequencies(batch), batch_id), checkpoint, trigger)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        increments = T.term_frequencies(batch)
-        table.upsert(increments.select("term", "doc", "tf"), batch_id,
-                     combine=lambda old, inc: merge_postings(old, inc).select(
-                         "term", "total_tf", "doc_freq", "avg_tf", "postings"))
 
-    return _start(fresh, handle, checkpoint, trigger)
+def read_streamed_index(spark: SparkSession, table_root: str) -> DataFrame:
+    """The inverted index of all lines that ``start_inverted_index`` has taken in."""
+    return T.inverted_index(postings_table(spark, table_root).read())
 
 
 def start_term_stats(lines: DataFrame, doc_files: DataFrame, table_root: str, checkpoint: str,
@@ -76,25 +73,25 @@ def start_term_stats(lines: DataFrame, doc_files: DataFrame, table_root: str, ch
 
     Two queries with their own checkpoints.  One counts the terms of lines not
     seen before, the other the (term, document) pairs not seen before; each
-    upserts the terms it changed.  ``read_term_stats`` joins both tables.
+    appends the terms it changed.  ``read_term_stats`` joins both tables.
     """
     spark = lines.sparkSession
     files = doc_files.select("file_id", doc_name("file_name").alias("doc"))
-    totals = VersionedTable(spark, f"{table_root}/totals", TERM_TOTAL_SCHEMA, ["term"])
-    documents = VersionedTable(spark, f"{table_root}/documents", TERM_DOCUMENT_SCHEMA, ["term"])
+    totals = KeyedTable(spark, f"{table_root}/totals", TERM_TOTAL_SCHEMA, ["term"])
+    documents = KeyedTable(spark, f"{table_root}/documents", TERM_DOCUMENT_SCHEMA, ["term"])
     occurrences = (lines.dropDuplicates(["line_id"]).join(files, "file_id")
                    .select(F.explode(term_array("text")).alias("term"))
                    .groupBy("term").agg(F.count(F.lit(1)).alias("total_tf")))
     pairs = (lines.join(files, "file_id").select("doc", F.explode(F.array_distinct(term_array("text"))).alias("term"))
              .dropDuplicates(["term", "doc"]).groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")))
-    return (_start(occurrences, totals.upsert, f"{checkpoint}/totals", trigger, "update"),
-            _start(pairs, documents.upsert, f"{checkpoint}/documents", trigger, "update"))
+    return (_start(occurrences, totals.append, f"{checkpoint}/totals", trigger, "update"),
+            _start(pairs, documents.append, f"{checkpoint}/documents", trigger, "update"))
 
 
 def read_term_stats(spark: SparkSession, table_root: str) -> DataFrame:
     """Per term: total_tf, doc_freq and avg_tf of the lines that both queries of ``start_term_stats`` have taken in."""
-    totals = VersionedTable(spark, f"{table_root}/totals", TERM_TOTAL_SCHEMA, ["term"]).read()
-    documents = VersionedTable(spark, f"{table_root}/documents", TERM_DOCUMENT_SCHEMA, ["term"]).read()
+    totals = KeyedTable(spark, f"{table_root}/totals", TERM_TOTAL_SCHEMA, ["term"]).read()
+    documents = KeyedTable(spark, f"{table_root}/documents", TERM_DOCUMENT_SCHEMA, ["term"]).read()
     return totals.join(documents, "term").select("term", "total_tf", "doc_freq",
                                                  (F.col("total_tf") / F.col("doc_freq")).alias("avg_tf"))
 
@@ -123,32 +120,29 @@ def start_term_trends(lines: DataFrame, doc_files: DataFrame, out: str, checkpoi
 
 # ---------------------------------------------------------------- graph
 
+def neighbor_table(spark: SparkSession, root: str) -> KeyedTable:
+    """Each vertex with each of its neighbours and the last line that joined them."""
+    return KeyedTable(spark, root, NEIGHBOR_SCHEMA, ["vertex", "neighbor"], {"last_ts": F.max})
+
+
 def start_adjacency_upsert(edge_lines: DataFrame, table_root: str, checkpoint: str,
                            trigger: dict | None = None) -> StreamingQuery:
-    """Merge each batch's valid lines into a vertex-keyed neighbour table.
-
-    Set union and ``max`` make a replayed batch a no-op even before the
-    version check.
-    """
-    table = VersionedTable(edge_lines.sparkSession, table_root, ADJACENCY_SCHEMA, ["vertex"])
+    """Append each batch's valid lines to a table of neighbours, which ``read_streamed_adjacency`` turns into lists."""
+    table = neighbor_table(edge_lines.sparkSession, table_root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        p = G.parse_edge_lines(batch).filter("valid")
-        pairs = p.select(F.col("ingest_ts"), F.inline(F.array_distinct(F.array(
-            F.struct(F.col("src").alias("vertex"), F.col("dst").alias("nb")),
-            F.struct(F.col("dst").alias("vertex"), F.col("src").alias("nb"))))))
-        updates = pairs.groupBy("vertex").agg(F.collect_set("nb").alias("nbs"), F.max("ingest_ts").alias("ts"))
+        ends = [F.struct(F.col(x).alias("vertex"), F.col(y).alias("neighbor")) for x, y in (("src", "dst"), ("dst", "src"))]
+        table.append(G.parse_edge_lines(batch).filter("valid").select(
+            F.col("ingest_ts").alias("last_ts"), F.inline(F.array_distinct(F.array(*ends)))), batch_id)
 
-        def combine(old: DataFrame, upd: DataFrame) -> DataFrame:
-            j = upd.join(old, "vertex", "left")
-            neighbors = F.array_sort(F.array_union(F.coalesce("neighbors", F.array().cast("array<string>")), "nbs"))
-            return j.select("vertex", neighbors.alias("neighbors"),
-                            F.size(neighbors).cast("bigint").alias("degree"),
-                            F.greatest(F.col("last_ts"), F.col("ts")).alias("last_ts"))
+    return _start(edge_lines, handle, checkpoint, trigger)
 
-        table.upsert(updates, batch_id, combine)
 
-    return _start(edge_lines, handle, checkpoint, trigger)
+def read_streamed_adjacency(spark: SparkSession, table_root: str) -> DataFrame:
+    """``(vertex, neighbors, degree, last_ts)`` of all lines that ``start_adjacency_upsert`` has taken in."""
+    return (neighbor_table(spark, table_root).read().groupBy("vertex")
+            .agg(F.array_sort(F.collect_list("neighbor")).alias("neighbors"), F.count(F.lit(1)).alias("degree"),
+                 F.max("last_ts").alias("last_ts")))
 
 
 def start_triangle_count(edge_lines: DataFrame, root: str, checkpoint: str,
@@ -163,7 +157,7 @@ def start_triangle_count(edge_lines: DataFrame, root: str, checkpoint: str,
     spark = edge_lines.sparkSession
     edges = BatchLog(spark, f"{root}/edges", EDGE_SCHEMA)
     quarantine = BatchLog(spark, f"{root}/quarantine", "edge_id bigint, line string")
-    state = VersionedTable(spark, f"{root}/count", TRIANGLE_STATE_SCHEMA, [])
+    state = KeyedTable(spark, f"{root}/count", TRIANGLE_STATE_SCHEMA, [])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         if state.is_committed(batch_id):
@@ -178,7 +172,7 @@ def start_triangle_count(edge_lines: DataFrame, root: str, checkpoint: str,
         all_edges = edges.read()
         added = G.new_triangle_count(all_edges, fresh) if fresh.take(1) else 0
         row = [(int(tri0 + added), int(all_edges.count()), int(lines0 + batch.count()))]
-        state.commit(spark.createDataFrame(row, TRIANGLE_STATE_SCHEMA), batch_id)
+        state.append(spark.createDataFrame(row, TRIANGLE_STATE_SCHEMA), batch_id)
         batch.unpersist()
 
     return _start(edge_lines, handle, checkpoint, trigger)
@@ -214,17 +208,13 @@ def start_item_counts(txn_lines: DataFrame, table_root: str, checkpoint: str,
     """Running per-item basket counts and first / last till times.
 
     The aggregate is Spark's streaming state (``update`` mode); each batch
-    upserts the items it changed.
+    appends the items it changed.
     """
-    table = VersionedTable(txn_lines.sparkSession, table_root, ITEM_COUNT_SCHEMA, ["item"])
+    table = KeyedTable(txn_lines.sparkSession, table_root, ITEM_COUNT_SCHEMA, ["item"])
     counts = (_baskets(txn_lines).select(F.explode("items").alias("item"), "txn_ts")
               .groupBy("item").agg(F.count(F.lit(1)).alias("baskets"),
                                    F.min("txn_ts").alias("first_ts"), F.max("txn_ts").alias("last_ts")))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
-
-    return _start(counts, handle, checkpoint, trigger, mode="update")
+    return _start(counts, table.append, checkpoint, trigger, mode="update")
 
 
 def start_daily_basket_stats(txn_lines: DataFrame, table_root: str, checkpoint: str,
@@ -234,15 +224,11 @@ def start_daily_basket_stats(txn_lines: DataFrame, table_root: str, checkpoint:
     No watermark: a late basket updates its own day however late it comes.
     The state is one row per (shop, day), bounded by shops x days.
     """
-    table = VersionedTable(txn_lines.sparkSession, table_root, DAILY_SCHEMA, ["store_id", "day"])
+    table = KeyedTable(txn_lines.sparkSession, table_root, DAILY_SCHEMA, ["store_id", "day"])
     per = _baskets(txn_lines).select(
         "store_id", utc_date("txn_ts").alias("day"), F.size("items").alias("n"))
     stats = per.groupBy("store_id", "day").agg(
         F.count(F.lit(1)).alias("baskets"),
         F.sum(F.when(F.col("n") == 0, 1).otherwise(0)).cast("bigint").alias("empty_baskets"),
         F.sum("n").cast("bigint").alias("items"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, batch_id)
-
-    return _start(stats, handle, checkpoint, trigger, mode="update")
+    return _start(stats, table.append, checkpoint, trigger, mode="update")

@@ -14,11 +14,10 @@ from weft.functions.text import doc_name
 from weft.operators import itemsets as I
 from weft.operators import text as T
 from weft.operators.ordering import with_global_position
-from weft.session import Scratch
 from weft.sinks import fs
 from weft.sources import text as sources
 from weft.streaming.jobs import INDEX_SCHEMA
-from weft.streaming.tables import BatchLog, VersionedTable
+from weft.streaming.tables import BatchLog, KeyedTable
 
 TF_SCHEMA = "term string, doc string, tf bigint"
 
@@ -115,26 +114,24 @@ def resumable_frequent_itemsets(baskets: DataFrame, min_support: float, root: st
     return spark.read.schema(schema).parquet(published)
 
 
-def archived_index(index_lines: DataFrame) -> DataFrame:
-    """Good archived entries combined per term, summing a doc's counts across lines."""
+def archived_postings(index_lines: DataFrame) -> DataFrame:
+    """``(term, doc, tf)`` of the good archived entries, summing a document's counts across lines."""
     entries = sources.index_entries(sources.parse_index_lines(index_lines))
-    tf = entries.select("term", F.inline("postings")).groupBy("term", "doc").agg(F.sum("tf").alias("tf"))
-    return T.inverted_index(tf)
+    return entries.select("term", F.inline("postings")).groupBy("term", "doc").agg(F.sum("tf").alias("tf"))
 
 
-def upsert_index_postings(table: VersionedTable, fresh_tf: DataFrame) -> int:
-    """Replace every re-indexed document's postings with its fresh counts.
+def document_table(spark: SparkSession, root: str) -> KeyedTable:
+    """Postings by document: indexing a document again replaces all its postings."""
+    return KeyedTable(spark, root, TF_SCHEMA, ["doc"])
 
-    ``fresh_tf`` holds ``(term, doc, tf)`` for the re-indexed documents.  The
-    merge is a new version of ``table``; applying the same source twice
-    yields the same index.  Returns the committed version.
+
+def replace_documents(table: KeyedTable, fresh_tf: DataFrame) -> int:
+    """Take in freshly indexed documents, given as ``(term, doc, tf)``; their old postings no longer count.
+
+    Writes the fresh postings only.  Taking in the same documents twice gives
+    the same index.  Returns the committed version.
     """
-    scratch = Scratch(fresh_tf.sparkSession, "fresh-counts")
-    fresh_tf = scratch.store(fresh_tf.select("term", "doc", "tf"))
-    old = table.read().select("term", F.inline("postings"))
-    kept = old.join(fresh_tf.select("doc").distinct(), "doc", "left_anti")
-    merged = T.inverted_index(kept.unionByName(fresh_tf))
-    version = (table.latest() or 0) + 1
-    table.commit(merged.select("term", "total_tf", "doc_freq", "avg_tf", "postings"), version)
-    scratch.drop_all_but()
+    latest = table.latest()
+    version = 0 if latest is None else latest + 1
+    table.append(fresh_tf, version)
     return version

@@ -1,12 +1,14 @@
 """Durable tables for incremental jobs, built from plain parquet folders.
 
-``VersionedTable`` is a keyed table updated in place.  Its rows are dealt to
-buckets by a hash of the key; an update writes the buckets it touches to a new
-folder and then a commit file that lists the folder of every bucket.  Readers
-see only the newest committed version, and a version that is already committed
-(a replayed micro-batch) is skipped, so updates are exactly-once per version
-number.  Buckets that two later versions no longer use are deleted by the run
-that wrote them.
+``KeyedTable`` is a keyed table kept as a log.  An update appends a part with
+the changed rows and then a commit file that lists all parts; readers merge the
+parts of the newest commit.  When the last few parts are of one level, they are
+merged into a part of the next level.  So an update writes in proportion to its
+own size, a row is written again once per level, and the number of parts grows
+with the logarithm of the number of updates.  A version that is already
+committed (a replayed micro-batch) is skipped, so updates are exactly-once per
+version number.  Parts that no later version uses are deleted by the run that
+wrote them; what an earlier run wrote stays.
 
 ``BatchLog`` is an append-only table of per-batch parts with one commit
 marker each: a batch is either wholly present or absent.
@@ -16,14 +18,16 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weft.sinks import fs
 
 _COMMITS = "_commits"
+_VERSION, _KEY = "_version", "_key"      # columns of stored rows, not of the table
 
 
 def _name(n: int) -> str:
@@ -39,97 +43,82 @@ def _run_through(batch: DataFrame) -> None:
     batch.write.format("noop").mode("overwrite").save()
 
 
-class VersionedTable:
-    """A keyed parquet table replaced bucket by bucket (see module notes).
+class KeyedTable:
+    """A keyed parquet table that takes in changes by appending them (see module notes).
 
-    ``buckets`` must stay the same for the life of a table; choose it so that
-    one bucket of the finished table is a comfortable unit to rewrite.
+    Rows of a newer commit replace all rows that older ones have for the same
+    ``keys``.  With ``combine``, an aggregate per other column, rows of a key
+    are combined instead, for instance ``{"tf": F.sum}``.  Without keys every
+    commit replaces the whole table.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str], buckets: int = 16):
+    def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str],
+                 combine: dict[str, Callable[[str], Column]] | None = None, fan: int = 8):
         self.spark, self.root, self.schema, self.keys = spark, root.rstrip("/"), schema, list(keys)
-        self.buckets = buckets
+        self.combine, self.fan = combine, fan
+        self.columns = StructType.fromDDL(schema).names
         self._written: set[str] = set()
         self._outdated: list[str] = []
 
-    def versions(self) -> list[int]:
-        return [int(n) for n in fs.list_names(self.spark, f"{self.root}/{_COMMITS}") if n.isdigit()]
-
     def latest(self) -> int | None:
-        v = self.versions()
-        return max(v) if v else None
+        """The newest committed version."""
+        versions = [int(n) for n in fs.list_names(self.spark, f"{self.root}/{_COMMITS}") if n.isdigit()]
+        return max(versions, default=None)
 
     def is_committed(self, version: int) -> bool:
         return fs.exists(self.spark, f"{self.root}/{_COMMITS}/{_name(version)}")
 
-    def parts(self) -> dict[int, str]:
-        """Folder of each bucket in the newest committed version, relative to the table."""
+    def parts(self) -> list[tuple[str, int]]:
+        """Folder and level of each part of the newest committed version, oldest first."""
         version = self.latest()
         if version is None:
-            return {}
-        listed = json.loads(fs.read_text(self.spark, f"{self.root}/{_COMMITS}/{_name(version)}"))
-        return {int(bucket): part for bucket, part in listed.items()}
-
-    def _load(self, parts: Iterable[str]) -> DataFrame:
-        paths = [f"{self.root}/{part}" for part in parts]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+            return []
+        return [tuple(part) for part in json.loads(fs.read_text(self.spark, f"{self.root}/{_COMMITS}/{_name(version)}"))]
+
+    def _merged(self, parts: Sequence[tuple[str, int]]) -> DataFrame:
+        """The rows that count among those of some neighbouring parts, with the version they came with."""
+        rows = self.spark.read.schema(f"{self.schema}, {_VERSION} bigint").parquet(*[f"{self.root}/{folder}" for folder, _ in parts])
+        if len(parts) == 1:
+            return rows
+        if self.combine:
+            return rows.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION), *[f(c).alias(c) for c, f in self.combine.items()])
+        # As a struct, so that a key with a null part matches too.
+        keyed = rows.withColumn(_KEY, F.struct(*self.keys) if self.keys else F.lit(0))
+        newest = keyed.groupBy(_KEY).agg(F.max(_VERSION).alias(_VERSION))
+        return keyed.join(newest, [_KEY, _VERSION], "left_semi").drop(_KEY)
 
     def read(self) -> DataFrame:
         """The newest committed version; readable until two more versions are committed."""
-        return self._load(self.parts().values())
-
-    def _bucket(self) -> Column:
-        key = F.xxhash64(*self.keys) if self.keys else F.lit(0)
-        return F.pmod(key, F.lit(self.buckets)).cast("int").alias("bucket")
+        parts = self.parts()
+        return self._merged(parts).select(*self.columns) if parts else self.spark.createDataFrame([], self.schema)
 
-    def _publish(self, rows: DataFrame, version: int, unchanged: dict[int, str]) -> None:
-        before = self.parts()
+    def _write(self, rows: DataFrame, version: int) -> str:
         # A fresh folder per attempt: what a stopped attempt left is never read.
-        folder = f"version-{_name(version)}-{uuid.uuid4().hex[:8]}"
-        (rows.select("*", self._bucket()).hint("rebalance", F.col("bucket"))
-         .write.partitionBy("bucket").parquet(f"{self.root}/{folder}"))
-        fresh = {int(n.split("=")[1]): f"{folder}/{n}" for n in fs.list_names(self.spark, f"{self.root}/{folder}")
-                 if n.startswith("bucket=")}
-        self._written.update(fresh.values())
-        after = unchanged | fresh
-        fs.write_text(self.spark, f"{self.root}/{_COMMITS}/{_name(version)}", json.dumps(after))
-        for part in self._outdated:
-            fs.delete(self.spark, f"{self.root}/{part}")
-        self._outdated = [part for bucket, part in before.items() if after.get(bucket) != part and part in self._written]
-
-    def commit(self, df: DataFrame, version: int) -> bool:
-        """Make ``df`` the whole table as of ``version``; False (and no write) when already committed."""
-        if self.is_committed(version):
-            return False
-        self._publish(df, version, {})
-        return True
+        folder = f"part-{_name(version)}-{uuid.uuid4().hex[:8]}"
+        rows.write.parquet(f"{self.root}/{folder}")
+        self._written.add(folder)
+        return folder
 
-    def upsert(self, updates: DataFrame, version: int,
-               combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> bool:
-        """New version = old rows whose key is not updated + ``combine(old, updates)``.
+    def append(self, changes: DataFrame, version: int) -> bool:
+        """Commit ``changes`` as ``version``; False (and no write) when that version is already committed.
 
-        Without ``combine`` the update rows replace the old ones.  Only the
-        buckets that hold an updated key are read and written.
+        Versions grow from commit to commit.  Writes the changes only, but for
+        every ``fan``-th commit, which merges what the last ones wrote.
         """
         if self.is_committed(version):
-            _run_through(updates)
+            _run_through(changes)
             return False
-        updates = updates.persist()
-        try:
-            touched = {r.bucket for r in updates.select(self._bucket()).distinct().collect()}
-            parts = self.parts()
-            old = self._load(part for bucket, part in parts.items() if bucket in touched)
-            # As a struct, so that a key with a null part matches too.
-            key = F.struct(*self.keys).alias("key")
-            changed, keyed = updates.select(key).distinct(), old.select("*", key)
-            kept = keyed.join(changed, "key", "left_anti").drop("key")
-            fresh = combine(keyed.join(changed, "key", "left_semi").drop("key"), updates) if combine else updates
-            self._publish(kept.unionByName(fresh.select(*old.columns)), version,
-                          {bucket: part for bucket, part in parts.items() if bucket not in touched})
-        finally:
-            updates.unpersist()
+        if self.combine:
+            changes = changes.groupBy(*self.keys).agg(*[f(c).alias(c) for c, f in self.combine.items()])
+        before = self.parts()
+        changes = changes.select(*self.columns, F.lit(version).cast("bigint").alias(_VERSION))
+        parts = [*before, (self._write(changes, version), 0)]
+        while len(last := parts[-self.fan:]) == self.fan and len({level for _, level in last}) == 1:
+            parts[-self.fan:] = [(self._write(self._merged(last), version), last[0][1] + 1)]
+        fs.write_text(self.spark, f"{self.root}/{_COMMITS}/{_name(version)}", json.dumps(parts))
+        for folder in self._outdated:
+            fs.delete(self.spark, f"{self.root}/{folder}")
+        self._outdated = [folder for folder, _ in before if folder in self._written and folder not in dict(parts)]
         return True
 
 
