@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.llm.caches import Memo
+from weft.session import materialize
 
 BUCKETS = 1 << 19            # hash buckets of the word and stem counts, the same at every corpus size
 PRIOR = 4.0                  # documents that a prior is worth
 CAUTION = 1.5                # standard deviations taken from a toxic count
 DRIFT = 0.5                  # taken from every word's evidence, so that clean text drifts down
-CALIBRATION_ROWS = 20_000    # at most this many labelled documents calibrate the scores
+TRAINING_ROWS = 40_000       # at most this many labelled documents teach the model, a quarter of them its calibration
 _OUTER = ".,;:!?\"'()[]{}<>*_-&$%#|/\\"
 
 
@@ -133,17 +134,20 @@ def _scan(text: str, memo: Memo) -> tuple[int, list[tuple[int, int, float]]]:
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   calibration_rows: int = CALIBRATION_ROWS) -> ToxicityModel:
-    """Learn from every labelled document; ``labels`` holds the id and ``toxic`` (0 or 1).
+                   training_rows: int = TRAINING_ROWS) -> ToxicityModel:
+    """Learn from labelled documents; ``labels`` holds the id and ``toxic`` (0 or 1).
 
-    A quarter of the documents, told by a hash of the id, calibrate the scores
-    (at most ``calibration_rows`` of them); all others are counted.  Rows
-    without an id, text or label teach nothing.  Without both kinds of label
-    the model gives every text a low score.
+    At most ``training_rows`` labels are taken, picked by a hash of the id.  A
+    quarter of their documents calibrates the scores; all others are counted.
+    Rows without an id, text or label teach nothing.  Without both kinds of
+    label the model gives every text a low score.
     """
-    marks = labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)")
+    marks = materialize(
+        labels.select(F.col(id_col).alias("id"), F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)")
+        .dropna().orderBy(F.xxhash64("id"), "toxic").limit(training_rows), "toxic-labels")
+    # The labels are bounded by training_rows, so they go to the texts and no text is moved.
     known = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("body")).dropna()
-             .join(marks, "id").withColumn("part", F.pmod(F.xxhash64("id"), F.lit(4))))
+             .join(F.broadcast(marks), "id").withColumn("part", F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(4))))
     counts = (known.filter("part > 0").select("body", "toxic")
               .mapInPandas(_count, "bucket long, clean long, toxic long")
               .groupBy("bucket").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas())
@@ -161,11 +165,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
             yield pd.DataFrame({"n": [n for n, _ in rows], "scores": [[s for *_, s in found] for _, found in rows],
                                 "toxic": batch["toxic"]})
 
-    # A small set of labels is used whole; a sort by hash picks the bounded sample of a large one.
-    sample = (known.filter("part = 0").select("id", "body", "toxic")
-              .orderBy(F.xxhash64(F.lit(1), "id")).limit(calibration_rows)
-              if marks.count() > 4 * calibration_rows else known.filter("part = 0"))
-    scanned = sample.select("body", "toxic").mapInPandas(scan, "n long, scores array<double>, toxic int").toPandas()
+    scanned = known.filter("part = 0").select("body", "toxic").mapInPandas(scan, "n long, scores array<double>, toxic int").toPandas()
     model.calibrate([(n, [(0, 0, s) for s in scores], y)
                      for n, scores, y in zip(scanned["n"], scanned["scores"], scanned["toxic"])])
     shared.unpersist()
