@@ -105,7 +105,9 @@ def test_common_license_wordings(spark):
     assert all((r.score > 0) == bool(r.labels) for r in rows)
 
 
-def test_shingle_components_equal_a_pairwise_comparison(spark):
+@pytest.mark.parametrize("members", [shingle_join.TILE_MEMBERS, 5])
+def test_shingle_links_equal_a_pairwise_comparison(spark, monkeypatch, members):
+    monkeypatch.setattr(shingle_join, "TILE_MEMBERS", members)
     rng, texts = random.Random(4), [None, "", "one two", "ONE  two", "one"]
     for base in range(6):
         w = prose(base, rng.choice([5, 30, 200])).split()
@@ -119,13 +121,15 @@ def test_shingle_components_equal_a_pairwise_comparison(spark):
         w = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
         sets.append({tuple(w[j:j + 4]) for j in range(max(1, len(w) - 3))} if w else set())
     root = list(range(len(texts)))
+    links = [0] * len(texts)
     for i, j in combinations(range(len(texts)), 2):
-        if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) and root[i] != root[j]:
+        if sets[i] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            links[i], links[j] = links[i] + 1, links[j] + 1
             low, high = sorted((root[i], root[j]))
             root = [low if r == high else r for r in root]
     found = shingle_join.join_documents(spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOC)).collect()
-    assert sorted((r.doc_id, r.n_shingles, r.component_id) for r in found) == [
-        (i, len(sets[i]), root[i]) for i in range(len(texts))]
+    assert sorted((r.doc_id, r.n_shingles, r.component_id, r.n_links) for r in found) == [
+        (i, len(sets[i]), root[i], links[i]) for i in range(len(texts))]
 
 
 def test_linked_sets_share_a_block_key():
@@ -151,6 +155,19 @@ def test_linked_sets_share_a_block_key_at_any_similarity():
                                       shingle_join.block_keys(np.unique(b), similarity)).size
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_unrelated_sets_share_no_key_and_pass_no_sketch(similarity):
+    rng, seen = np.random.default_rng(25), set()
+    for size in [1, 2, 3, 5, 10, 20, 60, 300, 1000, 2300, 3600, 9000, 20_000]:
+        sets = [np.unique(rng.integers(0, 2 ** 63, size + int(rng.integers(0, 1 + size // 10)), dtype=np.uint64)) for _ in range(12)]
+        for s in sets:
+            keys = set(shingle_join.block_keys(s, similarity).tolist())
+            assert not keys & seen
+            seen |= keys
+        sizes, sketches = np.array([len(s) for s in sets]), [shingle_join.short_sketch(s) for s in sets]
+        assert size < 20 or not list(shingle_join._near_pairs(sizes, sketches, shingle_join._exact(similarity)))
+
+
 def test_the_pipeline_drops_copies_with_one_passage_replaced(spark):
     import corpus_pipeline
     text = [f"word{i}" for i in range(200)]
