@@ -49,13 +49,14 @@ class PieceTransducer:
         self.unknown = proto.trainer_spec.unk_id
         # As in the library: ten more than the worst piece.
         self.fallback_weight = max((w for _, w in self.weight.values()), default=0.0) + 10
-        self.longest = max(map(len, self.weight), default=1)
-        # Beginnings of pieces: the lexicon is searched only as far as some piece goes on.
-        self.starts = {p[:n] for p in self.weight for n in range(1, len(p) + 1)}
+        # Every beginning of a piece, and whether it is one: the search goes on only as far as some piece does.
+        self.lexicon = dict.fromkeys((p[:n] for p in self.weight for n in range(1, len(p))), False) | dict.fromkeys(self.weight, True)
         # Where no piece holds a blank after another character, words are encoded on their own.
         apart = not any(re.search(f"[^{_BLANK}]{_BLANK}", p) for p in self.weight)
         self.chunks = re.compile(f"{_BLANK}+[^{_BLANK}]*|[^{_BLANK}]+" if apart else "(?s).+")
-        self.junctions: dict[tuple[str, str], bool] = {}
+        self.junctions = Memo(lambda pair: self._allowed(*pair), 1_000_000)
+        self.edges: tuple[dict, dict] = {}, {}
+        self.codes = Memo(lambda piece: array("i", self._ids(piece)).tobytes())
         self.memo = Memo(self._path)
 
     def normalize(self, text: str) -> str:
@@ -65,25 +66,60 @@ class PieceTransducer:
             text = " " + text
         return text.replace(" ", _BLANK) if self.spec.escape_whitespaces else text
 
-    def _merged(self, text: str) -> list[str]:
-        """The BPE merges of a short text: best score first, leftmost on ties."""
+    def _merged(self, text: str, least: int = 1) -> list[str]:
+        """The BPE merges of a short text until ``least`` parts are left: best score first, leftmost on ties."""
         parts = list(text)
-        while True:
+        while len(parts) > least:
             pairs = [(self.weight[parts[i] + parts[i + 1]][1], i) for i in range(len(parts) - 1)
                      if parts[i] + parts[i + 1] in self.weight]
             if not pairs:
-                return parts
+                break
             _, i = min(pairs)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return parts
+
+    def _edge(self, piece: str, side: int) -> list[tuple[float, str]] | None:
+        """What stood at one end of a piece (0 left, 1 right) before each merge there, latest first.
+
+        Every entry has the weight of the merge that ended it.  None for a piece
+        that merges don't make, or not in the order of their weights.
+        """
+        known = self.edges[side].get(piece, 0)
+        if known == 0:
+            known = []
+            if len(piece) > 1:
+                halves = self._merged(piece, 2)
+                inner = [self._edge(half, side) for half in halves] if len(halves) == 2 else [None]
+                weight = self.weight[piece][1]
+                if None in inner or any(self.weight[half][1] > weight for half in halves if len(half) > 1):
+                    known = None
+                else:
+                    known = [(weight, halves[side]), *inner[side]]
+            self.edges[side][piece] = known
+        return known
 
     def _allowed(self, left: str, right: str) -> bool:
-        known = self.junctions.get((left, right))
-        if known is None:
-            if len(self.junctions) > 1_000_000:
-                self.junctions.clear()
-            known = self._merged(left + right) == ([left, right] if left else [right])
-            self.junctions[left, right] = known
-        return known
+        """Whether the merges of both pieces together never cross the junction.
+
+        Goes back through the merges at the junction.  What met there would
+        have merged if that merge came before the one that really followed; of
+        equal merges the one further left comes first.
+        """
+        ends, begins = self._edge(left, 1), self._edge(right, 0)
+        if ends is None or begins is None:
+            return self._merged(left + right) == ([left, right] if left else [right])
+        weight, i, j, following = self.weight, 0, 0, (float("inf"), 0)
+        while left:
+            crossing = weight.get(left + right)
+            if crossing and (crossing[1], 1) < following:
+                return False
+            if i < len(ends) and (j == len(begins) or ends[i][0] > begins[j][0]):
+                following, left, i = (ends[i][0], 0), ends[i][1], i + 1
+            elif j < len(begins):
+                following, right, j = (begins[j][0], 2), begins[j][1], j + 1
+            else:
+                break
+        return True
 
     def _ids(self, piece: str) -> list[int]:
         if piece in self.weight:
@@ -92,35 +128,37 @@ class PieceTransducer:
 
     def _arcs(self, text: str, i: int) -> list[str]:
         """Pieces that can start at position i, shortest first; a character without a piece falls back to bytes."""
-        weight, starts, arcs = self.weight, self.starts, []
-        for j in range(i + 1, min(i + self.longest, len(text)) + 1):
-            piece = text[i:j]
-            if piece not in starts:
-                break
-            if piece in weight:
+        lexicon, arcs = self.lexicon, []
+        for j in range(i + 1, len(text) + 1):
+            whole = lexicon.get(piece := text[i:j])
+            if whole:
                 arcs.append(piece)
-        return arcs if text[i] in weight else [text[i], *arcs]
+            elif whole is None:
+                break
+        return arcs if text[i] in self.weight else [text[i], *arcs]
 
     def _allowed_path(self, text: str) -> list[str]:
         """The path without a forbidden junction: all its weights are 0, so the first one found is the shortest."""
-        junctions, dead, i = self.junctions, set(), 0
-        pieces, options = [""], [self._arcs(text, 0)]
-        while i < len(text):
-            if options[-1]:
-                piece, last = options[-1].pop(), pieces[-1]
-                fits = junctions.get((last, piece))
-                if fits is None:
-                    fits = self._allowed(last, piece)
-                if fits and (i + len(piece), piece) not in dead:
-                    i += len(piece)
-                    pieces.append(piece)
-                    options.append(self._arcs(text, i) if i < len(text) else [])
-            else:
-                options.pop()
-                piece = pieces.pop()
-                dead.add((i, piece))
-                i -= len(piece)
-        return pieces[1:]
+        junctions, arcs, dead, i, end = self.junctions, self._arcs, set(), 0, len(text)
+        pieces, options, last = [], [], ""
+        while i < end:
+            here = arcs(text, i)
+            while True:
+                while here:
+                    piece = here.pop()
+                    if junctions[last, piece] and not (dead and (i, piece) in dead):
+                        break
+                else:       # nothing fits behind the last piece: go back and try a shorter one
+                    piece, here = pieces.pop(), options.pop()
+                    i -= len(piece)
+                    last = pieces[-1] if pieces else ""
+                    dead.add((i, piece))
+                    continue
+                break
+            pieces.append(piece)
+            options.append(here)
+            i, last = i + len(piece), piece
+        return pieces
 
     def _lightest_path(self, text: str) -> list[str]:
         """The path of least total weight, position by position."""
@@ -139,7 +177,7 @@ class PieceTransducer:
     def _path(self, text: str) -> bytes:
         """Piece ids of the shortest path, as 32-bit integers."""
         pieces = self._allowed_path(text) if self.kind == _BPE else self._lightest_path(text)
-        return array("i", [i for piece in pieces for i in self._ids(piece)]).tobytes()
+        return b"".join(map(self.codes.__getitem__, pieces))
 
     def encode(self, text: str) -> np.ndarray:
         return np.frombuffer(b"".join(map(self.memo.__getitem__, self.chunks.findall(self.normalize(text)))), np.int32)
