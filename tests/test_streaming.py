@@ -236,3 +236,39 @@ def test_documents_indexed_again_lose_their_old_postings(spark, scratch):
         R.replace_documents(table, fresh)
         got = {r.term: (r.total_tf, [(p.doc, p.tf) for p in r.postings]) for r in T.inverted_index(table.read()).collect()}
         assert got == {"x": (9, [("a", 7), ("old", 2)]), "y": (5, [("old", 5)]), "z": (1, [("a", 1)])}
+
+
+def test_recent_pairs_across_batches_and_a_restart(spark, scratch):
+    """Old baskets leave the table, late ones count by their till time, copies count once."""
+    rows = [(i, 1, line, ts(1 + i // 2, i % 24)) for i, line in enumerate(["a b", "b c a", "", None, "a c", "a b b"] * 9)]
+    parts = [[r] for r in rows[:20]] + [rows[10:40], [rows[3], (900, 1, "x y", ts(1)), (901, 1, "x y", ts(24))], rows[40:]]
+    src = write_parts(spark, f"{scratch}/txn", parts[:12], TXN_SCHEMA)
+    table, cp = f"{scratch}/recent", f"{scratch}/cp"
+    S.start_recent_baskets(stream(spark, src, TXN_SCHEMA), table, cp, days=5).awaitTermination()
+    for i, part in enumerate(parts[12:], 12):
+        write_parts(spark, f"{scratch}/more{i}", [part], TXN_SCHEMA)
+        os.rename(f"{scratch}/more{i}/part0", f"{src}/part{i}")
+    S.start_recent_baskets(stream(spark, src, TXN_SCHEMA), table, cp, days=5).awaitTermination()
+    newest = max(r[3] for r in rows)
+    window = {r[0]: set((r[2] or "").split()) for r in [*rows, (901, 1, "x y", ts(24))] if r[3] > newest - dt.timedelta(days=5)}
+    want = {}
+    for items in window.values():
+        for pair in {(a, b) for a in items for b in items if a < b}:
+            want[pair] = want.get(pair, 0) + 1
+    got = S.read_recent_pairs(spark, table, 5, 0.1).collect()
+    assert {(r.item_a, r.item_b): r.freq for r in got} == {p: n for p, n in want.items() if n >= len(window) / 10}
+    assert all(abs(r.support - r.freq / len(window)) < 1e-12 for r in got)
+    assert S.recent_baskets(spark, table, 5).read().count() < len(rows)
+
+
+def test_growing_an_index_stops_and_goes_on(spark, scratch):
+    lines = spark.createDataFrame([(1, 1, 1, "x y x", ts(5)), (2, 2, 1, "y", ts(31, 23)), (3, 1, 2, "x z", dt.datetime(2025, 3, 1)),
+                                   (3, 1, 2, "x z", dt.datetime(2025, 3, 1)), (4, 2, 2, None, dt.datetime(2025, 4, 9)),
+                                   (5, 8, 1, "unknown file", ts(1))], LINE_SCHEMA)
+    root = f"{scratch}/grow"
+    assert R.grow_index(doc_files(spark), lines, root, stop_after=1).count() == 1
+    got = sorted(tuple(r) for r in R.grow_index(doc_files(spark), lines, root).collect())
+    assert got == [(dt.date(2025, 1, 1), 2, 2, 3, 0, 2, 3), (dt.date(2025, 3, 1), 1, 1, 1, 1, 3, 4), (dt.date(2025, 4, 1), 1, 0, 0, 0, 3, 4)]
+    index = T.inverted_index(S.postings_table(spark, f"{root}/postings").read())
+    want = T.inverted_index(T.term_frequencies(T.corpus_lines(doc_files(spark), lines)))
+    assert sorted(map(tuple, index.collect())) == sorted(map(tuple, want.collect()))

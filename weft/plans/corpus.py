@@ -14,6 +14,7 @@ from weft.functions.text import term_array
 from weft.operators import phrases as P
 from weft.operators import search
 from weft.operators import text as T
+from weft.operators import trends
 from weft.session import run_folder
 from weft.sources.tables import load_table
 
@@ -100,6 +101,13 @@ def phrase_search(spark: SparkSession, folder: str, phrases: Sequence[str] = ("
     return P.search_phrases(P.read_positional_index(spark, path), phrases)
 
 
+def term_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a term arrived unusually often."""
+    lines = T.corpus_lines(load_table(spark, folder, "doc_files"), load_table(spark, folder, "doc_lines"),
+                           ("line_id", "file_id", "text", "ingest_ts"))
+    return trends.term_bursts(lines)
+
+
 def approx_vocabulary_size(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct-term estimate per collection and for '*' (all).
 

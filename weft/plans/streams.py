@@ -97,3 +97,17 @@ def upsert_index_postings(spark: SparkSession, folder: str) -> DataFrame:
     R.replace_documents(table, T.term_frequencies(T.corpus_lines(load_table(spark, folder, "doc_files"),
                                                                  load_table(spark, folder, "doc_lines"))))
     return T.inverted_index(table.read())
+
+
+def streaming_recent_item_pairs(spark: SparkSession, folder: str, days: int = 30, min_support: float = 0.01) -> DataFrame:
+    """Items often bought together during the last days, kept current while baskets stream in."""
+    root = run_folder(spark, "stream-pairs")
+    q = S.start_recent_baskets(stream_of_table(spark, folder, "txn_lines"), f"{root}/baskets", f"{root}/checkpoint", days)
+    q.awaitTermination()
+    return S.read_recent_pairs(spark, f"{root}/baskets", days, min_support)
+
+
+def incremental_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What each month of arrivals adds to the stored index."""
+    return R.grow_index(load_table(spark, folder, "doc_files"), load_table(spark, folder, "doc_lines"),
+                        run_folder(spark, "growing-index"))

@@ -18,10 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weft.functions.baskets import basket_items, utc_date
+from weft.functions.baskets import basket_items, exact_min_count, utc_date
 from weft.functions.text import doc_name, term_array
 from weft.operators import graph as G
+from weft.operators import itemsets as I
 from weft.operators import text as T
+from weft.session import materialize
 from weft.streaming.tables import BatchLog, KeyedTable
 
 INDEX_SCHEMA = ("term string, total_tf bigint, doc_freq bigint, avg_tf double, "
@@ -34,6 +36,7 @@ ITEM_COUNT_SCHEMA = "item string, baskets bigint, first_ts timestamp, last_ts ti
 DAILY_SCHEMA = "store_id int, day date, baskets bigint, empty_baskets bigint, items bigint"
 TRIANGLE_STATE_SCHEMA = "triangles bigint, edges bigint, lines bigint"
 EDGE_SCHEMA = "lo string, hi string"
+BASKET_SCHEMA = "txn_id bigint, txn_ts timestamp, items array<string>"
 QUARANTINE_SCHEMA = "edge_id bigint, line string, source_file string, ingest_ts timestamp"
 
 
@@ -232,3 +235,32 @@ def start_daily_basket_stats(txn_lines: DataFrame, table_root: str, checkpoint:
         F.sum(F.when(F.col("n") == 0, 1).otherwise(0)).cast("bigint").alias("empty_baskets"),
         F.sum("n").cast("bigint").alias("items"))
     return _start(stats, table.append, checkpoint, trigger, mode="update")
+
+
+def _of_last_days(days: int, baskets: DataFrame) -> DataFrame:
+    """The baskets of the last ``days`` times 24 hours before the newest one."""
+    newest = baskets.select(F.max("txn_ts")).scalar()
+    return baskets.filter(F.col("txn_ts") > newest - F.make_dt_interval(hours=F.lit(24 * days)))
+
+
+def recent_baskets(spark: SparkSession, root: str, days: int) -> KeyedTable:
+    """Baskets that forget those too old for the window; a copy replaces its equal."""
+    return KeyedTable(spark, root, BASKET_SCHEMA, ["txn_id"], keep=lambda rows: _of_last_days(days, rows))
+
+
+def start_recent_baskets(txn_lines: DataFrame, table_root: str, checkpoint: str, days: int = 30,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Keep the baskets of the last ``days`` days at hand; ``read_recent_pairs`` counts their item pairs.
+
+    A basket belongs to the window by its till time, however late it arrives.
+    """
+    table = recent_baskets(txn_lines.sparkSession, table_root, days)
+    rows = txn_lines.select("txn_id", "txn_ts", basket_items("line").alias("items"))
+    return _start(rows, lambda batch, batch_id: table.append(batch.distinct(), batch_id), checkpoint, trigger)
+
+
+def read_recent_pairs(spark: SparkSession, table_root: str, days: int = 30, min_support: float = 0.01) -> DataFrame:
+    """``(item_a, item_b, freq, support)``: pairs that enough baskets of the last ``days`` days hold."""
+    exact_min_count(min_support, 0)
+    baskets = _of_last_days(days, materialize(recent_baskets(spark, table_root, days).read(), "recent-baskets"))
+    return I.item_pair_support(baskets).filter(F.col("freq") >= max(1, exact_min_count(min_support, baskets.count())))

@@ -10,16 +10,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weft.functions.baskets import utc_date
 from weft.functions.text import doc_name
 from weft.operators import itemsets as I
 from weft.operators import text as T
 from weft.operators.ordering import with_global_position
+from weft.session import Scratch
 from weft.sinks import fs
 from weft.sources import text as sources
-from weft.streaming.jobs import INDEX_SCHEMA
+from weft.streaming.jobs import INDEX_SCHEMA, postings_table
 from weft.streaming.tables import BatchLog, KeyedTable
 
 TF_SCHEMA = "term string, doc string, tf bigint"
+GROWTH_SCHEMA = ("month date, lines bigint, new_terms bigint, new_postings bigint, grown_postings bigint, "
+                 "terms bigint, postings bigint")
 
 
 class Stopped(Exception):
@@ -135,3 +139,43 @@ def replace_documents(table: KeyedTable, fresh_tf: DataFrame) -> int:
     version = 0 if latest is None else latest + 1
     table.append(fresh_tf, version)
     return version
+
+
+def grow_index(doc_files: DataFrame, doc_lines: DataFrame, root: str, stop_after: int | None = None) -> DataFrame:
+    """Bring a stored index up to date one month of arrivals at a time; returns what each month changed.
+
+    The postings under ``{root}/postings`` (``postings_table``) gain each
+    month's counts, written in proportion to the month.  A month's report is
+    stored before its postings, whose commit ends the month: a run that stops
+    in between does the month again and comes to the same report.
+    ``stop_after`` ends the run after so many months.
+    """
+    spark = doc_lines.sparkSession
+    months_path = f"{root}/lines"
+    if not fs.exists(spark, f"{root}/_lines_done"):
+        lines = T.corpus_lines(doc_files, doc_lines, ("line_id", "file_id", "text", "ingest_ts"))
+        (lines.select("doc", "text", F.trunc(utc_date("ingest_ts"), "month").alias("month"))
+         .write.mode("overwrite").partitionBy("month").parquet(months_path))
+        fs.touch(spark, f"{root}/_lines_done")
+    lines = spark.read.schema("doc string, text string, month date").parquet(months_path)
+    index = postings_table(spark, f"{root}/postings")
+    growth = KeyedTable(spark, f"{root}/growth", GROWTH_SCHEMA, ["month"])
+    ran = 0
+    for month in [r.month for r in lines.select("month").distinct().orderBy("month").collect()]:
+        version = 12 * month.year + month.month
+        if index.is_committed(version):
+            continue
+        if stop_after is not None and ran >= stop_after:
+            break
+        scratch = Scratch(spark, "month")
+        arrived = lines.filter(F.col("month") == F.lit(month))
+        fresh, old = scratch.store(T.term_frequencies(arrived)), index.read()
+        new = fresh.join(old, ["term", "doc"], "left_anti").count()
+        new_terms = fresh.select("term").distinct().join(old.select("term"), "term", "left_anti").count()
+        before = growth.read().agg(F.sum("new_terms"), F.sum("new_postings")).first() if growth.latest() else (0, 0)
+        row = (month, arrived.count(), new_terms, new, fresh.count() - new, before[0] + new_terms, before[1] + new)
+        growth.append(spark.createDataFrame([row], GROWTH_SCHEMA), version)
+        index.append(fresh, version)
+        scratch.drop_all_but()
+        ran += 1
+    return growth.read()

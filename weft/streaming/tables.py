@@ -49,13 +49,17 @@ class KeyedTable:
     Rows of a newer commit replace all rows that older ones have for the same
     ``keys``.  With ``combine``, an aggregate per other column, rows of a key
     are combined instead, for instance ``{"tf": F.sum}``.  Without keys every
-    commit replaces the whole table.
+    commit replaces the whole table.  ``keep`` picks the rows that still matter
+    among those of some commits; a table with it merges all its parts at every
+    ``fan``-th commit, so it forgets the others soon and stays as large as what
+    it keeps.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, keys: Sequence[str],
-                 combine: dict[str, Callable[[str], Column]] | None = None, fan: int = 8):
+                 combine: dict[str, Callable[[str], Column]] | None = None, fan: int = 8,
+                 keep: Callable[[DataFrame], DataFrame] | None = None):
         self.spark, self.root, self.schema, self.keys = spark, root.rstrip("/"), schema, list(keys)
-        self.combine, self.fan = combine, fan
+        self.combine, self.fan, self.keep = combine, fan, keep
         self.columns = StructType.fromDDL(schema).names
         self._written: set[str] = set()
         self._outdated: list[str] = []
@@ -113,7 +117,9 @@ class KeyedTable:
         before = self.parts()
         changes = changes.select(*self.columns, F.lit(version).cast("bigint").alias(_VERSION))
         parts = [*before, (self._write(changes, version), 0)]
-        while len(last := parts[-self.fan:]) == self.fan and len({level for _, level in last}) == 1:
+        if self.keep and len(parts) >= self.fan:
+            parts = [(self._write(self.keep(self._merged(parts)), version), 0)]
+        while not self.keep and len(last := parts[-self.fan:]) == self.fan and len({level for _, level in last}) == 1:
             parts[-self.fan:] = [(self._write(self._merged(last), version), last[0][1] + 1)]
         fs.write_text(self.spark, f"{self.root}/{_COMMITS}/{_name(version)}", json.dumps(parts))
         for folder in self._outdated:
