@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import random
 
-from weft.operators.graph_iterative import core_numbers, hop_distances
+import numpy as np
+
+from weft.operators import graph as G
+from weft.operators.graph_iterative import core_numbers, hop_distances, personalized_pagerank
+from weft.plans import graph
 
 SCHEMA = "edge_id long, src string, dst string"
 
@@ -54,3 +58,43 @@ def test_graphs_without_links(spark):
     assert {tuple(r) for r in hop_distances(loop).collect()} == {("a", 0), ("b", None)}
     assert {tuple(r) for r in core_numbers(loop).collect()} == {("a", 0), ("b", 0)}
     assert hop_distances(loop.limit(0)).collect() == core_numbers(loop.limit(0)).collect() == []
+
+
+def exact_closeness(pairs, source):
+    """Solves the equation for all vertices at once."""
+    names = sorted({v for pair in pairs for v in pair})
+    at = {v: i for i, v in enumerate(names)}
+    a = np.zeros((len(names), len(names)))
+    for x, y in pairs:
+        if x != y:
+            a[at[x], at[y]] = a[at[y], at[x]] = 1
+    restart = np.zeros(len(names))
+    restart[at[source]] = 0.15
+    solved = np.linalg.solve(np.eye(len(names)) - 0.85 * a / np.maximum(a.sum(axis=0), 1), restart)
+    return dict(zip(names, solved))
+
+
+def test_closeness_solves_its_equation(spark, sf001):
+    rng = random.Random(7)
+    path = [(f"p{i}", f"p{i + 1}") for i in range(25)]       # scores fall by half from step to step
+    pairs = path + [("p0", f"q{rng.randint(0, 30)}") for _ in range(20)] + [("x", "y"), ("z", "z"), ("p1", "p0")]
+    table = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "edge_id long, src string, dst string")
+    found = {r.vertex: r.score for r in personalized_pagerank(table).collect()}
+    want = exact_closeness(pairs, "p0")
+    assert set(found) == set(want) and found["x"] == found["z"] == 0
+    assert all(abs(found[v] - want[v]) <= 1e-6 * want[v] for v in want if v[0] in "pq")
+    assert abs(sum(found.values()) - 1) < 1e-6
+    assert {r.vertex: r.score for r in personalized_pagerank(table, "z").collect()}["z"] == 1
+    assert personalized_pagerank(table.limit(0)).count() == 0
+
+
+def test_closeness_in_the_follower_graph(spark, sf001):
+    edges = [(r.src, r.dst) for r in G.valid_edges(spark.read.parquet(f"{sf001}/edge_lines.parquet")).collect()]
+    found = {r.vertex: r.score for r in graph.personalized_pagerank(spark, sf001).collect()}
+    near = {}
+    for a, b in edges:
+        if a != b:
+            near.setdefault(a, set()).add(b)
+            near.setdefault(b, set()).add(a)
+    want = exact_closeness(edges, min(near, key=lambda v: (-len(near[v]), v)))
+    assert set(found) == set(want) and all(abs(found[v] - want[v]) <= 1e-6 * want[v] + 1e-15 for v in want)

@@ -144,6 +144,64 @@ def core_numbers(edges: DataFrame) -> DataFrame:
             .select("vertex", F.coalesce("core", F.lit(0)).cast("int").alias("core")))
 
 
+# ---------------------------------------------------------------- closeness
+
+def personalized_pagerank(edges: DataFrame, source: str | None = None, follow: float = 0.85, error: float = 1e-6) -> DataFrame:
+    """``(vertex, score)``: where a walk that restarts at ``source`` with chance ``1 - follow`` is found.
+
+    By default the source is the vertex with the most neighbours, the smallest
+    id among equals.  Every score is within ``error`` of its exact value, as a
+    share of that value; vertices that no path joins to the source score 0.
+
+    The score per neighbour, y, of a vertex is ``follow`` times the mean y of
+    its neighbours, plus what restarts bring.  Chebyshev steps come close to
+    the solution fast.  From their largest residual follow a lower and an upper
+    bound for every vertex; taking means keeps them bounds and narrows them,
+    until they agree well enough everywhere.
+    """
+    if not 0 < follow < 1 or not error > 0:
+        raise ValueError("follow must lie between 0 and 1, and error above 0")
+    scratch = Scratch(edges.sparkSession, "pagerank")
+    links = scratch.store(both_ways(G.simple_edges(edges)))
+    vertices = G.graph_vertices(edges)
+    degrees = scratch.store(links.groupBy("vertex").agg(F.count(F.lit(1)).alias("degree")))
+    if source is None:
+        first = degrees.orderBy(F.desc("degree"), "vertex").first() or vertices.orderBy("vertex").first()
+        source = first and first.vertex
+    restart = F.when(F.col("vertex") == F.lit(source), (1 - follow) / F.col("degree")).otherwise(0.0)
+
+    def means(state: DataFrame, *columns: str) -> DataFrame:
+        """The state with the next value that the equation gives for each column, as ``next_<column>``."""
+        met = links.join(state.select(F.col("vertex").alias("neighbor"), *columns), "neighbor")
+        sums = met.groupBy("vertex").agg(*[F.sum(c).alias(f"sum_{c}") for c in columns])
+        return state.join(sums, "vertex").select(
+            state["*"], *[(follow * F.col(f"sum_{c}") / F.col("degree") + restart).alias(f"next_{c}") for c in columns])
+
+    state, weight = scratch.store(degrees.select("*", F.lit(0.0).alias("y"), F.lit(0.0).alias("before"))), 1.0
+    while True:
+        state = scratch.store(means(state, "y"))
+        scratch.drop_all_but(links, degrees, state)
+        off, least, new = state.select(F.max(F.abs(F.col("next_y") - F.col("y"))), F.min(F.when(F.col("next_y") > 0, F.col("next_y"))),
+                                       F.count_if((F.col("y") == 0) & (F.col("next_y") != 0))).first()
+        # No solution is further away than this; what the steps cannot resolve in double precision is left to the bounds.
+        off = (off or 0.0) / (1 - follow)
+        if not new and (off <= error * (least or 0.0) / 4 or off < 1e-13):
+            break
+        state = state.select("vertex", "degree", (weight * (F.col("next_y") - F.col("before")) + F.col("before")).alias("y"),
+                             F.col("y").alias("before"))
+        weight = 1 / (1 - follow ** 2 * weight / (2 if weight == 1 else 4))
+    # Where nothing has arrived by now, no path leads.
+    bounds = scratch.store(state.filter("y != 0 or next_y != 0").select(
+        "vertex", "degree", F.greatest(F.col("y") - off, F.lit(0.0)).alias("low"), (F.col("y") + off).alias("high")))
+    while not bounds.filter(F.col("high") - F.col("low") > error * F.col("low")).isEmpty():
+        bounds = scratch.store(means(bounds, "low", "high").select("vertex", "degree", F.col("next_low").alias("low"), F.col("next_high").alias("high")))
+        scratch.drop_all_but(links, bounds)
+    scratch.drop_all_but(bounds)
+    alone = F.when(F.col("vertex") == F.lit(source), 1.0).otherwise(0.0)       # a source without neighbours
+    return vertices.join(bounds, "vertex", "left").select(
+        "vertex", F.coalesce((F.col("low") + F.col("high")) / 2 * F.col("degree"), alone).alias("score"))
+
+
 # ---------------------------------------------------------------- truss
 
 def _triangle_edges(simple: DataFrame) -> DataFrame:

@@ -93,6 +93,12 @@ def hop_distances(spark: SparkSession, folder: str, source: str | None = None) -
     return distances(_edges(spark, folder), source)
 
 
+def personalized_pagerank(spark: SparkSession, folder: str, source: str | None = None) -> DataFrame:
+    """How close every vertex is to ``source`` (default: the best connected one), over all paths."""
+    from weft.operators.graph_iterative import personalized_pagerank as closeness
+    return closeness(_edges(spark, folder), source)
+
+
 def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """How deep in the densely connected part of the graph each vertex sits."""
     from weft.operators.graph_iterative import core_numbers as cores
