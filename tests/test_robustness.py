@@ -52,6 +52,13 @@ def test_searching_for_no_terms_is_refused(spark, sf0001):
         corpus.conjunctive_term_search(spark, sf0001, [])
 
 
+def test_ingest_counts_the_lines_it_drops(spark, sf0001, scratch):
+    kept = corpus.ingest_corpus(spark, sf0001, f"{scratch}/dropped").count()
+    dropped = spark.read.parquet(f"{scratch}/dropped").first().lines
+    assert dropped == files.unknown_file_lines(spark, sf0001).count()
+    assert kept + dropped == spark.read.parquet(f"{sf0001}/doc_lines.parquet").select("line_id").distinct().count()
+
+
 def test_bad_index_lines_are_set_aside(spark, sf0001, scratch):
     files.read_index(spark, sf0001, f"{scratch}/bad")
     aside = spark.read.parquet(f"{scratch}/bad")

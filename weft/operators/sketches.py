@@ -1,11 +1,11 @@
 """Bounded-memory sketches computed per partition and merged by Spark.
 
-``frequent_items`` keeps a Misra-Gries summary of at most ``k`` counters in
-each task (pandas on Arrow batches, no per-row Python), then sums the
-summaries with a normal aggregate.  Summed Misra-Gries summaries undercount
-an item by at most ``L / (k + 1)`` in total, L being the number of item
-occurrences (Agarwal et al., "Mergeable summaries", PODS 2012); ``k`` is
-chosen so that bound is below ``epsilon * N``.
+``frequent_items`` counts items by lossy counting (Manku and Motwani, VLDB
+2002) in each task, with pandas on Arrow batches.  After every batch all counts
+are lowered together, by no more than ``epsilon`` times the baskets seen, and
+items that reach zero are forgotten.  Summed over all tasks an item is thus
+undercounted by at most ``epsilon * N``.  Each task also reports how many
+baskets it saw, so that one pass over them is enough.
 """
 
 from __future__ import annotations
@@ -18,20 +18,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weft.session import materialize
 
-def _misra_gries(k: int):
+
+def _lossy_counts(epsilon: Fraction):
     def summarize(batches):
-        counts = pd.Series(dtype="int64")
+        counts, baskets, lowered = pd.Series(dtype="int64"), 0, 0
         for pdf in batches:
+            baskets += len(pdf)
             lists = [x for x in pdf["items"] if x is not None and len(x)]
-            if not lists:
-                continue
-            batch = pd.Series(np.concatenate(lists)).value_counts()
-            counts = counts.add(batch, fill_value=0).astype("int64")
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"item": counts.index.astype(str), "est": counts.values.astype("int64")})
+            if lists:
+                counts = counts.add(pd.Series(np.concatenate(lists)).value_counts(), fill_value=0).astype("int64")
+            cut = math.floor(epsilon * baskets) - lowered
+            counts, lowered = counts[counts > cut] - cut, lowered + cut
+        # The row without an item holds the number of baskets.
+        yield pd.DataFrame({"item": [None, *counts.index], "est": [baskets, *counts.to_numpy()]})
     return summarize
 
 
@@ -39,21 +40,15 @@ def frequent_items(baskets: DataFrame, min_support: float = 0.01, epsilon: float
     """Items in at least ``min_support * N`` baskets, each with ``est_freq``.
 
     Guarantees: every item with freq >= min_support * N is reported, none with
-    freq < (min_support - epsilon) * N is, and ``freq - epsilon * N < est_freq
-    <= freq``.  Memory per task is ``k = ceil(L / (epsilon * N))`` counters,
-    which depends on the mean basket size, not on the data volume.
+    freq < (min_support - epsilon) * N is, and ``freq - epsilon * N <= est_freq
+    <= freq``.  The counters of a task depend on ``epsilon`` and the size of
+    baskets and batches, not on the number of baskets.
     """
     s, eps = Fraction(str(min_support)), Fraction(str(epsilon))
     if not (0 < eps < s <= 1):
         raise ValueError("need 0 < epsilon < min_support <= 1")
-    totals = baskets.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(F.size("items")), F.lit(0)).alias("l")).first()
-    n, occurrences = int(totals["n"]), int(totals["l"])
-    spark = baskets.sparkSession
-    if n == 0:
-        return spark.createDataFrame([], "item string, est_freq bigint, baskets bigint")
-    k = max(1, math.ceil(Fraction(occurrences) / (eps * n)))
-    summaries = baskets.select("items").mapInPandas(_misra_gries(k), "item string, est bigint")
-    threshold = math.ceil((s - eps) * n)
-    return (summaries.groupBy("item").agg(F.sum("est").alias("est_freq"))
-            .filter(F.col("est_freq") >= threshold)
-            .select("item", F.col("est_freq").cast("bigint"), F.lit(n).cast("bigint").alias("baskets")))
+    summaries = materialize(baskets.select("items").mapInPandas(_lossy_counts(eps), "item string, est bigint"), "item-counts")
+    n = summaries.filter("item IS NULL").agg(F.coalesce(F.sum("est"), F.lit(0))).first()[0]
+    return (summaries.filter("item IS NOT NULL").groupBy("item").agg(F.sum("est").alias("est_freq"))
+            .filter(F.col("est_freq") >= math.ceil((s - eps) * n))
+            .select("item", "est_freq", F.lit(n).cast("bigint").alias("baskets")))

@@ -146,8 +146,7 @@ def top_terms_by_doc_freq(stats: DataFrame, k: int = 100) -> DataFrame:
 def conjunctive_search(tf: DataFrame, terms: list[str]) -> DataFrame:
     """Documents containing every query term, with each term's count and their sum.
 
-    The query's terms are a small literal list, so the filter runs inside the
-    scan stage before any shuffle.
+    ``tf`` may hold other terms too; they are left out.
     """
     wanted = sorted(set(terms))
     if not wanted:

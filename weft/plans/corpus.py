@@ -24,15 +24,16 @@ def corpus(spark: SparkSession, folder: str) -> DataFrame:
     return T.corpus_text(load_table(spark, folder, "doc_files"), load_table(spark, folder, "doc_lines"))
 
 
-def ingest_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean line table: one row per distinct line of a known file."""
-    return T.corpus_lines(load_table(spark, folder, "doc_files"), load_table(spark, folder, "doc_lines"))
+def ingest_corpus(spark: SparkSession, folder: str, dropped_out: str | None = None) -> DataFrame:
+    """The clean line table: one row per distinct line of a known file.
 
-
-def unknown_file_line_count(spark: SparkSession, folder: str) -> int:
-    """How many distinct lines ingest drops because their file is unknown."""
-    return T.unknown_file_lines(load_table(spark, folder, "doc_files"),
-                                load_table(spark, folder, "doc_lines")).count()
+    The number of lines that are dropped because their file is unknown goes to
+    a one-row table (``lines``) at ``dropped_out``, by default a folder of this run.
+    """
+    files, lines = load_table(spark, folder, "doc_files"), load_table(spark, folder, "doc_lines")
+    dropped = lines.select("line_id", "file_id").join(files.select("file_id"), "file_id", "left_anti")
+    dropped.agg(F.count_distinct("line_id").alias("lines")).write.parquet(dropped_out or run_folder(spark, "dropped-lines"))
+    return T.corpus_lines(files, lines)
 
 
 def tokenize(spark: SparkSession, folder: str) -> DataFrame:
@@ -81,7 +82,9 @@ def conjunctive_term_search(spark: SparkSession, folder: str, terms: list[str] |
     terms = ["的", "是"] if terms is None else terms
     if not terms:
         raise ValueError("terms must not be empty")
-    return T.conjunctive_search(term_frequencies(spark, folder), terms)
+    # Lines without any of the terms are left out before lines are compared and moved.
+    lines = load_table(spark, folder, "doc_lines").filter(F.arrays_overlap(term_array("text"), F.array(*map(F.lit, terms))))
+    return T.conjunctive_search(T.term_frequencies(T.corpus_text(load_table(spark, folder, "doc_files"), lines)), terms)
 
 
 def ranked_document_search(spark: SparkSession, folder: str, query: str = "的 c# 1024", k: int = 10) -> DataFrame:

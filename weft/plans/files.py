@@ -41,7 +41,7 @@ def bad_index_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_edge_triangles(spark: SparkSession, folder: str) -> DataFrame:
-    return G.count_edge_triangles(G.edge_triangles(G.simple_edges(_edges(spark, folder))))
+    return G.count_edge_triangles(G.edge_triangles(G.stored_simple_edges(_edges(spark, folder))))
 
 
 def extend_candidates(spark: SparkSession, folder: str, min_support: float = 0.02) -> DataFrame:
@@ -67,7 +67,7 @@ def write_adjacency(spark: SparkSession, folder: str, shards: int = 10) -> DataF
 
 
 def write_edge_triangles(spark: SparkSession, folder: str, shards: int = 10) -> DataFrame:
-    rows = G.edge_triangles(G.simple_edges(_edges(spark, folder)))
+    rows = G.edge_triangles(G.stored_simple_edges(_edges(spark, folder)))
     return sinks.write_edge_triangles(rows, run_folder(spark, "triangles"), shards=shards)
 
 
@@ -77,7 +77,7 @@ def write_itemsets(spark: SparkSession, folder: str, min_support: float = 0.02)
 
 
 def write_triangle_count(spark: SparkSession, folder: str) -> DataFrame:
-    count = G.triangle_count(G.simple_edges(_edges(spark, folder)))
+    count = G.triangle_count(G.stored_simple_edges(_edges(spark, folder)))
     return sinks.write_triangle_count(count, run_folder(spark, "triangle-count"))
 
 

@@ -76,7 +76,7 @@ def count_triangles(edge_lines: DataFrame, adjacency_out: str, triangles_out: st
     G.malformed_edges(edge_lines).write.mode("overwrite").parquet(quarantine_out)
     edges = G.valid_edges(edge_lines).checkpoint(eager=True)
     sinks.write_adjacency(G.adjacency_lists(edges), adjacency_out, shards=shards, mode="overwrite")
-    sinks.write_edge_triangles(G.edge_triangles(G.simple_edges(edges)), triangles_out,
+    sinks.write_edge_triangles(G.edge_triangles(G.stored_simple_edges(edges)), triangles_out,
                                shards=shards, mode="overwrite")
     count = G.count_edge_triangles(spark.read.text(triangles_out)).checkpoint(eager=True)
     sinks.write_triangle_count(count, count_out, mode="overwrite")

@@ -134,19 +134,20 @@ def index_entries(parsed: DataFrame, id_col: str = "entry_id") -> DataFrame:
     """Good parsed lines to typed entries, a document repeated in a line merged.
 
     One row per line: id, term, stored_mean, total_tf, doc_freq, avg_tf and
-    postings sorted by doc.  The explode / regroup runs after a single shuffle
-    on the line id, which satisfies both aggregates.
+    postings sorted by doc.  Most lines name a document once and stay where
+    they are read; only the postings of the others are regrouped.
     """
-    pieces = (parsed.filter("good")
-              .select(id_col, "term", "stored_mean", F.explode("pieces").alias("p"))
-              .select(id_col, "term", "stored_mean", F.col("p.doc").alias("doc"), F.col("p.n").alias("n"))
-              .repartition(id_col))
-    per_doc = pieces.groupBy(id_col, "term", "stored_mean", "doc").agg(F.sum("n").alias("tf"))
-    entries = per_doc.groupBy(id_col, "term", "stored_mean").agg(
-        F.sum("tf").alias("total_tf"), F.count(F.lit(1)).alias("doc_freq"),
-        F.sort_array(F.collect_list(F.struct("doc", "tf"))).alias("postings"))
-    return entries.select(id_col, "term", "stored_mean", "total_tf", "doc_freq",
-                          (F.col("total_tf") / F.col("doc_freq")).alias("avg_tf"), "postings")
+    good = parsed.filter("good").withColumn("repeats", F.size(F.array_distinct("pieces.doc")) < F.size("pieces"))
+    whole = good.filter("NOT repeats").select(
+        id_col, "term", "stored_mean",
+        F.sort_array(F.transform("pieces", lambda p: F.struct(p["doc"].alias("doc"), p["n"].alias("tf")))).alias("postings"))
+    per_doc = (good.filter("repeats").select(id_col, "term", "stored_mean", F.inline("pieces"))
+               .groupBy(id_col, "term", "stored_mean", "doc").agg(F.sum("n").alias("tf")))
+    merged = per_doc.groupBy(id_col, "term", "stored_mean").agg(F.sort_array(F.collect_list(F.struct("doc", "tf"))).alias("postings"))
+    total = F.aggregate("postings", F.lit(0).cast("bigint"), lambda sum_, p: sum_ + p["tf"])
+    return whole.unionByName(merged).select(
+        id_col, "term", "stored_mean", total.alias("total_tf"), F.size("postings").cast("bigint").alias("doc_freq"),
+        (total / F.size("postings")).alias("avg_tf"), "postings")
 
 
 def bad_index_lines(parsed: DataFrame, id_col: str = "entry_id", line_col: str = "line") -> DataFrame:
