@@ -329,3 +329,28 @@ def test_empty_tables(spark):
                    toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)),
                    quality.grade_documents(docs, quality.learn_grades(docs, labels))]:
         assert result.count() == 0
+
+
+def test_archives_of_other_tools(spark, scratch):
+    """Made-up records as crawlers write them: compressed one by one, with chunks, lower-case names and other record types."""
+    page, packed = b"<p>hello</p>" * 20, gzip.compress(b"<p>packed</p>")
+
+    def record(kind, block, content="application/http;msgtype=response"):
+        head = f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Record-ID: <urn:{kind}>\r\ncontent-type: {content}\r\nContent-Length: {len(block)}"
+        return head.encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+    chunked = b"%x\r\n" % 100 + page[:100] + b"\r\n%x;x=1\r\n" % (len(page) - 100) + page[100:] + b"\r\n0\r\n\r\n"
+    records = [record("warcinfo", b"software: a crawler\r\n\r\nx", "application/warc-fields"), record("resource", b"plain", "text/plain"),
+               record("response", b"HTTP/1.1 200 OK\r\ncontent-encoding: gzip\r\n\r\n" + packed),
+               record("conversion", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n" + chunked), record("metadata", b"", "text/plain")]
+    folder = Path(scratch) / "crawl"
+    folder.mkdir()
+    (folder / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
+    (folder / "b.warc").write_bytes(b"".join(records))
+    found = warc.read_archive(spark, f"file://{folder}").collect()
+    want = {"warcinfo": b"software: a crawler\r\n\r\nx", "resource": b"plain", "response": b"<p>packed</p>", "conversion": page, "metadata": None}
+    assert sorted((r.record_type, bytes(r.payload or b"")) for r in found) == sorted((k, v or b"") for k, v in [*want.items()] * 2)
+    assert warc.read_archive(spark, f"file://{folder}", payloads=False).filter("record_type = 'resource'").count() == 2
+    (folder / "c.warc").write_bytes(record("response", b"HTTP/1.1 200 OK\r\nContent-Encoding: br\r\n\r\nxx"))
+    with pytest.raises(Exception, match="encoded as br"):
+        warc.read_archive(spark, f"file://{folder}").collect()

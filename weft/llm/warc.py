@@ -4,15 +4,17 @@
 reads a record's header first.  Conditions on header fields are pushed down,
 and the payload of a record that they rule out, or of any record when the
 option ``payloads`` is ``false``, is skipped by its length without being read
-or decompressed.  Paths may be on any file system that pyarrow knows.
+or decompressed (in a ``.warc.gz`` file, without being taken apart).  Paths may be on any file system that pyarrow knows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import gzip
+import io
 import json
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -49,6 +51,37 @@ def _record(row: dict, date: str) -> bytes:
     return head.encode("utf-8", "replace") + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _headers(lines: Iterable[bytes]) -> dict[str, str]:
+    """Header fields by lower-case name."""
+    found = {}
+    for line in lines:
+        if not line:
+            raise ValueError("a record header has no end")
+        name, _, value = line.decode("utf-8", "replace").partition(":")
+        found[name.strip().lower()] = value.strip()
+    return found
+
+
+def _payload(block: bytes) -> bytes:
+    """What an HTTP message carries, with chunks joined and compression undone."""
+    head, _, body = block.partition(b"\r\n\r\n")
+    fields = _headers(head.split(b"\r\n")[1:])
+    if fields.get("transfer-encoding", "").lower() == "chunked":
+        chunks, at = [], 0
+        while size := int(body[at:(end := body.index(b"\r\n", at))].split(b";")[0], 16):
+            chunks.append(body[end + 2:end + 2 + size])
+            at = end + size + 4
+        body = b"".join(chunks)
+    encoding = fields.get("content-encoding", "identity").lower()
+    if encoding in ("gzip", "x-gzip"):
+        return gzip.decompress(body)
+    if encoding == "deflate":
+        return zlib.decompress(body)
+    if encoding not in ("identity", ""):
+        raise ValueError(f"payloads encoded as {encoding} can't be read")
+    return body
+
+
 @dataclass
 class _Written(WriterCommitMessage):
     name: str | None
@@ -102,13 +135,13 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[_File]:
-        """The files of a finished write, or every ``.warc`` file of a folder written by another tool."""
+        """The files of a finished write, or every ``.warc`` and ``.warc.gz`` file of a folder written by another tool."""
         fs, folder = _open(self.path)
         if fs.get_file_info(f"{folder}/{_MANIFEST}").type == arrow_fs.FileType.File:
             with fs.open_input_stream(f"{folder}/{_MANIFEST}", compression=None) as f:
                 names = json.loads(f.read())
         else:
-            names = [i.base_name for i in fs.get_file_info(arrow_fs.FileSelector(folder)) if i.extension == "warc"]
+            names = [i.base_name for i in fs.get_file_info(arrow_fs.FileSelector(folder)) if i.base_name.endswith((".warc", ".warc.gz"))]
         return [_File(f"{self.path.rstrip('/')}/{name}") for name in names]
 
     def read(self, partition: _File) -> Iterator[pa.RecordBatch]:
@@ -116,7 +149,7 @@ class WarcReader(DataSourceReader):
         schema = pa.schema([(name, pa.string()) for name in list(_FIELDS)[:-1]]
                            + [("payload_length", pa.int64()), ("payload", pa.binary())])
         rows, held = [], 0
-        with fs.open_input_file(path) as file:
+        with fs.open_input_file(path) as stored, io.BufferedReader(gzip.GzipFile(fileobj=stored) if path.endswith(".gz") else stored) as file:
             for row in self._records(file):
                 rows.append(row)
                 held += len(row["payload"] or b"") + 500
@@ -125,28 +158,29 @@ class WarcReader(DataSourceReader):
                     rows, held = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    def _records(self, file: pa.NativeFile) -> Iterator[dict]:
-        size, start = file.size(), 0
-        while start < size:
-            file.seek(start)
-            head = b""
-            while b"\r\n\r\n" not in head:
-                more = file.read(1024)
-                if not more:
-                    raise ValueError(f"a record header at byte {start} has no end")
-                head += more
-            head, _, _ = head.partition(b"\r\n\r\n")
-            fields = dict(line.split(": ", 1) for line in head.decode("utf-8").split("\r\n")[1:] if ": " in line)
-            row = {name: fields.get(header) for name, header in _FIELDS.items()}
+    def _records(self, file: io.BufferedReader) -> Iterator[dict]:
+        while version := file.readline():
+            if not version.strip():
+                continue        # what ends the record before
+            if not version.startswith(b"WARC/"):
+                raise ValueError(f"a record starts with {version[:40]!r}")
+            fields = _headers(iter(file.readline, b"\r\n"))
+            row = {name: fields.get(header.lower()) for name, header in _FIELDS.items()}
             row["payload_length"] = int(row["payload_length"]) if row["payload_length"] else None
-            row["payload"], body, length = None, start + len(head) + 4, int(fields["Content-Length"])
-            start = body + length + 4
-            if all(row[name] in values for name, values in self.wanted):
-                if self.payloads and length:
-                    file.seek(body)
-                    http, _, payload = file.read(length).partition(b"\r\n\r\n")
-                    row["payload"] = gzip.decompress(payload) if b"Content-Encoding: gzip" in http else payload
-                yield row
+            row["payload"], length = None, int(fields["content-length"])
+            if not all(row[name] in values for name, values in self.wanted):
+                file.seek(length, io.SEEK_CUR)
+                continue
+            if self.payloads and length:
+                block = file.read(length)
+                if len(block) < length:
+                    raise ValueError(f"the record {row['record_id']} is cut off")
+                row["payload"] = _payload(block) if fields.get("content-type", "").startswith("application/http") else block
+                if row["payload_length"] is None:
+                    row["payload_length"] = len(row["payload"])
+            else:
+                file.seek(length, io.SEEK_CUR)
+            yield row
 
 
 class WarcDataSource(DataSource):
