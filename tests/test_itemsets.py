@@ -114,7 +114,7 @@ def test_grouped_level_wise(spark):
     assert got == want
 
 
-def test_misra_gries_bounds(spark):
+def test_frequent_item_bounds(spark):
     lines = [" ".join(f"i{(j * k) % 37}" for k in range(1, 1 + j % 9)) for j in range(3000)]
     b = baskets_of(spark, lines).repartition(5)
     truth = Counter()

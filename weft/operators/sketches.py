@@ -2,9 +2,9 @@
 
 ``frequent_items`` counts items by lossy counting (Manku and Motwani, VLDB
 2002) in each task, with pandas on Arrow batches.  After every batch all counts
-are lowered together, by no more than ``epsilon`` times the baskets seen, and
+are lowered together, by less than ``epsilon`` times the baskets seen, and
 items that reach zero are forgotten.  Summed over all tasks an item is thus
-undercounted by at most ``epsilon * N``.  Each task also reports how many
+undercounted by less than ``epsilon * N``.  Each task also reports how many
 baskets it saw, so that one pass over them is enough.
 """
 
@@ -29,7 +29,7 @@ def _lossy_counts(epsilon: Fraction):
             lists = [x for x in pdf["items"] if x is not None and len(x)]
             if lists:
                 counts = counts.add(pd.Series(np.concatenate(lists)).value_counts(), fill_value=0).astype("int64")
-            cut = math.floor(epsilon * baskets) - lowered
+            cut = max(0, math.ceil(epsilon * baskets) - 1 - lowered)
             counts, lowered = counts[counts > cut] - cut, lowered + cut
         # The row without an item holds the number of baskets.
         yield pd.DataFrame({"item": [None, *counts.index], "est": [baskets, *counts.to_numpy()]})
@@ -40,7 +40,7 @@ def frequent_items(baskets: DataFrame, min_support: float = 0.01, epsilon: float
     """Items in at least ``min_support * N`` baskets, each with ``est_freq``.
 
     Guarantees: every item with freq >= min_support * N is reported, none with
-    freq < (min_support - epsilon) * N is, and ``freq - epsilon * N <= est_freq
+    freq < (min_support - epsilon) * N is, and ``freq - epsilon * N < est_freq
     <= freq``.  The counters of a task depend on ``epsilon`` and the size of
     baskets and batches, not on the number of baskets.
     """
