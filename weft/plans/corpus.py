@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from weft.functions.text import term_array
 from weft.operators import phrases as P
-from weft.operators import search
+from weft.operators import search, spelling
 from weft.operators import text as T
 from weft.operators import trends
-from weft.session import run_folder
+from weft.session import materialize, run_folder
 from weft.sources.tables import load_table
 
 
@@ -104,6 +104,13 @@ def phrase_search(spark: SparkSession, folder: str, phrases: Sequence[str] = ("
     return P.search_phrases(P.read_positional_index(spark, path), phrases)
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """For every term those spelled almost like it, so that searches also find misspelled and variant forms."""
+    counts = T.tokenize(corpus(spark, folder)).groupBy("term").agg(F.count(F.lit(1)).alias("tf"))
+    # Stored, since terms are looked up in four ways.
+    return spelling.spelling_variants(materialize(counts, "vocabulary"))
+
+
 def term_bursts(spark: SparkSession, folder: str) -> DataFrame:
     """Periods in which a term arrived unusually often."""
     lines = T.corpus_lines(load_table(spark, folder, "doc_files"), load_table(spark, folder, "doc_lines"),

@@ -115,6 +115,11 @@ def triangle_communities(spark: SparkSession, folder: str) -> DataFrame:
     return communities.triangle_communities(_edges(spark, folder))
 
 
+def densest_subgraph(spark: SparkSession, folder: str, share: float = 0.9) -> DataFrame:
+    """The most tightly knit group: edges per vertex within ``share`` of the highest that any group has."""
+    return communities.densest_subgraph(_edges(spark, folder), share)
+
+
 def truss_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     from weft.operators.graph_iterative import truss_decomposition as truss
     return truss(_edges(spark, folder))
