@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from weft.functions.baskets import utc_date
 from weft.functions.edges import edge_parts, is_valid_edge_line
-from weft.session import checkpoint_root
+from weft.session import Scratch, checkpoint_root
 
 
 # ---------------------------------------------------------------- parsing
@@ -205,31 +205,24 @@ def edge_triangles_from_adjacency(adjacency: DataFrame) -> DataFrame:
 def new_triangle_count(simple: DataFrame, fresh: DataFrame) -> int:
     """Triangles of ``simple`` that contain at least one edge of ``fresh``.
 
-    ``fresh`` is a subset of ``simple`` (both ``(lo, hi)``).  Each triangle is
-    found once, on its lowest oriented edge, and a triangle with a fresh edge
-    has two fresh endpoints, one of which lies on that lowest edge.  So only
-    oriented edges touching a fresh endpoint are intersected; the rest of the
-    graph contributes degrees and out-lists but no listing work.
+    ``fresh`` is a subset of ``simple`` (both ``(lo, hi)``).  All edges of such
+    a triangle touch an end of a fresh edge, so only edges that do are oriented
+    and listed.  The rest of the graph is read once and not moved while the
+    fresh edges are few.
     """
-    spark = simple.sparkSession
-    checkpoint_root(spark)
-    oriented = oriented_edges(simple).checkpoint(eager=True)
-    lists = out_lists(oriented).checkpoint(eager=True)
-    touched = fresh.select(F.explode(F.array("lo", "hi")).alias("v")).distinct()
-    near = (oriented.join(touched.withColumnRenamed("v", "src"), "src", "left_semi")
-            .unionByName(oriented.join(touched.withColumnRenamed("v", "dst"), "dst", "left_semi"))
-            .distinct())
-    found = (near.join(lists.select("src", F.col("out").alias("out_src")), "src")
-             .join(lists.select(F.col("src").alias("dst"), F.col("out").alias("out_dst")), "dst")
-             .select("src", "dst", F.explode(F.array_intersect("out_src", "out_dst")).alias("w")))
+    scratch = Scratch(simple.sparkSession, "near-edges")
+    touched = scratch.store(fresh.select(F.explode(F.array("lo", "hi")).alias("v")).distinct())
+    near = scratch.store(simple.join(touched.withColumnRenamed("v", "lo"), "lo", "left_semi").select("lo", "hi")
+                         .unionByName(simple.join(touched.withColumnRenamed("v", "hi"), "hi", "left_semi").select("lo", "hi")).distinct())
 
     def edge(x, y):
         return F.struct(F.least(x, y).alias("lo"), F.greatest(x, y).alias("hi"))
 
-    s, d, w = F.col("src"), F.col("dst"), F.col("w")
-    sides = found.select("src", "dst", "w", F.inline(F.array(edge(s, d), edge(s, w), edge(d, w))))
-    hit = sides.join(fresh.select("lo", "hi"), ["lo", "hi"], "left_semi").select("src", "dst", "w").distinct()
-    return int(hit.count())
+    a, b, c = F.col("a"), F.col("b"), F.col("c")
+    sides = triangles(near).select("a", "b", "c", F.inline(F.array(edge(a, b), edge(a, c), edge(b, c))))
+    found = sides.join(fresh.select("lo", "hi"), ["lo", "hi"], "left_semi").select("a", "b", "c").distinct().count()
+    scratch.drop_all_but()
+    return found
 
 
 def count_edge_triangles(rows: DataFrame) -> DataFrame:

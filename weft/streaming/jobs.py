@@ -154,8 +154,8 @@ def start_triangle_count(edge_lines: DataFrame, root: str, checkpoint: str,
 
     Malformed lines go to a quarantine log; new distinct edges (not already
     stored) go to an edge log; the count grows by the triangles that contain
-    a new edge (``weft.operators.graph.new_triangle_count``), so listing work
-    stays near the new edges.  Batch ids make every log exactly-once.
+    a new edge (``weft.operators.graph.new_triangle_count``), which are looked
+    for among the edges next to new ones.  Batch ids make every log exactly-once.
     """
     spark = edge_lines.sparkSession
     edges = BatchLog(spark, f"{root}/edges", EDGE_SCHEMA)
