@@ -7,8 +7,9 @@ import random
 import numpy as np
 
 from weft.operators import graph as G
-from weft.operators.graph_iterative import core_numbers, hop_distances, personalized_pagerank
+from weft.operators.graph_iterative import core_numbers, hop_distances, personalized_pagerank, truss_decomposition
 from weft.plans import graph
+from weft.session import Scratch
 
 SCHEMA = "edge_id long, src string, dst string"
 
@@ -53,6 +54,30 @@ def test_distances_and_cores_equal_plain_versions(spark):
     assert {r.vertex: r.core for r in core_numbers(edges).collect()} == _cores(neighbors)
 
 
+def _stored_rows(monkeypatch):
+    """Collects the number of rows of every intermediate table."""
+    rows, store = [], Scratch.store
+
+    def counted(self, df):
+        table = store(self, df)
+        rows.append(table.count())
+        return table
+
+    monkeypatch.setattr(Scratch, "store", counted)
+    return rows
+
+
+def test_long_cascades_do_not_rewrite_the_whole_graph(spark, monkeypatch):
+    # Values fall step by step from both ends of a chain, while nothing changes in the many triangles.
+    triangles = [(f"t{i}{x}", f"t{i}{y}") for i in range(400) for x, y in ("ab", "bc", "ac")]
+    path = [(f"p{i:02}", f"p{i + 1:02}") for i in range(14)]
+    strip = path + [(f"p{i:02}", f"p{i + 2:02}") for i in range(13)]
+    rows = _stored_rows(monkeypatch)
+    truss = truss_decomposition(spark.createDataFrame([(i, *e) for i, e in enumerate(triangles + strip)], SCHEMA))
+    assert {r.trussness for r in truss.collect()} == {3}
+    assert sum(rows) < 8 * len(triangles)
+
+
 def test_graphs_without_links(spark):
     loop = spark.createDataFrame([(1, "b", "b"), (2, "a", "a")], SCHEMA)
     assert {tuple(r) for r in hop_distances(loop).collect()} == {("a", 0), ("b", None)}
