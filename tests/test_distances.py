@@ -73,6 +73,10 @@ def test_long_cascades_do_not_rewrite_the_whole_graph(spark, monkeypatch):
     path = [(f"p{i:02}", f"p{i + 1:02}") for i in range(14)]
     strip = path + [(f"p{i:02}", f"p{i + 2:02}") for i in range(13)]
     rows = _stored_rows(monkeypatch)
+    cores = core_numbers(spark.createDataFrame([(i, *e) for i, e in enumerate(triangles + path)], SCHEMA))
+    assert {r.core for r in cores.filter("vertex like 'p%'").collect()} == {1}
+    assert sum(rows) < 8 * len(triangles)
+    rows.clear()
     truss = truss_decomposition(spark.createDataFrame([(i, *e) for i, e in enumerate(triangles + strip)], SCHEMA))
     assert {r.trussness for r in truss.collect()} == {3}
     assert sum(rows) < 8 * len(triangles)

@@ -172,23 +172,12 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
     Starts from the degrees and repeatedly replaces each vertex's value by the
     h-index of its neighbours' values until none changes (Lu et al., 2016).
-    Neighbours are counted by value before they are ranked, so a hub brings as
-    many rows to its ranking as there are different values, not neighbours.
     """
     scratch = Scratch(edges.sparkSession, "cores")
-    simple = scratch.store(G.simple_edges(edges))
-    links = both_ways(simple)
-    core = scratch.store(links.groupBy("vertex").agg(F.count(F.lit(1)).alias("core")))
-    at_least = F.sum("n").over(Window.partitionBy("vertex").orderBy(F.desc("value")))
-    changed = True
-    while changed:
-        values = (links.join(core.select(F.col("vertex").alias("neighbor"), F.col("core").alias("value")), "neighbor")
-                  .groupBy("vertex", "value").agg(F.count(F.lit(1)).alias("n")))
-        h = (values.select("vertex", F.least("value", at_least).alias("h"))
-             .groupBy("vertex").agg(F.max("h").alias("h")))
-        core = scratch.store(core.join(h, "vertex").select("vertex", F.col("h").alias("core"), F.col("core").alias("old")))
-        changed = not core.filter("core != old").isEmpty()
-        scratch.drop_all_but(simple, core)
+    simple, names = G.numbered(scratch.store(G.simple_edges(edges)))
+    links = scratch.store(both_ways(simple).toDF("id", "neighbor"))
+    degrees = scratch.store(links.groupBy("id").agg(F.count(F.lit(1)).alias("value")))
+    core = scratch.store(settle(degrees, links, ("neighbor",)).join(names, "id").select("vertex", F.col("value").alias("core")))
     scratch.drop_all_but(core)
     return (G.graph_vertices(edges).join(core, "vertex", "left")
             .select("vertex", F.coalesce("core", F.lit(0)).cast("int").alias("core")))
