@@ -1,7 +1,8 @@
 """Inverted-index operators over a corpus of ``(doc, text)`` lines.
 
-Plan shape (what ``explain`` shows for ``inverted_index``): one hash
-aggregate on whole lines to drop re-delivered copies, a join to the file
+Plan shape (what ``explain`` shows for ``inverted_index``): ranges of lines,
+as many as their volume asks for, a hash aggregate on whole lines in each to
+drop re-delivered copies, a join to the file
 table (broadcast when the planner's size check allows, else sort-merge),
 tokenising inside whole-stage codegen, a partial + final hash aggregate on
 ``(term, doc)`` and a second aggregate on ``term``.  Statistics never collect postings; only the index itself builds the
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.text import doc_name, mean_text, term_array
-from weft.session import materialize
+from weft.session import materialize, ranged
 
 LINE_COLUMNS = ("line_id", "file_id", "line_no", "text", "ingest_ts")
 
@@ -26,8 +27,11 @@ def distinct_lines(doc_lines: DataFrame, columns=LINE_COLUMNS) -> DataFrame:
     ``line_id`` under that guarantee, and it plans as a hash aggregate; a
     ``dropDuplicates`` keyed on the id alone would keep ``first(text)``
     buffers, which forces a sort of every line before the shuffle.
+
+    Lines are dealt out by ranges of ``line_id``.  That keeps most lines of a
+    document together, so that its terms are counted before they are moved.
     """
-    return doc_lines.select(*columns).distinct()
+    return ranged(doc_lines.select(*columns), doc_lines, "line_id").distinct()
 
 
 def corpus_lines(doc_files: DataFrame, doc_lines: DataFrame, columns=LINE_COLUMNS) -> DataFrame:

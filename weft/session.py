@@ -28,6 +28,8 @@ RECOMMENDED_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
+RANGE_BYTES = 8 << 20    # of stored text for one task; its terms take about 50 times as much memory when they are counted
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "weft", extra: dict | None = None) -> SparkSession:
@@ -67,6 +69,19 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def ranged(df: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """``df``, read from the files of ``table``, in ranges of ``keys`` that stay small however large the table is.
+
+    The number of ranges follows the size of the files, so what a task holds in
+    memory doesn't grow with the table.  Rows with equal keys are in one range.
+    """
+    spark, files = df.sparkSession, table.inputFiles()
+    if not files:      # rows that come from elsewhere: as many ranges as the session's shuffles have
+        return df.repartitionByRange(*keys)
+    parts = fs.size(spark, files) // RANGE_BYTES + 1
+    return df.repartitionByRange(max(parts, spark.sparkContext.defaultParallelism), *keys)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a parquet table under the checkpoint root and read it back.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -52,6 +53,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def size(spark: SparkSession, paths: Sequence[str]) -> int:
+    """Bytes of some files together."""
+    return sum(fs.getFileStatus(jpath).getLen() for fs, jpath in (_fs(spark, path) for path in paths))
+
+
 def delete(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller created during this run."""
     fs, jpath = _fs(spark, path)
