@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from weft import session
 from weft.operators import itemsets as I
 from weft.operators import text as T
 from weft.streaming import jobs as S
@@ -272,3 +273,17 @@ def test_growing_an_index_stops_and_goes_on(spark, scratch):
     index = T.inverted_index(S.postings_table(spark, f"{root}/postings").read())
     want = T.inverted_index(T.term_frequencies(T.corpus_lines(doc_files(spark), lines)))
     assert sorted(map(tuple, index.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_saved_batches_are_counted_in_small_ranges(spark, scratch, monkeypatch):
+    ranges = []
+
+    def noted(df, *args):
+        ranges.append((dealt := session.ranged(df, *args)).rdd.getNumPartitions())
+        return dealt
+
+    monkeypatch.setattr(session, "RANGE_BYTES", 20)
+    monkeypatch.setattr(R, "ranged", noted)
+    lines = spark.createDataFrame([(i, 1, i, f"x w{i}", ts(1)) for i in range(200)], LINE_SCHEMA)
+    assert R.resume_index_build(doc_files(spark), lines, f"{scratch}/resume").count() == 201
+    assert len(ranges) == 2 and min(ranges) > 30

@@ -7,7 +7,7 @@ skipped, and the final result is published only after the last step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.baskets import utc_date
@@ -15,7 +15,7 @@ from weft.functions.text import doc_name
 from weft.operators import itemsets as I
 from weft.operators import text as T
 from weft.operators.ordering import with_global_position
-from weft.session import Scratch
+from weft.session import Scratch, ranged
 from weft.sinks import fs
 from weft.sources import text as sources
 from weft.streaming.jobs import INDEX_SCHEMA, postings_table
@@ -30,6 +30,14 @@ class Stopped(Exception):
     """Raised inside a run to stop it after a saved step (used by ``stop_after``)."""
 
 
+def staged_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Term counts of the lines that were staged in one folder, which is missing when there are none."""
+    if not fs.exists(spark, folder):
+        return spark.createDataFrame([], TF_SCHEMA)
+    lines = spark.read.schema("line_id bigint, doc string, text string").parquet(folder)
+    return T.term_frequencies(ranged(lines, lines, "line_id"))
+
+
 def resume_index_build(doc_files: DataFrame, doc_lines: DataFrame, root: str, batch_chars: int = 1 << 36,
                        stop_after: int | None = None) -> DataFrame | None:
     """Build the inverted index in batches of files ordered by (added_at, file_id).
@@ -55,7 +63,7 @@ def resume_index_build(doc_files: DataFrame, doc_lines: DataFrame, root: str, ba
         fs.touch(spark, f"{root}/_plan_done")
     plan = spark.read.parquet(plan_path)
     if not fs.exists(spark, f"{root}/_lines_done"):
-        staged = T.distinct_lines(doc_lines, ("line_id", "file_id", "text")).join(plan, "file_id").select("batch", "doc", "text")
+        staged = T.distinct_lines(doc_lines, ("line_id", "file_id", "text")).join(plan, "file_id").select("batch", "line_id", "doc", "text")
         staged.write.mode("overwrite").partitionBy("batch").parquet(lines_path)
         fs.touch(spark, f"{root}/_lines_done")
     batches = [r["batch"] for r in plan.select("batch").distinct().orderBy("batch").collect()]
@@ -69,10 +77,10 @@ def resume_index_build(doc_files: DataFrame, doc_lines: DataFrame, root: str, ba
             continue
         if stop_after is not None and ran >= stop_after:
             return None
-        lines = spark.read.parquet(lines_path).filter(F.col("batch") == b)
-        parts.append(T.term_frequencies(lines), b)
+        parts.append(staged_counts(spark, f"{lines_path}/batch={b}"), b)
         ran += 1
-    totals = parts.read().groupBy("term", "doc").agg(F.sum("tf").alias("tf"))
+    counts = parts.read()
+    totals = ranged(counts, counts, "term", "doc").groupBy("term", "doc").agg(F.sum("tf").alias("tf"))
     T.inverted_index(totals).write.mode("overwrite").parquet(published)
     fs.touch(spark, f"{root}/_published")
     return spark.read.schema(INDEX_SCHEMA).parquet(published)
