@@ -275,6 +275,20 @@ def test_growing_an_index_stops_and_goes_on(spark, scratch):
     assert sorted(map(tuple, index.collect())) == sorted(map(tuple, want.collect()))
 
 
+def test_growing_an_index_compares_without_merging_it(spark, scratch, monkeypatch):
+    merged, merge = [], KeyedTable._merged
+
+    def noted(self, parts):
+        merged.extend([self.root] if len(parts) > 1 else [])
+        return merge(self, parts)
+
+    monkeypatch.setattr(KeyedTable, "_merged", noted)
+    lines = spark.createDataFrame([(m, 1, m, f"x w{m}", dt.datetime(2025, m, 3)) for m in range(1, 4)], LINE_SCHEMA)
+    assert [tuple(r)[2:] for r in R.grow_index(doc_files(spark), lines, f"{scratch}/grow").orderBy("month").collect()] == [
+        (2, 2, 0, 2, 2), (1, 1, 1, 3, 3), (1, 1, 1, 4, 4)]
+    assert f"{scratch}/grow/postings" not in merged
+
+
 def test_saved_batches_are_counted_in_small_ranges(spark, scratch, monkeypatch):
     ranges = []
 

@@ -162,7 +162,7 @@ def grow_index(doc_files: DataFrame, doc_lines: DataFrame, root: str, stop_after
     months_path = f"{root}/lines"
     if not fs.exists(spark, f"{root}/_lines_done"):
         lines = T.corpus_lines(doc_files, doc_lines, ("line_id", "file_id", "text", "ingest_ts"))
-        (lines.select("doc", "text", F.trunc(utc_date("ingest_ts"), "month").alias("month"))
+        (lines.select("line_id", "doc", "text", F.trunc(utc_date("ingest_ts"), "month").alias("month"))
          .write.mode("overwrite").partitionBy("month").parquet(months_path))
         fs.touch(spark, f"{root}/_lines_done")
     lines = spark.read.schema("doc string, text string, month date").parquet(months_path)
@@ -177,9 +177,11 @@ def grow_index(doc_files: DataFrame, doc_lines: DataFrame, root: str, stop_after
             break
         scratch = Scratch(spark, "month")
         arrived = lines.filter(F.col("month") == F.lit(month))
-        fresh, old = scratch.store(T.term_frequencies(arrived)), index.read()
-        new = fresh.join(old, ["term", "doc"], "left_anti").count()
-        new_terms = fresh.select("term").distinct().join(old.select("term"), "term", "left_anti").count()
+        fresh, old = scratch.store(staged_counts(spark, f"{months_path}/month={month}")), index.read_keys()
+        # Most documents arrive within a month or two, so few of the old postings are compared.
+        near = old.join(scratch.store(fresh.select("doc").distinct()), "doc", "left_semi")
+        new = fresh.join(near, ["term", "doc"], "left_anti").count()
+        new_terms = fresh.select("term").distinct().join(old.select("term").distinct(), "term", "left_anti").count()
         before = growth.read().agg(F.sum("new_terms"), F.sum("new_postings")).first() if growth.latest() else (0, 0)
         row = (month, arrived.count(), new_terms, new, fresh.count() - new, before[0] + new_terms, before[1] + new)
         growth.append(spark.createDataFrame([row], GROWTH_SCHEMA), version)

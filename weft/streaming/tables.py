@@ -96,6 +96,11 @@ class KeyedTable:
         parts = self.parts()
         return self._merged(parts).select(*self.columns) if parts else self.spark.createDataFrame([], self.schema)
 
+    def read_keys(self) -> DataFrame:
+        """The keys of the newest committed version, without merging its parts: a key that several parts have comes as often."""
+        folders = [f"{self.root}/{folder}" for folder, _ in self.parts()]
+        return (self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)).select(*self.keys)
+
     def _write(self, rows: DataFrame, version: int) -> str:
         # A fresh folder per attempt: what a stopped attempt left is never read.
         folder = f"part-{_name(version)}-{uuid.uuid4().hex[:8]}"
