@@ -127,3 +127,16 @@ def test_closeness_in_the_follower_graph(spark, sf001):
             near.setdefault(b, set()).add(a)
     want = exact_closeness(edges, min(near, key=lambda v: (-len(near[v]), v)))
     assert set(found) == set(want) and all(abs(found[v] - want[v]) <= 1e-6 * want[v] + 1e-15 for v in want)
+
+
+def test_closeness_moves_ids_as_numbers(spark, monkeypatch):
+    with_ids, store = [], Scratch.store
+
+    def noted(self, df):
+        with_ids.extend([df.columns] if "string" in str(df.dtypes) else [])
+        return store(self, df)
+
+    monkeypatch.setattr(Scratch, "store", noted)
+    edges = spark.createDataFrame([(1, "a", "b"), (2, "b", "c")], SCHEMA)
+    assert {r.vertex for r in personalized_pagerank(edges).collect()} == {"a", "b", "c"}
+    assert len(with_ids) <= 3       # the first edges, the names and the scores, but no round

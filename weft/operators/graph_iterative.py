@@ -200,45 +200,55 @@ def personalized_pagerank(edges: DataFrame, source: str | None = None, follow: f
     """
     if not 0 < follow < 1 or not error > 0:
         raise ValueError("follow must lie between 0 and 1, and error above 0")
-    scratch = Scratch(edges.sparkSession, "pagerank")
-    links = scratch.store(both_ways(G.simple_edges(edges)))
+    spark = edges.sparkSession
+    scratch = Scratch(spark, "pagerank")
     vertices = G.graph_vertices(edges)
-    degrees = scratch.store(links.groupBy("vertex").agg(F.count(F.lit(1)).alias("degree")))
+    # Numbers instead of ids: what is sent along the links by far outweighs the links themselves.
+    simple, names = G.numbered(scratch.store(G.simple_edges(edges)))
+    names = scratch.store(names.select(F.col("id").cast("int").alias("id"), "vertex"))
+    links = scratch.store(both_ways(simple.select(F.col("lo").cast("int").alias("lo"), F.col("hi").cast("int").alias("hi"))))
+    degrees = scratch.store(links.groupBy(F.col("vertex").alias("id")).agg(F.count(F.lit(1)).cast("int").alias("degree")))
     if source is None:
-        first = degrees.orderBy(F.desc("degree"), "vertex").first() or vertices.orderBy("vertex").first()
+        first = degrees.orderBy(F.desc("degree"), "id").limit(1).join(names, "id").first() or vertices.orderBy("vertex").first()
         source = first and first.vertex
-    restart = F.when(F.col("vertex") == F.lit(source), (1 - follow) / F.col("degree")).otherwise(0.0)
+    start = names.filter(F.col("vertex") == F.lit(source)).first()
+    restart = F.when(F.col("id") == F.lit(start and start.id), (1 - follow) / F.col("degree")).otherwise(0.0)
+    # Dealt out and sorted once; every round brings the values to the links and moves only their sums.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spokes = links.repartition(parts, "neighbor").sortWithinPartitions("neighbor").persist()
 
     def means(state: DataFrame, *columns: str) -> DataFrame:
         """The state with the next value that the equation gives for each column, as ``next_<column>``."""
-        met = links.join(state.select(F.col("vertex").alias("neighbor"), *columns), "neighbor")
-        sums = met.groupBy("vertex").agg(*[F.sum(c).alias(f"sum_{c}") for c in columns])
-        return state.join(sums, "vertex").select(
+        met = spokes.join(state.select(F.col("id").alias("neighbor"), *columns), "neighbor")
+        sums = met.groupBy(F.col("vertex").alias("id")).agg(*[F.sum(c).alias(f"sum_{c}") for c in columns])
+        return state.join(sums, "id").select(
             state["*"], *[(follow * F.col(f"sum_{c}") / F.col("degree") + restart).alias(f"next_{c}") for c in columns])
 
     state, weight = scratch.store(degrees.select("*", F.lit(0.0).alias("y"), F.lit(0.0).alias("before"))), 1.0
     while True:
         state = scratch.store(means(state, "y"))
-        scratch.drop_all_but(links, degrees, state)
-        off, least, new = state.select(F.max(F.abs(F.col("next_y") - F.col("y"))), F.min(F.when(F.col("next_y") > 0, F.col("next_y"))),
-                                       F.count_if((F.col("y") == 0) & (F.col("next_y") != 0))).first()
+        scratch.drop_all_but(names, links, degrees, state)
+        off, least, most, new = state.select(
+            F.max(F.abs(F.col("next_y") - F.col("y"))), F.min(F.when(F.col("next_y") > 0, F.col("next_y"))), F.max("next_y"),
+            F.count_if((F.col("y") == 0) & (F.col("next_y") != 0))).first()
         # No solution is further away than this; what the steps cannot resolve in double precision is left to the bounds.
         off = (off or 0.0) / (1 - follow)
-        if not new and (off <= error * (least or 0.0) / 4 or off < 1e-13):
+        if not new and (off <= error * (least or 0.0) / 4 or off < 1e-13 * (most or 1.0)):
             break
-        state = state.select("vertex", "degree", (weight * (F.col("next_y") - F.col("before")) + F.col("before")).alias("y"),
+        state = state.select("id", "degree", (weight * (F.col("next_y") - F.col("before")) + F.col("before")).alias("y"),
                              F.col("y").alias("before"))
         weight = 1 / (1 - follow ** 2 * weight / (2 if weight == 1 else 4))
     # Where nothing has arrived by now, no path leads.
     bounds = scratch.store(state.filter("y != 0 or next_y != 0").select(
-        "vertex", "degree", F.greatest(F.col("y") - off, F.lit(0.0)).alias("low"), (F.col("y") + off).alias("high")))
+        "id", "degree", F.greatest(F.col("y") - off, F.lit(0.0)).alias("low"), (F.col("y") + off).alias("high")))
     while not bounds.filter(F.col("high") - F.col("low") > error * F.col("low")).isEmpty():
-        bounds = scratch.store(means(bounds, "low", "high").select("vertex", "degree", F.col("next_low").alias("low"), F.col("next_high").alias("high")))
-        scratch.drop_all_but(links, bounds)
-    scratch.drop_all_but(bounds)
+        bounds = scratch.store(means(bounds, "low", "high").select("id", "degree", F.col("next_low").alias("low"), F.col("next_high").alias("high")))
+        scratch.drop_all_but(names, links, bounds)
+    spokes.unpersist()
+    scores = scratch.store(bounds.join(names, "id").select("vertex", ((F.col("low") + F.col("high")) / 2 * F.col("degree")).alias("score")))
+    scratch.drop_all_but(scores)
     alone = F.when(F.col("vertex") == F.lit(source), 1.0).otherwise(0.0)       # a source without neighbours
-    return vertices.join(bounds, "vertex", "left").select(
-        "vertex", F.coalesce((F.col("low") + F.col("high")) / 2 * F.col("degree"), alone).alias("score"))
+    return vertices.join(scores, "vertex", "left").select("vertex", F.coalesce("score", alone).alias("score"))
 
 
 # ---------------------------------------------------------------- truss
