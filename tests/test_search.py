@@ -6,6 +6,7 @@ import random
 import re
 
 from weft.operators import phrases as P
+from weft.plans import corpus
 
 
 def test_phrases_equal_a_scan(spark, scratch):
@@ -34,3 +35,8 @@ def test_a_search_reads_only_files_that_can_hold_its_terms(spark, scratch):
     found = P.search_phrases(P.read_positional_index(spark, f"{scratch}/positions"), ["t0042"])
     assert re.search(r"PushedFilters: \[[^\]]*term,", found._jdf.queryExecution().toString())
     assert [tuple(r) for r in found.collect()] == [("t0042", "d", 1)]
+
+
+def test_positions_are_gathered_where_the_lines_are(spark, sf0001):
+    plan = P.positional_index(corpus.corpus(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(line_id" in plan and "hashpartitioning" not in plan
