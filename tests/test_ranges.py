@@ -8,7 +8,7 @@ import pytest
 
 from weft import session
 from weft.operators import text
-from weft.plans import corpus
+from weft.plans import corpus, streams
 
 QUERIES = {
     "term_frequencies": corpus.term_frequencies,
@@ -20,6 +20,7 @@ QUERIES = {
     "inverted_index": corpus.inverted_index,
     "tf_idf": corpus.tf_idf,
     "doc_lengths": corpus.doc_lengths,
+    "upsert_index_postings": streams.upsert_index_postings,
 }
 
 
