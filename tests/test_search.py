@@ -5,6 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
+from weft import session
 from weft.operators import phrases as P
 from weft.plans import corpus
 
@@ -40,3 +43,14 @@ def test_a_search_reads_only_files_that_can_hold_its_terms(spark, scratch):
 def test_positions_are_gathered_where_the_lines_are(spark, sf0001):
     plan = P.positional_index(corpus.corpus(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning(line_id" in plan and "hashpartitioning" not in plan
+
+
+def test_the_index_is_stored_where_the_lines_are(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(session, "RANGE_BYTES", 10000)
+    P.write_positional_index(corpus.corpus(spark, sf0001), f"{scratch}/positions")
+    stored = P.read_positional_index(spark, f"{scratch}/positions").withColumn("file", F.input_file_name())
+    assert stored.select("file").distinct().count() > 4
+    assert stored.groupBy("line_id").agg(F.count_distinct("file").alias("files")).filter("files > 1").count() == 0
+    for path in stored.select("file").distinct().limit(3).collect():
+        terms = [r.term.encode() for r in spark.read.parquet(path.file).select("term").collect()]
+        assert terms == sorted(terms)

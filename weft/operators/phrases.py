@@ -9,23 +9,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weft.functions.text import TERM_PATTERN, term_array
+from weft.session import ranged
 
-POSITIONS_SCHEMA = "term string, line_id bigint, doc string, positions array<int>"
+POSITIONS_SCHEMA = "term string, line_id bigint, doc string, position int"
 
 
 def positional_index(corpus: DataFrame) -> DataFrame:
-    """``(term, line_id, doc, positions)``: where each term stands in each line, from 0."""
-    return (corpus.select("line_id", "doc", F.posexplode(term_array("text")).alias("position", "term"))
-            .groupBy("term", "line_id", "doc").agg(F.array_sort(F.collect_list("position")).alias("positions")))
+    """``(term, line_id, doc, position)``: every place where a term stands in a line, from 0."""
+    return corpus.select("line_id", "doc", F.posexplode(term_array("text")).alias("position", "term")).select("term", "line_id", "doc", "position")
 
 
 def write_positional_index(corpus: DataFrame, path: str) -> None:
-    """Store the index sorted by term, so that a search reads only the parts that can hold its terms.
+    """Store the index in one file per range of lines, each sorted by term.
 
-    Ranges run over term and line, so a very common term fills several files.
+    All terms of a line are stored where the line is, so only lines are moved,
+    not their many more positions. A search reads from each file the parts
+    that can hold its terms.
     """
-    (positional_index(corpus).repartitionByRange("term", "line_id").sortWithinPartitions("term", "line_id")
-     .write.parquet(path))
+    positional_index(corpus).sortWithinPartitions("term", "line_id").write.parquet(path)
 
 
 def read_positional_index(spark: SparkSession, path: str) -> DataFrame:
@@ -48,9 +49,8 @@ def search_phrases(index: DataFrame, phrases: Sequence[str]) -> DataFrame:
     wanted = F.broadcast(spark.createDataFrame(parts, "phrase string, terms int, place int, term string"))
     # Shifted back by its place in the phrase, every term of an occurrence gives the same start.
     starts = (index.filter(F.col("term").isin(sorted({p[3] for p in parts}))).join(wanted, "term")
-              .select("phrase", "terms", "doc", "line_id", F.transform("positions", lambda p: p - F.col("place")).alias("starts")))
-    lines = (starts.groupBy("phrase", "terms", "doc", "line_id").agg(F.collect_list("starts").alias("starts"))
-             .filter(F.size("starts") == F.col("terms")))
-    common = F.aggregate(F.slice("starts", 2, F.size("starts")), F.col("starts")[0], lambda a, b: F.array_intersect(a, b))
-    return (lines.select("phrase", "doc", F.size(common).alias("n")).filter("n > 0")
-            .groupBy("phrase", "doc").agg(F.sum("n").alias("freq")))
+              .select("phrase", "terms", "doc", "line_id", "place", (F.col("position") - F.col("place")).alias("start")))
+    # In ranges of lines that follow the size of the index, so that common terms don't fill a task's memory.
+    found = (ranged(starts, index, "line_id").groupBy("phrase", "terms", "doc", "line_id", "start")
+             .agg(F.count_distinct("place").alias("places")).filter("places = terms"))
+    return found.groupBy("phrase", "doc").agg(F.count(F.lit(1)).alias("freq"))
