@@ -36,3 +36,20 @@ def test_ranges_follow_the_size_of_the_lines(spark, sf0001, monkeypatch, name):
     monkeypatch.setattr(text, "ranged", noted)
     QUERIES[name](spark, sf0001)
     assert ranges and min(ranges) > os.path.getsize(f"{sf0001}/doc_lines.parquet") / 2000 > 20
+
+
+COUNTED = ["term_stats"]
+
+
+@pytest.mark.parametrize("name", COUNTED)
+def test_terms_are_counted_in_tasks_that_follow_the_size_of_the_lines(spark, sf0001, monkeypatch, name):
+    tasks = []
+
+    def noted(df, *args):
+        tasks.append((dealt := session.dealt(df, *args)).rdd.getNumPartitions())
+        return dealt
+
+    monkeypatch.setattr(session, "RANGE_BYTES", 2000)
+    monkeypatch.setattr(text, "dealt", noted)
+    QUERIES[name](spark, sf0001)
+    assert tasks and min(tasks) > os.path.getsize(f"{sf0001}/doc_lines.parquet") / 2000 > 20

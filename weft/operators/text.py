@@ -4,8 +4,8 @@ Plan shape (what ``explain`` shows for ``inverted_index``): ranges of lines,
 as many as their volume asks for, a hash aggregate on whole lines in each to
 drop re-delivered copies, a join to the file
 table (broadcast when the planner's size check allows, else sort-merge),
-tokenising inside whole-stage codegen, a partial + final hash aggregate on
-``(term, doc)`` and a second aggregate on ``term``.  Statistics never collect postings; only the index itself builds the
+tokenising inside whole-stage codegen, a hash aggregate on ``(term, doc)`` in
+as many tasks as the volume asks for and a second aggregate on ``term``.  Statistics never collect postings; only the index itself builds the
 posting array, whose length is the term's document count.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from weft.functions.text import doc_name, mean_text, term_array
-from weft.session import materialize, ranged
+from weft.session import dealt, materialize, ranged
 
 LINE_COLUMNS = ("line_id", "file_id", "line_no", "text", "ingest_ts")
 
@@ -65,10 +65,10 @@ def tokenize(corpus: DataFrame) -> DataFrame:
 def term_frequencies(corpus: DataFrame) -> DataFrame:
     """``(term, doc, tf)``: occurrences of each term in each document.
 
-    The aggregate is partial before the shuffle, so a hot document's repeated
-    terms collapse map-side.
+    Terms are dealt out to as many tasks as the volume of the corpus asks for
+    and counted there, so the counts that a task holds don't grow with the corpus.
     """
-    return (tokenize(corpus).groupBy("term", "doc")
+    return (dealt(tokenize(corpus), corpus, "term", "doc").groupBy("term", "doc")
             .agg(F.count(F.lit(1)).alias("tf")))
 
 
@@ -121,9 +121,9 @@ def doc_lengths(doc_files: DataFrame, corpus: DataFrame) -> DataFrame:
     distinct terms all come out of the same (doc, term) aggregate.
     """
     docs = doc_files.select(doc_name("file_name").alias("doc")).distinct()
-    rows = corpus.select("doc", F.posexplode_outer(term_array("text")).alias("pos", "term"))
-    starts = (F.col("pos").isNull() | (F.col("pos") == 0)).cast("long")
-    per_term = rows.groupBy("doc", "term").agg(F.count("term").alias("n"), F.sum(starts).alias("starts"))
+    rows = (corpus.select("doc", F.posexplode_outer(term_array("text")).alias("pos", "term"))
+            .select("doc", "term", (F.col("pos").isNull() | (F.col("pos") == 0)).cast("long").alias("start")))
+    per_term = dealt(rows, corpus, "term", "doc").groupBy("doc", "term").agg(F.count("term").alias("n"), F.sum("start").alias("starts"))
     per_doc = per_term.groupBy("doc").agg(F.sum("starts").alias("lines"), F.sum("n").alias("tokens"),
                                           F.count("term").alias("distinct_terms"))
     return (docs.join(per_doc, "doc", "left")

@@ -69,17 +69,29 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def range_count(table: DataFrame) -> int | None:
+    """How many ranges of ``RANGE_BYTES`` the files of ``table`` fill; None when its rows don't come from files."""
+    files = table.inputFiles()
+    if not files:
+        return None
+    return max(fs.size(table.sparkSession, files) // RANGE_BYTES + 1, table.sparkSession.sparkContext.defaultParallelism)
+
+
 def ranged(df: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     """``df``, read from the files of ``table``, in ranges of ``keys`` that stay small however large the table is.
 
     The number of ranges follows the size of the files, so what a task holds in
     memory doesn't grow with the table.  Rows with equal keys are in one range.
+    Rows that come from elsewhere get as many ranges as the session's shuffles have.
     """
-    spark, files = df.sparkSession, table.inputFiles()
-    if not files:      # rows that come from elsewhere: as many ranges as the session's shuffles have
-        return df.repartitionByRange(*keys)
-    parts = fs.size(spark, files) // RANGE_BYTES + 1
-    return df.repartitionByRange(max(parts, spark.sparkContext.defaultParallelism), *keys)
+    parts = range_count(table)
+    return df.repartitionByRange(parts, *keys) if parts else df.repartitionByRange(*keys)
+
+
+def dealt(df: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """Like ``ranged``, but dealt out by the hash of ``keys``, which needs no look at the rows beforehand."""
+    parts = range_count(table)
+    return df.repartition(parts, *keys) if parts else df.repartition(*keys)
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:

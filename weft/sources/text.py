@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from weft.functions.baskets import basket_items
 from weft.functions.edges import edge_parts, is_valid_edge_line
 from weft.functions.text import CORPUS_SUFFIX, doc_name
+from weft.session import dealt
 
 TAB = "\t"
 
@@ -135,13 +136,13 @@ def index_entries(parsed: DataFrame, id_col: str = "entry_id") -> DataFrame:
 
     One row per line: id, term, stored_mean, total_tf, doc_freq, avg_tf and
     postings sorted by doc.  The explode / regroup runs after a single shuffle
-    on the line id, which satisfies both aggregates.
+    on the line id, which satisfies both aggregates, in as many tasks as the
+    volume of the lines asks for.
     """
     pieces = (parsed.filter("good")
               .select(id_col, "term", "stored_mean", F.explode("pieces").alias("p"))
-              .select(id_col, "term", "stored_mean", F.col("p.doc").alias("doc"), F.col("p.n").alias("n"))
-              .repartition(id_col))
-    per_doc = pieces.groupBy(id_col, "term", "stored_mean", "doc").agg(F.sum("n").alias("tf"))
+              .select(id_col, "term", "stored_mean", F.col("p.doc").alias("doc"), F.col("p.n").alias("n")))
+    per_doc = dealt(pieces, parsed, id_col).groupBy(id_col, "term", "stored_mean", "doc").agg(F.sum("n").alias("tf"))
     entries = per_doc.groupBy(id_col, "term", "stored_mean").agg(
         F.sum("tf").alias("total_tf"), F.count(F.lit(1)).alias("doc_freq"),
         F.sort_array(F.collect_list(F.struct("doc", "tf"))).alias("postings"))

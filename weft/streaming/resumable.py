@@ -15,7 +15,7 @@ from weft.functions.text import doc_name
 from weft.operators import itemsets as I
 from weft.operators import text as T
 from weft.operators.ordering import with_global_position
-from weft.session import Scratch, ranged
+from weft.session import Scratch, dealt, ranged
 from weft.sinks import fs
 from weft.sources import text as sources
 from weft.streaming.jobs import INDEX_SCHEMA, postings_table
@@ -129,7 +129,7 @@ def resumable_frequent_itemsets(baskets: DataFrame, min_support: float, root: st
 def archived_postings(index_lines: DataFrame) -> DataFrame:
     """``(term, doc, tf)`` of the good archived entries, summing a document's counts across lines."""
     entries = sources.index_entries(sources.parse_index_lines(index_lines))
-    return entries.select("term", F.inline("postings")).groupBy("term", "doc").agg(F.sum("tf").alias("tf"))
+    return dealt(entries.select("term", F.inline("postings")), index_lines, "term", "doc").groupBy("term", "doc").agg(F.sum("tf").alias("tf"))
 
 
 def document_table(spark: SparkSession, root: str) -> KeyedTable:
