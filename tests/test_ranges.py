@@ -38,7 +38,8 @@ def test_ranges_follow_the_size_of_the_lines(spark, sf0001, monkeypatch, name):
     assert ranges and min(ranges) > os.path.getsize(f"{sf0001}/doc_lines.parquet") / 2000 > 20
 
 
-COUNTED = ["term_stats", "doc_lengths", "upsert_index_postings", "inverted_index", "tf_idf"]
+COUNTED = ["term_stats", "doc_lengths", "upsert_index_postings", "inverted_index", "tf_idf",
+           "top_terms_by_doc_freq"]
 
 
 @pytest.mark.parametrize("name", COUNTED)
