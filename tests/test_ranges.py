@@ -39,7 +39,7 @@ def test_ranges_follow_the_size_of_the_lines(spark, sf0001, monkeypatch, name):
 
 
 COUNTED = ["term_stats", "doc_lengths", "upsert_index_postings", "inverted_index", "tf_idf",
-           "top_terms_by_doc_freq", "sort_index_text_order", "sort_index"]
+           "top_terms_by_doc_freq", "sort_index_text_order", "sort_index", "approx_term_frequency_quantiles"]
 
 
 @pytest.mark.parametrize("name", COUNTED)
