@@ -33,6 +33,22 @@ def test_write_index_shards_and_mode(spark, scratch):
     sinks.write_index(index_df(spark), out, shards=2, mode="overwrite")
 
 
+def test_a_shard_is_written_by_one_task_that_reads_few_bytes(spark, scratch, monkeypatch):
+    stored = []
+
+    def size(folder):
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(folder) for f in files)
+
+    monkeypatch.setattr(sinks.fs, "delete", lambda _, path: stored.append(size(path.removeprefix("file:"))))
+    postings = F.transform(F.sequence(F.lit(100), F.lit(400)), lambda i: F.struct(F.concat(F.lit("chapter_"), i).alias("doc"), F.lit(2).alias("tf")))
+    index = spark.range(1000).select(F.concat(F.lit("t"), "id").alias("term"), F.lit(2.0).alias("avg_tf"), postings.alias("postings"))
+    out = os.path.join(scratch, "index")
+    lines = sinks.write_index(index, out, shards=2)
+    counts = {r["shard"]: r["count"] for r in lines.groupBy("shard").count().collect()}
+    assert sorted(counts) == [0, 1] and min(counts.values()) > 400 and sum(counts.values()) == 1000
+    assert stored and stored[0] < size(out) / 10
+
+
 def test_index_text_round_trip_and_bad_lines(spark, scratch):
     rows = [(1, "t1\t\t1.50,a:2;b:1"), (2, "t2\t2.00,a:1;a:3"), (3, "no tab here"), (4, "t4\t\t1.0"),
             (5, "t5\t1.0,"), (6, "t6\t1.0,a=3"), (7, "t7\t1.0,:3"), (8, "t8\t1.0,a:0"), (9, "t9\t1.0,a:x"),

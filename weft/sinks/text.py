@@ -1,9 +1,9 @@
 """Writers for the plain-text formats the jobs exchange.
 
 Every writer is a Spark ``write.text`` over a column built with built-in
-string functions.  Sharded writers hash-partition on their key, so each key
-lands in exactly one shard and the shards are written in parallel.  Spark
-skips empty partitions, so a sharded writer tops the folder up with empty
+string functions.  Sharded writers deal lines out by the hash of their key, so
+each key lands in exactly one shard and the shards are written in parallel.
+Spark skips empty partitions, so a sharded writer tops the folder up with empty
 part files until it holds exactly ``shards`` of them.
 
 Each ``write_*`` returns the lines read back from what it wrote, so a reader
@@ -14,6 +14,7 @@ as an id with a comma, are refused with an error that quotes them.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from weft.functions.formats import fit
 from weft.functions.text import mean_text
 from weft.operators.ordering import with_global_position
-from weft.session import checkpoint_root
+from weft.session import checkpoint_root, run_folder
+from weft.sinks import fs
 
 TAB = "\t"
 _PART = re.compile(r"part-(\d{5})")
@@ -58,28 +60,40 @@ def _hadoop_fs(spark, path: str):
 
 
 def path_exists(spark, path: str) -> bool:
-    fs, jpath = _hadoop_fs(spark, path)
-    return bool(fs.exists(jpath))
+    return fs.exists(spark, path)
 
 
 def _top_up_shards(spark, path: str, shards: int) -> None:
     """Add empty ``part-NNNNN`` files for shard numbers Spark left unwritten."""
-    fs, jpath = _hadoop_fs(spark, path)
+    files, jpath = _hadoop_fs(spark, path)
     present = set()
-    for status in fs.listStatus(jpath):
+    for status in files.listStatus(jpath):
         m = _PART.match(status.getPath().getName())
         if m:
             present.add(int(m.group(1)))
     jvm = spark.sparkContext._jvm
     for shard in range(shards):
         if shard not in present:
-            fs.create(jvm.org.apache.hadoop.fs.Path(jpath, f"part-{shard:05d}-empty.txt"), False).close()
+            files.create(jvm.org.apache.hadoop.fs.Path(jpath, f"part-{shard:05d}-empty.txt"), False).close()
 
 
-def _write_sharded(lines: DataFrame, key: list[str] | None, path: str, shards: int, mode: str) -> None:
+def _write_sharded(lines: DataFrame, key: list[str], path: str, shards: int, mode: str) -> None:
+    """``shards`` part files, each written by one task.
+
+    That task reads its whole shard.  So the lines are first stored by shard in
+    compressed columns, which take far fewer bytes than rows sent from task to task.
+    """
     spark = lines.sparkSession
-    parts = lines.repartition(shards, *key) if key else lines.repartition(shards)
-    parts.select("value").write.mode(mode).text(path)
+    stored = run_folder(spark, "shards")
+    (lines.select("value", F.pmod(F.hash(*key), F.lit(shards)).alias("shard")).write.partitionBy("shard")
+     .options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": 9}).parquet(stored))
+    # A session of its own, where a union keeps a partition per shard and doesn't merge them into one.
+    writer = spark.newSession()
+    writer.conf.set("spark.sql.unionOutputPartitioning", "false")
+    table = writer.read.schema("value string, shard int").parquet(stored)
+    parts = [table.filter(F.col("shard") == shard).select("value").coalesce(1) for shard in range(shards)]
+    reduce(DataFrame.unionAll, parts).write.mode(mode).text(path)
+    fs.delete(spark, stored)
     _top_up_shards(spark, path, shards)
 
 
