@@ -33,6 +33,12 @@ def test_write_index_shards_and_mode(spark, scratch):
     sinks.write_index(index_df(spark), out, shards=2, mode="overwrite")
 
 
+def test_write_index_fails_before_the_index_is_built(spark, scratch):
+    index = index_df(spark).withColumn("avg_tf", F.raise_error(F.lit("built")).cast("double"))
+    with pytest.raises(FileExistsError):
+        sinks.write_index(index, scratch)
+
+
 def test_a_shard_is_written_by_one_task_that_reads_few_bytes(spark, scratch, monkeypatch):
     stored = []
 

@@ -84,6 +84,8 @@ def _write_sharded(lines: DataFrame, key: list[str], path: str, shards: int, mod
     compressed columns, which take far fewer bytes than rows sent from task to task.
     """
     spark = lines.sparkSession
+    if mode == "errorifexists" and path_exists(spark, path):
+        raise FileExistsError(f"{path} exists")
     stored = run_folder(spark, "shards")
     (lines.select("value", F.pmod(F.hash(*key), F.lit(shards)).alias("shard")).write.partitionBy("shard")
      .options(**{"compression": "zstd", "parquet.compression.codec.zstd.level": 9}).parquet(stored))
