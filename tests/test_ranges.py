@@ -54,3 +54,8 @@ def test_terms_are_counted_in_tasks_that_follow_the_size_of_the_lines(spark, sf0
     monkeypatch.setattr(text, "dealt", noted)
     QUERIES[name](spark, sf0001)
     assert tasks and min(tasks) > os.path.getsize(f"{sf0001}/doc_lines.parquet") / 2000 > 20
+
+
+def test_tf_idf_holds_only_counts_per_term_in_memory(spark, sf0001):
+    plan = corpus.tf_idf(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

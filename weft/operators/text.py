@@ -104,11 +104,13 @@ def tf_idf(tf: DataFrame, documents: DataFrame) -> DataFrame:
 
     The term frequencies are stored once and their counts per term joined
     back: unlike a window over the term, adaptive execution can split that join
-    where a term occurs in very many documents.
+    where a term occurs in very many documents.  Only the counts, a row per
+    term, are held in memory; the term frequencies pass by them unsorted.
     """
     n_docs = documents.select(F.count(F.lit(1))).scalar()
     tf = materialize(tf.select("term", "doc", "tf"), "term-frequencies")
-    return (tf.join(tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq")), "term")
+    doc_freq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"))
+    return (tf.join(doc_freq.hint("shuffle_hash"), "term")
             .select("term", "doc", "tf", "doc_freq",
                     (F.col("tf") * F.log(n_docs / F.col("doc_freq"))).alias("tf_idf")))
 
