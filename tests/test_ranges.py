@@ -56,6 +56,22 @@ def test_terms_are_counted_in_tasks_that_follow_the_size_of_the_lines(spark, sf0
     assert tasks and min(tasks) > os.path.getsize(f"{sf0001}/doc_lines.parquet") / 2000 > 20
 
 
+@pytest.mark.parametrize("name", ["inverted_index"])
+def test_postings_are_gathered_in_tasks_that_follow_the_size_of_the_files(spark, sf0001, monkeypatch, name):
+    tasks = []
+
+    def noted(df, table, *keys):
+        dealt = session.dealt(df, table, *keys)
+        if keys == ("term",):
+            tasks.append(dealt.rdd.getNumPartitions())
+        return dealt
+
+    monkeypatch.setattr(session, "RANGE_BYTES", 2000)
+    monkeypatch.setattr(text, "dealt", noted)
+    QUERIES[name](spark, sf0001)
+    assert tasks and min(tasks) > 20
+
+
 def test_tf_idf_holds_only_counts_per_term_in_memory(spark, sf0001):
     plan = corpus.tf_idf(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan

@@ -80,8 +80,11 @@ def term_stats(tf: DataFrame) -> DataFrame:
 
 
 def inverted_index(tf: DataFrame) -> DataFrame:
-    """Term statistics plus the posting list sorted by ``doc`` (binary order)."""
-    return (tf.groupBy("term")
+    """Term statistics plus the posting list sorted by ``doc`` (binary order).
+
+    Postings are gathered in as many tasks as the files behind ``tf`` ask for.
+    """
+    return (dealt(tf, tf, "term").groupBy("term")
             .agg(F.sum("tf").alias("total_tf"),
                  F.count(F.lit(1)).alias("doc_freq"),
                  F.sort_array(F.collect_list(F.struct("doc", "tf"))).alias("postings"))
