@@ -56,7 +56,7 @@ def test_terms_are_counted_in_tasks_that_follow_the_size_of_the_lines(spark, sf0
     assert tasks and min(tasks) > os.path.getsize(f"{sf0001}/doc_lines.parquet") / 2000 > 20
 
 
-@pytest.mark.parametrize("name", ["inverted_index"])
+@pytest.mark.parametrize("name", ["inverted_index", "upsert_index_postings"])
 def test_postings_are_gathered_in_tasks_that_follow_the_size_of_the_files(spark, sf0001, monkeypatch, name):
     tasks = []
 
